@@ -97,11 +97,18 @@ def package_resources(current: DataFrame, language: str = "en") -> DataFrame:
     )
 
 
-def rank_resources(resources: DataFrame) -> DataFrame:
+def rank_resources(resources: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Score and reasons per resource (format and URL rules)."""
     score, reasons = U.resource_score("format", "best_url")
     return resources.select(
-        "package_id", "resource_index", "resource_id", "format", "best_url", score.alias("score"), reasons.alias("reasons")
+        "package_id",
+        "resource_index",
+        "resource_id",
+        "format",
+        "best_url",
+        score.alias("score"),
+        reasons.alias("reasons"),
+        *extra,
     )
 
 

@@ -10,15 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from opendata_spark.functions import names as N
 from opendata_spark.functions import text as T
 from opendata_spark.operators.catalogue import latest_rows
 
-REGISTRY_SCHEMA = StructType.fromDDL(
-    "table_name string, dataset_id string, resource_id string, source_url string, local_path string, "
-    "row_count bigint, columns array<string>, metadata string, loaded_at timestamp_ntz, accessed_at timestamp_ntz"
+REGISTRY_SCHEMA = StructType(
+    [StructField(n, StringType()) for n in ("table_name", "dataset_id", "resource_id", "source_url", "local_path")]
+    + [
+        StructField("row_count", LongType()),
+        StructField("columns", ArrayType(StringType())),
+        StructField("metadata", StringType()),
+        StructField("loaded_at", TimestampNTZType()),
+        StructField("accessed_at", TimestampNTZType()),
+    ]
 )
 
 
