@@ -58,9 +58,6 @@ def births_latest_revision(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-BIRTHS_TOTALS_BY_CANTON_SQL = None
-
-
 def births_totals_by_canton(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live-birth totals per canton and year from the latest revisions (all ages, both sexes)."""
     current = latest_revisions(births(spark, tables_dir))

@@ -270,9 +270,6 @@ def top_k_by_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.top_k(obs, "dataset_id", F.sum(number_or_null("value")), k=20, name="metric")
 
 
-JSON_SAFE_RECORDS_SQL = None
-
-
 def json_safe_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of 2024 as JSON objects with NaN and infinities as null and ISO timestamps."""
     obs = observations(spark, tables_dir).filter(F.col("year") == 2024)
@@ -430,9 +427,6 @@ def dedupe_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-DATASET_QUALITY_REPORT_SQL = None
-
-
 def dataset_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dataset: rows, redelivered rows, missing values, coordinate coverage and
     canton match rate under the strict canton rules."""

@@ -1,0 +1,102 @@
+"""Exactly-once ``foreachBatch`` sinks without a transactional table format.
+
+Every micro-batch writes its output into a fresh folder and then appends one
+row (batch id, folder) to a commit log. A batch id already in the log is
+skipped, so a batch replayed after a failure or a restart never counts twice;
+a folder without a commit row is an abandoned attempt and is never read.
+Together with the query's checkpoint this gives exactly-once results.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+COMMIT_SCHEMA = StructType([StructField("batch_id", LongType()), StructField("path", StringType())])
+
+
+class CommitLog:
+    """Append-only log of committed batch outputs below ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log_path = f"{self.root}/_commits"
+
+    def entries(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
+        except Exception:
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+
+    def last(self) -> tuple[int, str] | None:
+        """The latest committed (batch id, folder); the commit log is small."""
+        row = self.entries().orderBy(F.col("batch_id").desc()).limit(1).collect()
+        return (row[0]["batch_id"], row[0]["path"]) if row else None
+
+    def committed(self, batch_id: int) -> bool:
+        return self.entries().filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def new_folder(self, batch_id: int) -> str:
+        return f"{self.root}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+
+    def commit(self, batch_id: int, path: str) -> None:
+        self.spark.createDataFrame([(batch_id, path)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self.log_path
+        )
+
+    def folders(self) -> list[str]:
+        """Committed folders, one per batch id, in batch order."""
+        rows = self.entries().groupBy("batch_id").agg(F.max("path").alias("path")).orderBy("batch_id").collect()
+        return [r["path"] for r in rows]
+
+
+def append_sink(log: CommitLog, transform: Callable[[DataFrame, int], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function appending ``transform(batch)`` once per batch id."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if log.committed(batch_id):
+            return
+        folder = log.new_folder(batch_id)
+        transform(batch, batch_id).write.mode("errorifexists").parquet(folder)
+        log.commit(batch_id, folder)
+
+    return run
+
+
+def snapshot_sink(
+    log: CommitLog, merge: Callable[[DataFrame | None, DataFrame], DataFrame]
+) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function writing ``merge(current, batch)`` as the new current
+    snapshot, once per batch id."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if log.committed(batch_id):
+            return
+        last = log.last()
+        current = log.spark.read.parquet(last[1]) if last else None
+        folder = log.new_folder(batch_id)
+        merge(current, batch).write.mode("errorifexists").parquet(folder)
+        log.commit(batch_id, folder)
+
+    return run
+
+
+def read_appended(spark: SparkSession, log: CommitLog, schema: StructType) -> DataFrame:
+    """All committed appended outputs as one DataFrame."""
+    folders = log.folders()
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def read_snapshot(spark: SparkSession, log: CommitLog, schema: StructType) -> DataFrame:
+    """The latest committed snapshot."""
+    last = log.last()
+    if last is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(last[1])
