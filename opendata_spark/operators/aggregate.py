@@ -178,7 +178,9 @@ def change_between(
     return out.limit(limit) if limit else out
 
 
-def time_aggregate(df: DataFrame, time: str, value: str | None = None, agg: str = "count") -> DataFrame:
+def time_aggregate(
+    df: DataFrame, time: str, value: str | None = None, agg: str = "count", ordered: bool = True
+) -> DataFrame:
     """Metric per raw time value, NULL time its own group, ordered by time with NULL last.
 
     Always reports ``record_count``; with a value and another aggregation also
@@ -186,7 +188,8 @@ def time_aggregate(df: DataFrame, time: str, value: str | None = None, agg: str
     metrics = [F.count(F.lit(1)).alias("record_count")]
     if value is not None and agg != "count":
         metrics.append(_agg(agg, number_or_null(value)).alias(f"{agg}_{value}"))
-    return df.groupBy(col_of(time)).agg(*metrics).orderBy(col_of(time).asc_nulls_last())
+    out = df.groupBy(col_of(time)).agg(*metrics)
+    return out.orderBy(col_of(time).asc_nulls_last()) if ordered else out
 
 
 def series_change(df: DataFrame, time: str, value: str | None = None, agg: str = "count") -> DataFrame:
@@ -194,7 +197,7 @@ def series_change(df: DataFrame, time: str, value: str | None = None, agg: str =
     ``absolute_change`` and ``percent_change`` (NULL on the first row, when the
     previous metric is 0 or either metric is NULL). The NULL time comes last and
     is compared with the row before it."""
-    series = time_aggregate(df, time, value, agg)
+    series = time_aggregate(df, time, value, agg, ordered=False)
     metric = "record_count" if value is None or agg == "count" else f"{agg}_{value}"
     with_prev = previous_values(series, time, [metric])
     prev = F.col(f"previous_{metric}")

@@ -26,7 +26,7 @@ from pyspark.sql.types import (
 
 from opendata_spark.functions.columns import col_of, present_number
 
-DEFAULT_BUCKETS = 200
+DEFAULT_BUCKETS = 256
 BUCKET = "_bucket"
 
 
@@ -60,17 +60,21 @@ def split_points(df: DataFrame, column: str, buckets: int = DEFAULT_BUCKETS) ->
 def with_bucket(df: DataFrame, column: str, points: list[float]) -> DataFrame:
     """Adds ``_bucket``: the number of split points below the key; NULL keys last."""
     key = order_key(col_of(column), df.schema[column].dataType)
-    if points:
-        below = F.aggregate(
-            F.array(*[F.lit(float(p)) for p in points]),
-            F.lit(0),
-            lambda acc, p: acc + F.when(p < key, 1).otherwise(0),
-        )
-    else:
-        below = F.lit(0)
+    below = _count_below(key, points, 0, len(points))
     return df.withColumn(BUCKET, F.when(key.isNull(), F.lit(len(points) + 1)).otherwise(below))
 
 
+def _count_below(key: Column, points: list[float], lo: int, hi: int) -> Column:
+    """Number of split points below ``key`` as a binary search over
+    ``points[lo:hi]``: a CASE tree of depth log2(len(points))."""
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(key <= F.lit(float(points[mid])), _count_below(key, points, lo, mid)).otherwise(
+        _count_below(key, points, mid + 1, hi)
+    )
+
+
 def _order(cols: Sequence[str]) -> list[Column]:
     return [col_of(c).asc_nulls_last() for c in cols]
 
