@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from opendata_spark.functions.columns import col_of, is_blank, is_numeric_type, number_or_null, present_number
 from opendata_spark.operators.filters import where
-from opendata_spark.operators.ordered import previous_values
+from opendata_spark.operators.ordered import positions, previous_values
 
 AGGREGATIONS = ("count", "sum", "avg", "min", "max")
 
@@ -97,22 +97,25 @@ def group_aggregate(
         metric, name = _agg(agg, number_or_null(value)), f"{agg}_{value}"
     out = rows.groupBy(col_of(by)).agg(metric.alias(name))
     order = [F.col(name).desc_nulls_last(), col_of(by).asc_nulls_last()]
-    return _ranked(out, order, limit).select("rank", by, name)
+    return _ranked(out, order, limit, name, by).select("rank", by, name)
 
 
-def _ranked(df: DataFrame, order: list[Column], limit: int | None) -> DataFrame:
-    top = df.orderBy(*order)
+def _ranked(df: DataFrame, order: list[Column], limit: int | None, metric: str, key: str) -> DataFrame:
+    """``rank`` by metric descending (NULLs last), then key. With a limit the window
+    sees only the top rows; without one, ranks come from range buckets."""
     if limit:
-        top = top.limit(limit)
-    # The window sees only the top rows when a limit is given.
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+        top = df.orderBy(*order).limit(limit)
+        return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    keyed = df.withColumn("_neg", -F.col(metric).cast("double"))
+    ranked = positions(keyed, ["_neg", key], name="rank").drop("_neg")
+    return ranked.orderBy(*order)
 
 
 def top_k(df: DataFrame, by: str, metric: Column, k: int = 20, name: str = "metric") -> DataFrame:
     """The k groups with the largest metric, NULLs last, ties by the group key."""
     out = df.groupBy(col_of(by)).agg(metric.alias(name))
     order = [F.col(name).desc_nulls_last(), col_of(by).asc_nulls_last()]
-    return _ranked(out, order, k).select(F.col("rank").cast("int"), by, name)
+    return _ranked(out, order, k, name, by).select(F.col("rank").cast("int"), by, name)
 
 
 def category_counts(df: DataFrame, column: str, limit: int | None = 1000) -> DataFrame:

@@ -26,6 +26,8 @@ from opendata_spark.functions.columns import col_of
 
 OPERATORS = ("eq", "ne", "gt", "gte", "lt", "lte", "contains", "in", "not_in")
 MAX_PAGE = 1000
+# Pages ending within this many rows are cut from a per-partition top-k.
+TOP_K_PAGE_ROWS = 100_000
 
 
 class FilterError(ValueError):
@@ -114,7 +116,7 @@ def count_rows(df: DataFrame, spec: dict[str, Any] | None = None) -> DataFrame:
 
 def page(
     df: DataFrame,
-    order_by: Sequence[str | Column],
+    order_by: Sequence[str],
     limit: int = 100,
     offset: int = 0,
     spec: dict[str, Any] | None = None,
@@ -125,13 +127,18 @@ def page(
     ``has_more`` and ``next_offset``. One more row than the page is taken to learn
     whether more follow; Spark turns ``orderBy + limit`` into a top-k per
     partition, so only ``offset + limit + 1`` rows per partition are shuffled.
+    Deeper pages number all rows with range buckets instead, so no task ever
+    holds the rows before the page. Order keys ascend with NULLs last.
     """
     if not 1 <= limit <= MAX_PAGE:
         raise FilterError(f"limit must be between 1 and {MAX_PAGE}")
     if offset < 0:
         raise FilterError("offset must be >= 0")
-    keys = [col_of(k) if isinstance(k, str) else k for k in order_by]
-    ordered = where(df, spec).orderBy(*keys).limit(offset + limit + 1)
+    rows = where(df, spec)
+    if offset + limit + 1 > TOP_K_PAGE_ROWS:
+        return _deep_page(rows, order_by, limit, offset)
+    keys = [col_of(k).asc_nulls_last() for k in order_by]
+    ordered = rows.orderBy(*keys).limit(offset + limit + 1)
     w = Window.orderBy(*keys)
     # The window runs over at most offset + limit + 1 rows.
     numbered = ordered.withColumn("page_position", F.row_number().over(w).cast("long"))
@@ -143,6 +150,24 @@ def page(
     )
 
 
+def _deep_page(rows: DataFrame, order_by: Sequence[str], limit: int, offset: int) -> DataFrame:
+    """A page far into the result: positions from range buckets (no single task
+    holds the rows before the page) and ``has_more`` from the total count."""
+    from opendata_spark.operators.ordered import positions
+
+    numbered = positions(rows, list(order_by), name="page_position")
+    total = rows.agg(F.count(F.lit(1)).alias("_total"))
+    page_rows = numbered.filter((F.col("page_position") > offset) & (F.col("page_position") <= offset + limit))
+    more = F.col("_total") > F.lit(offset + limit)
+    return (
+        page_rows.crossJoin(F.broadcast(total))
+        .withColumn("has_more", more)
+        .withColumn("next_offset", F.when(more, F.lit(offset + limit).cast("long")))
+        .drop("_total")
+        .orderBy("page_position")
+    )
+
+
 def page_after(df: DataFrame, key: str, last: Any, limit: int = 100) -> DataFrame:
     """Keyset paging: the next ``limit`` rows with ``key`` greater than ``last``.
 

@@ -149,3 +149,11 @@ def average_rank(df: DataFrame, column: str, buckets: int = DEFAULT_BUCKETS) ->
     return ranked.select(
         "value", "rows", (F.col("_through") - (F.col("rows") - F.lit(1)) / F.lit(2.0)).alias("avg_rank")
     )
+
+
+def positions(df: DataFrame, order_by: Sequence[str], name: str = "position", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Adds the 1-based position of every row in the order ``order_by`` (ascending,
+    NULLs last) without gathering the table in one task. Rows equal in all order
+    columns get consecutive positions in an unspecified order among themselves."""
+    ones = df.withColumn("_one", F.lit(1).cast("long"))
+    return running_total(ones, order_by, "_one", name=name, buckets=buckets).drop("_one")

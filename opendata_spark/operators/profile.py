@@ -193,7 +193,8 @@ def profile(df: DataFrame, max_columns: int = 80, k: int = 10) -> DataFrame:
     percent, exact distinct count, numeric min/max/mean and top values."""
     columns = df.columns[:max_columns]
     scoped = df.select(*[col_of(c) for c in columns])
-    counts = value_counts(scoped).persist()
+    # Used twice below; both uses share one exchange, so the scan runs once.
+    counts = value_counts(scoped)
     distinct = counts.groupBy("position").agg(F.count(F.lit(1)).alias("distinct_count"))
     top = (
         _top_values(scoped, counts, k)

@@ -112,3 +112,22 @@ def test_stream_restart_does_not_double_count(spark, tmp_path):
     S.start_dedupe(stream(), root).awaitTermination()
     S.start_dedupe(stream(), root).awaitTermination()
     assert sorted(r["obs_id"] for r in spark.read.parquet(f"{root}/table").collect()) == list(range(10))
+
+
+def test_deep_page_equals_top_k_page(spark, tables_dir, monkeypatch):
+    obs = spark.read.parquet(f"{tables_dir}/observations.parquet")
+    shallow = FL.page(obs, ["ingested_at", "obs_id"], limit=50, offset=120)
+    monkeypatch.setattr(FL, "TOP_K_PAGE_ROWS", 0)
+    deep = FL.page(obs, ["ingested_at", "obs_id"], limit=50, offset=120)
+    cols = ["page_position", "obs_id", "has_more", "next_offset"]
+    assert spark_rows(deep, cols) == spark_rows(shallow, cols)
+    tail = FL.page(obs, ["obs_id"], limit=10, offset=obs.count() - 3).collect()
+    assert len(tail) == 3 and not tail[0]["has_more"]
+
+
+def test_unlimited_ranking(spark, people):
+    from opendata_spark.operators import aggregate as A
+
+    full = A.group_aggregate(people, "town", "v", "max", limit=None).collect()
+    top = A.group_aggregate(people, "town", "v", "max", limit=10).collect()
+    assert [tuple(r) for r in full] == [tuple(r) for r in top]
