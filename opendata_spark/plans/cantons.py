@@ -97,3 +97,22 @@ def yearly_change_by_canton(spark: SparkSession, tables_dir: str, start: int = 2
     ).filter(F.col("abbreviation").isNotNull())
     out = A.change_between(rows, "abbreviation", "year", "value", start, end, agg="sum", limit=None)
     return out.select("abbreviation", "start_value", "end_value", "absolute_change", "percent_change")
+
+
+def canton_yearly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summed value per tolerantly normalised canton and year, with the change
+    from the canton's previous year. The window is partitioned by canton over one
+    row per (canton, year), so no task holds more than a canton's years."""
+    obs = read_table(spark, tables_dir, "observations")
+    rows = obs.select(
+        C.extended_abbreviation("canton").alias("abbreviation"), "year", number_or_null("value").alias("v")
+    ).filter(F.col("abbreviation").isNotNull() & F.col("year").isNotNull())
+    yearly = rows.groupBy("abbreviation", "year").agg(F.count(F.lit(1)).alias("rows"), F.sum("v").alias("value_sum"))
+    prev = F.lag("value_sum").over(Window.partitionBy("abbreviation").orderBy("year"))
+    return (
+        yearly.withColumn("_prev", prev)
+        .withColumn("absolute_change", F.col("value_sum") - F.col("_prev"))
+        .withColumn("percent_change", F.try_divide(F.col("absolute_change") * F.lit(100.0), F.col("_prev")))
+        .drop("_prev")
+        .orderBy("abbreviation", "year")
+    )

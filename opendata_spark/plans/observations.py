@@ -455,3 +455,28 @@ def dataset_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def inspect_table_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns of the observations table with type and nullability, and the row count."""
     return P.schema_table(observations(spark, tables_dir))
+
+
+LATE_DELAY_MICROS = 86_400_000_000  # one day
+
+LATE_ARRIVALS_BY_DATASET_SQL = """
+WITH d AS (SELECT dataset_id, epoch_us(ingested_at) - epoch_us(recorded_at) AS delay FROM observations)
+SELECT dataset_id, COUNT(*) AS rows, COUNT(*) FILTER (WHERE delay > 86400000000) AS late_rows,
+       round(COUNT(*) FILTER (WHERE delay > 86400000000) * 100.0 / COUNT(*), 2) AS late_percent,
+       round(MAX(delay) / 3600000000.0, 3) AS max_delay_hours
+FROM d GROUP BY dataset_id
+"""
+
+
+def late_arrivals_by_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset: rows arriving more than a day after their event time, their
+    share, and the longest delay in hours; sizes the watermark a stream needs."""
+    obs = observations(spark, tables_dir)
+    delay = F.timestamp_diff("MICROSECOND", F.col("recorded_at"), F.col("ingested_at"))
+    late = F.count_if(delay > F.lit(LATE_DELAY_MICROS))
+    return obs.groupBy("dataset_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        late.alias("late_rows"),
+        P.rounded_percent(late, F.count(F.lit(1))).alias("late_percent"),
+        F.round(F.max(delay) / F.lit(3_600_000_000.0), 3).alias("max_delay_hours"),
+    )

@@ -245,3 +245,31 @@ def compare_granularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     obs = read_table(spark, tables_dir, "observations")
     pop = read_table(spark, tables_dir, "population")
     return P.compare_granularity(obs, ["bfs_nr", "year"], pop, ["bfs_nr", "jahr"])
+
+
+POPULATION_DENSITY_SQL = """
+WITH p AS (SELECT bfs_nr, jahr, population,
+                  ROW_NUMBER() OVER (PARTITION BY bfs_nr ORDER BY jahr DESC, population DESC) AS rn
+           FROM population WHERE population IS NOT NULL)
+SELECT m.bfs_nr, m.gemeinde, p.jahr, p.population, m.area_km2,
+       CASE WHEN m.area_km2 = 0 THEN NULL ELSE p.population / m.area_km2 END AS density
+FROM municipalities m JOIN p ON p.bfs_nr = m.bfs_nr AND p.rn = 1
+"""
+
+
+def population_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inhabitants per km2 of every municipality in its latest year with a
+    population figure (the larger revision when a year was revised)."""
+    from opendata_spark.operators.catalogue import latest_rows
+
+    pop = read_table(spark, tables_dir, "population").filter(F.col("population").isNotNull())
+    latest = latest_rows(pop.select("bfs_nr", "jahr", "population"), "bfs_nr", ["jahr", "population"])
+    towns = read_table(spark, tables_dir, "municipalities").select("bfs_nr", "gemeinde", "area_km2")
+    return towns.join(latest, "bfs_nr").select(
+        "bfs_nr",
+        "gemeinde",
+        "jahr",
+        "population",
+        "area_km2",
+        F.try_divide(F.col("population").cast("double"), F.col("area_km2")).alias("density"),
+    )

@@ -144,3 +144,22 @@ def test_suggest_join_keys(spark, tables_dir):
     overlap = {(r["left_column"], r["right_column"]): r["jaccard"] for r in pairs.key_overlap_capped(spark, tables_dir).collect()}
     assert close(scores[("gemeinde", "gemeinde")], 40 + 15 + 15 + 40 * overlap[("observations.gemeinde", "population.gemeinde")])
     assert close(scores[("bfs_nr", "bfs_nr")], 40 - 20 + 40 * overlap[("observations.bfs_nr", "population.bfs_nr")])
+
+
+def test_canton_yearly_series(spark, tables_dir):
+    df = obs(tables_dir)
+    df["abbr"] = df.canton.map(extended_reference)
+    df = df[df.abbr.notna() & df.year.notna()].copy()
+    df["v"] = df.value.where(present(df.value))
+    expected = []
+    for a, g in df.groupby("abbr"):
+        prev = None
+        for y, gy in sorted(g.groupby("year"), key=lambda t: t[0]):
+            s = gy.v.sum(min_count=1)
+            s = None if pd.isna(s) else float(s)
+            change = None if s is None or prev is None else s - prev
+            pct = None if change is None or prev == 0 else change * 100 / prev
+            expected.append((a, int(y), len(gy), s, change, pct))
+            prev = s
+    got = [tuple(r) for r in cantons.canton_yearly_series(spark, tables_dir).collect()]
+    assert same_rows(got, expected)
