@@ -129,33 +129,51 @@ def stream_dedupe_observations(spark: SparkSession, tables_dir: str) -> DataFram
     return spark.read.parquet(f"{root}/table").select(*DEDUPED_COLUMNS)
 
 
-# Births revisions upsert --------------------------------------------------------
+# Upserts by key -------------------------------------------------------------------
+#
+# The stream keeps one aggregation state per key in the state store (the latest
+# row by an ordering struct, and the number of rows seen). In update mode each
+# micro-batch emits only the keys it changed, with their full current state;
+# those rows are appended once per batch id. The current table is the row of
+# each key from the latest batch that emitted it: no batch ever rewrites the
+# whole table, and an older row arriving late never wins over a newer one.
 
 BIRTH_KEY = ["dataset_id", "canton", "time_period", "age_mother", "sex_child"]
+BIRTH_VALUES = ["obs_value", "obs_status", "published_at"]
 
 
-def merge_revisions(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert revisions into the current table: per key the latest publication
-    (then smallest status, then largest value) wins; revisions add up."""
-    incoming = batch.select(*BIRTH_KEY, "obs_value", "obs_status", "published_at", F.lit(1).cast("long").alias("revisions"))
-    rows = incoming if current is None else current.unionByName(incoming)
-    ordering = F.struct(F.col("published_at"), descending_text_key("obs_status"), F.col("obs_value"))
-    merged = rows.groupBy(*BIRTH_KEY).agg(
-        F.max_by(F.struct("obs_value", "obs_status", "published_at"), ordering).alias("_b"),
-        F.sum("revisions").cast("long").alias("revisions"),
-    )
-    return merged.select(*BIRTH_KEY, "_b.obs_value", "_b.obs_status", "_b.published_at", "revisions")
+def _upsert_stream(stream: DataFrame, key: list[str], values: list[str], ordering, count_name: str) -> DataFrame:
+    return stream.groupBy(*key).agg(
+        F.max_by(F.struct(*values), ordering).alias("_row"), F.count(F.lit(1)).alias(count_name)
+    ).select(*key, *[F.col("_row").getField(v).alias(v) for v in values], count_name)
+
+
+def _start_upsert(changes: DataFrame, root: str, available_now: bool) -> StreamingQuery:
+    log = CommitLog(changes.sparkSession, f"{root}/changes")
+    def stamp(batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch.withColumn("_batch", F.lit(batch_id).cast("long"))
+
+    return _foreach(changes, root, append_sink(log, stamp), mode="update", available_now=available_now)
+
+
+def _read_upserted(spark: SparkSession, root: str, key: list[str]) -> DataFrame:
+    folders = CommitLog(spark, f"{root}/changes").folders()
+    changes = spark.read.parquet(*folders)
+    columns = [c for c in changes.columns if c != "_batch"]
+    latest = changes.groupBy(*key).agg(F.max_by(F.struct(*columns), F.col("_batch")).alias("_r"))
+    return latest.select(*[F.col("_r").getField(c).alias(c) for c in columns])
 
 
 def start_births_upsert(stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
-    log = CommitLog(stream.sparkSession, f"{root}/current")
-    return _foreach(stream, root, snapshot_sink(log, merge_revisions), available_now=available_now)
+    """Merge coded births revisions by observation key: the latest publication
+    wins (then the smallest status, then the largest value); revisions count."""
+    ordering = F.struct(F.col("published_at"), descending_text_key("obs_status"), F.col("obs_value"))
+    changes = _upsert_stream(stream, BIRTH_KEY, BIRTH_VALUES, ordering, "revisions")
+    return _start_upsert(changes, root, available_now)
 
 
 def read_births_current(spark: SparkSession, root: str) -> DataFrame:
-    log = CommitLog(spark, f"{root}/current")
-    last = log.last()
-    return spark.read.parquet(last[1]) if last else None
+    return _read_upserted(spark, root, BIRTH_KEY)
 
 
 def stream_births_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,34 +183,26 @@ def stream_births_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_births_current(spark, root)
 
 
-# Registry upsert ----------------------------------------------------------------
-
 REGISTRY_COLUMNS = ["table_name", "dataset_id", "local_path", "row_count", "loaded_at"]
 
 
-def merge_registry(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+def start_registry_upsert(stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
     """Upsert load-log entries by table name: the greatest loaded_at (then row
-    count, then local path) wins, so a late older entry never replaces a newer
-    one; loads add up."""
-    incoming = batch.select(*REGISTRY_COLUMNS, F.lit(1).cast("long").alias("loads"))
-    rows = incoming if current is None else current.unionByName(incoming)
-    merged = rows.groupBy("table_name").agg(
-        F.max_by(F.struct(*REGISTRY_COLUMNS), F.struct("loaded_at", "row_count", "local_path")).alias("_r"),
-        F.sum("loads").cast("long").alias("loads"),
-    )
-    return merged.select(*[F.col("_r").getField(c).alias(c) for c in REGISTRY_COLUMNS], "loads")
+    count, then local path) wins; loads count every entry seen."""
+    ordering = F.struct("loaded_at", "row_count", "local_path")
+    changes = _upsert_stream(stream, ["table_name"], REGISTRY_COLUMNS[1:], ordering, "loads")
+    return _start_upsert(changes, root, available_now)
 
 
-def start_registry_upsert(stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
-    log = CommitLog(stream.sparkSession, f"{root}/current")
-    return _foreach(stream, root, snapshot_sink(log, merge_registry), available_now=available_now)
+def read_registry_current(spark: SparkSession, root: str) -> DataFrame:
+    return _read_upserted(spark, root, ["table_name"]).select(*REGISTRY_COLUMNS, "loads")
 
 
 def stream_registry_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current registry maintained from the load log read as a stream."""
     root = run_folder(spark, "stream_registry_upsert")
     _run_to_end(start_registry_upsert(table_stream(spark, tables_dir, "registry_log"), root))
-    return spark.read.parquet(CommitLog(spark, f"{root}/current").last()[1])
+    return read_registry_current(spark, root)
 
 
 # Canton totals --------------------------------------------------------------------

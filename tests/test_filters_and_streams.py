@@ -131,3 +131,30 @@ def test_unlimited_ranking(spark, people):
     full = A.group_aggregate(people, "town", "v", "max", limit=None).collect()
     top = A.group_aggregate(people, "town", "v", "max", limit=10).collect()
     assert [tuple(r) for r in full] == [tuple(r) for r in top]
+
+
+def test_births_upsert_late_older_revision_and_restart(spark, tmp_path):
+    src, root = tmp_path / "src", str(tmp_path / "job")
+    schema = spark.read.parquet(f"{tables_dir_of(spark)}/coded_births.parquet").schema
+    import datetime
+
+    new = datetime.datetime(2024, 5, 1)
+    old = datetime.datetime(2023, 5, 1)
+    key = ("d1", "ZH", 2020, "_T", "_T")
+    spark.createDataFrame([(*key, 120, "A", new)], schema).coalesce(1).write.parquet(str(src / "b1"))
+    stream = lambda: spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(str(src))
+    S.start_births_upsert(stream(), root).awaitTermination()
+    # The older revision arrives after the newer one, then the job restarts.
+    spark.createDataFrame([(*key, 100, "P", old), ("d1", "BE", 2020, "_T", "_T", 7, "A", old)], schema).coalesce(1).write.parquet(
+        str(src / "b2")
+    )
+    S.start_births_upsert(stream(), root).awaitTermination()
+    S.start_births_upsert(stream(), root).awaitTermination()
+    got = {r["canton"]: (r["obs_value"], r["obs_status"], r["revisions"]) for r in S.read_births_current(spark, root).collect()}
+    assert got == {"ZH": (120, "A", 2), "BE": (7, "A", 1)}
+
+
+def tables_dir_of(spark):
+    from conftest import SF
+
+    return SF
