@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from opendata_spark.functions.columns import col_of, is_blank, is_numeric_type, number_or_null, present_number
 from opendata_spark.operators.filters import where
 from opendata_spark.operators.ordered import positions, previous_values
+from opendata_spark.session import materialize
 
 AGGREGATIONS = ("count", "sum", "avg", "min", "max")
 
@@ -200,7 +201,7 @@ def series_change(df: DataFrame, time: str, value: str | None = None, agg: str =
     ``absolute_change`` and ``percent_change`` (NULL on the first row, when the
     previous metric is 0 or either metric is NULL). The NULL time comes last and
     is compared with the row before it."""
-    series = time_aggregate(df, time, value, agg, ordered=False)
+    series = materialize(time_aggregate(df, time, value, agg, ordered=False))
     metric = "record_count" if value is None or agg == "count" else f"{agg}_{value}"
     with_prev = previous_values(series, time, [metric])
     prev = F.col(f"previous_{metric}")

@@ -25,6 +25,7 @@ from pyspark.sql.types import (
 )
 
 from opendata_spark.functions.columns import col_of, present_number
+from opendata_spark.session import materialize
 
 DEFAULT_BUCKETS = 256
 BUCKET = "_bucket"
@@ -145,7 +146,7 @@ def average_rank(df: DataFrame, column: str, buckets: int = DEFAULT_BUCKETS) ->
         .groupBy(col_of(column).cast("double").alias("value"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    ranked = running_total(counts, ["value"], "rows", name="_through", buckets=buckets)
+    ranked = running_total(materialize(counts), ["value"], "rows", name="_through", buckets=buckets)
     return ranked.select(
         "value", "rows", (F.col("_through") - (F.col("rows") - F.lit(1)) / F.lit(2.0)).alias("avg_rank")
     )

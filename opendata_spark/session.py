@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "spark.opendata.output.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -80,8 +80,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     The cluster's ``spark.checkpoint.dir`` is used as it is; only when it is unset
     (a local run) the output root is used instead.
     """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
     checkpoint = _conf(spark, CHECKPOINT_CONF)
     if not checkpoint:
         checkpoint = output_root(spark) + "/checkpoints"
     spark.sparkContext.setCheckpointDir(checkpoint)
     return checkpoint
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and continue from there.
+
+    Used where one intermediate feeds several jobs (split points, then the
+    bucketed pass): it is computed once, and a lost executor recomputes from the
+    checkpoint instead of from the raw tables."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
