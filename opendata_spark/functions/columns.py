@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType
+from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StructType
 
 
 def col_of(c: str | Column) -> Column:
@@ -80,3 +80,18 @@ def descending_text_key(c: str | Column) -> Column:
     hexed = F.hex(F.encode(col_of(c), "UTF-8"))
     flipped = F.translate(hexed, "0123456789ABCDEF", "FEDCBA9876543210")
     return F.coalesce(F.concat(flipped, F.lit("Z")), F.lit(""))
+
+
+def json_record(schema: StructType, columns: list[str]) -> Column:
+    """A JSON object of the named columns: NaN and infinities as null, nulls kept,
+    timestamps as ISO-8601 text with microseconds."""
+    fields = {f.name: f.dataType for f in schema.fields}
+    values = [(finite_or_null(c) if is_float_type(fields[c]) else col_of(c)).alias(c) for c in columns]
+    return F.to_json(
+        F.struct(*values),
+        {
+            "ignoreNullFields": "false",
+            "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+            "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        },
+    )

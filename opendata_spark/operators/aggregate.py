@@ -119,6 +119,18 @@ def top_k(df: DataFrame, by: str, metric: Column, k: int = 20, name: str = "metr
     return _ranked(out, order, k, name, by).select(F.col("rank").cast("int"), by, name)
 
 
+def top_per_group(df: DataFrame, by: str | Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """The first row of each group by ``order`` (greatest first, compared left to
+    right), in one partial aggregation: a group holding a third of the table
+    costs one row per partition before the shuffle."""
+    keys = [by] if isinstance(by, str) else list(by)
+    order_cols = [col_of(o) if isinstance(o, str) else o for o in order]
+    best = df.groupBy(*[col_of(k) for k in keys]).agg(
+        F.max_by(F.struct(*[col_of(c) for c in df.columns]), F.struct(*order_cols)).alias("_row")
+    )
+    return best.select("_row.*")
+
+
 def category_counts(df: DataFrame, column: str, limit: int | None = 1000) -> DataFrame:
     """Records per raw value, blank values ignored; most frequent first."""
     out = (

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opendata_spark.functions.columns import col_of, number_or_null
+from opendata_spark.operators import roles as R
 
 
 def _keys(left: DataFrame, lkey: str, right: DataFrame, rkey: str) -> tuple[Column, Column]:
@@ -160,3 +161,81 @@ def key_overlap(
     )
     union = F.col("left_values") + F.col("right_values") - F.col("overlap")
     return out.withColumn("jaccard", F.when(union == 0, F.lit(0.0)).otherwise(F.col("overlap") / union))
+
+
+CANTON_KEY_NAMES = {"canton", "kanton", "kt", "canton_code", "normalized_canton_code"}
+TIME_KEY_NAMES = {"year", "jahr", "annee", "date", "datum"}
+
+
+def name_role_scores(left: DataFrame, right: DataFrame) -> list[tuple[str, str, float]]:
+    """Name and role part of the join-key score for every column pair (schema only)."""
+    lroles = {name: set(rs) for _, name, rs in R.roles(left.schema)}
+    rroles = {name: set(rs) for _, name, rs in R.roles(right.schema)}
+    out = []
+    for lname in left.columns:
+        for rname in right.columns:
+            lk, rk = R.normalise_name(lname), R.normalise_name(rname)
+            score = 0.0
+            if lk == rk:
+                score += 40
+            if {lk, rk} <= CANTON_KEY_NAMES:
+                score += 35
+            if {lk, rk} <= TIME_KEY_NAMES:
+                score += 25
+            score += 15 * len((lroles[lname] & rroles[rname]) - {"metric"})
+            if "metric" in lroles[lname] or "metric" in rroles[rname]:
+                score -= 20
+            out.append((lname, rname, score))
+    return out
+
+
+def suggest_keys(left: DataFrame, right: DataFrame, n: int = 10, cap: int = 300) -> DataFrame:
+    """Best join-key pairs: name and role score, plus 40 x Jaccard of the capped
+    value sets for pairs that already score; pairs without overlap and a score
+    below 40 drop out. The value overlap of all pairs is one job."""
+    spark = left.sparkSession
+    base = name_role_scores(left, right)
+    positive = [(lc, rc, s) for lc, rc, s in base if s > 0]
+    scores = spark.createDataFrame(positive, "left_column string, right_column string, base double")
+    if positive:
+        pairs = [(f"left.{lc}", f"right.{rc}") for lc, rc, _ in positive]
+        overlap = key_overlap({"left": left, "right": right}, pairs, cap=cap).select(
+            F.expr("substring(left_column, 6)").alias("left_column"),
+            F.expr("substring(right_column, 7)").alias("right_column"),
+            "overlap",
+            "jaccard",
+        )
+        scores = scores.join(overlap, ["left_column", "right_column"], "left")
+    else:
+        scores = scores.withColumn("overlap", F.lit(0)).withColumn("jaccard", F.lit(0.0))
+    final = (
+        F.when(F.coalesce(F.col("overlap"), F.lit(0)) > 0, F.col("base") + F.lit(40.0) * F.col("jaccard"))
+        .when(F.col("base") < 40, F.lit(0.0))
+        .otherwise(F.col("base"))
+    )
+    return (
+        scores.select("left_column", "right_column", final.alias("score"))
+        .filter(F.col("score") > 0)
+        .orderBy(F.col("score").desc(), "left_column", "right_column")
+        .limit(n)
+    )
+
+
+def readiness(
+    left: DataFrame, right: DataFrame, lkey: str, rkey: str, lval: str, rval: str, ltime: str, rtime: str
+) -> DataFrame:
+    """One row: joined rows, whether at least two exist, the time range per side,
+    whether the latest times differ and whether the ranges overlap."""
+    joined = join_row_count(left, right, lkey, rkey, lval, rval).select("joined_rows")
+    lt = left.agg(F.min(ltime).alias("left_min"), F.max(ltime).alias("left_max"))
+    rt = right.agg(F.min(rtime).alias("right_min"), F.max(rtime).alias("right_max"))
+    return joined.crossJoin(lt).crossJoin(rt).select(
+        "joined_rows",
+        (F.col("joined_rows") >= 2).alias("can_correlate"),
+        "left_min",
+        "left_max",
+        "right_min",
+        "right_max",
+        (F.col("left_max") != F.col("right_max")).alias("latest_differs"),
+        (~((F.col("left_max") < F.col("right_min")) | (F.col("right_max") < F.col("left_min")))).alias("ranges_overlap"),
+    )

@@ -74,6 +74,13 @@ def schema_table(df: DataFrame, with_count: bool = True) -> DataFrame:
     return out.orderBy("position")
 
 
+def inspect(df: DataFrame, sample_rows: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Schema rows with the row count, and the first ``sample_rows`` rows (1..50)."""
+    if not 1 <= sample_rows <= 50:
+        raise ValueError("sample_rows must be between 1 and 50")
+    return schema_table(df), df.limit(sample_rows)
+
+
 def distinct_counts(df: DataFrame) -> DataFrame:
     """Exact distinct non-null values per column: position, column_name, distinct_count, rows."""
     counts = value_counts(df).groupBy("position").agg(F.count(F.lit(1)).alias("distinct_count"))

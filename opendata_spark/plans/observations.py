@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opendata_spark.functions import cantons as C
-from opendata_spark.functions.columns import as_number, col_of, finite_or_null, is_float_type, number_or_null, present_number
+from opendata_spark.functions.columns import as_number, json_record, number_or_null, present_number
 from opendata_spark.operators import aggregate as A
 from opendata_spark.operators import charts as CH
 from opendata_spark.operators import filters as FL
@@ -273,22 +273,7 @@ def top_k_by_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
 def json_safe_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of 2024 as JSON objects with NaN and infinities as null and ISO timestamps."""
     obs = observations(spark, tables_dir).filter(F.col("year") == 2024)
-    return obs.select("obs_id", json_record(obs, ["obs_id", "gemeinde", "lon", "lat", "value", "recorded_at"]).alias("record"))
-
-
-def json_record(df: DataFrame, columns: list[str]) -> F.Column:
-    """A JSON object of the named columns: NaN and infinities as null, nulls kept,
-    timestamps as ISO-8601 text with microseconds."""
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    values = [(finite_or_null(c) if is_float_type(fields[c]) else col_of(c)).alias(c) for c in columns]
-    return F.to_json(
-        F.struct(*values),
-        {
-            "ignoreNullFields": "false",
-            "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-            "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        },
-    )
+    return obs.select("obs_id", json_record(obs.schema, ["obs_id", "gemeinde", "lon", "lat", "value", "recorded_at"]).alias("record"))
 
 
 NUMERIC_TEXT_VALUES_SQL = r"""
