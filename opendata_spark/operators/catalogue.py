@@ -39,17 +39,35 @@ def latest_rows(df: DataFrame, key: str | Sequence[str], order: Sequence[str | C
 
 
 def upsert_latest(
-    current: DataFrame | None, changes: DataFrame, key: str | Sequence[str], order: Sequence[str | Column]
+    current: DataFrame | None,
+    changes: DataFrame,
+    key: str | Sequence[str],
+    order: Sequence[str | Column],
+    count_name: str | None = None,
 ) -> DataFrame:
     """Merge new rows into a current table keyed by ``key``: a row replaces the
-    current one only when it is later in ``order``."""
+    current one only when it is later in ``order``. With ``count_name`` the
+    current table counts the rows ever merged per key (new rows count one each)."""
+    if count_name:
+        changes = changes.withColumn(count_name, F.lit(1).cast("long"))
     merged = changes if current is None else current.unionByName(changes)
-    return latest_rows(merged, key, order)
+    if not count_name:
+        return latest_rows(merged, key, order)
+    keys = [key] if isinstance(key, str) else list(key)
+    values = [c for c in merged.columns if c != count_name]
+    order_cols = [col_of(o) if isinstance(o, str) else o for o in order]
+    ordering = order_cols[0] if len(order_cols) == 1 else F.struct(*order_cols)
+    best = merged.groupBy(*[col_of(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(
+        F.max_by(F.struct(*[col_of(c) for c in values]), ordering).alias("_row"),
+        F.sum(count_name).cast("long").alias(count_name),
+    )
+    return best.select("_row.*", count_name)
 
 
-def latest_packages(packages: DataFrame) -> DataFrame:
-    """Current row per package id (greatest metadata_modified) with ``harvests``."""
-    return latest_rows(packages, "id", ["metadata_modified"], count_name="harvests")
+def latest_packages(packages: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """Current row per package id (greatest metadata_modified) with ``harvests``,
+    merged into an existing current catalogue when one is given."""
+    return upsert_latest(current, packages, "id", ["metadata_modified"], count_name="harvests")
 
 
 def normalize_packages(current: DataFrame, language: str = "en") -> DataFrame:

@@ -64,7 +64,8 @@ def export_rows(
 ) -> DataFrame:
     """Export the rows matching ``spec`` (at most ``max_rows``) in each format below
     ``path``; returns one manifest row per format: format, total_matching_rows,
-    row_count, truncated, sha256, path, source and filter."""
+    row_count, truncated, sha256, path, source and filter. The manifest is also
+    written next to the outputs (``path/manifest``, JSON lines)."""
     spark = df.sparkSession
     if max_rows is not None and not 1 <= max_rows <= MAX_EXPORT_ROWS:
         raise ValueError(f"max_rows must be between 1 and {MAX_EXPORT_ROWS}")
@@ -86,11 +87,13 @@ def export_rows(
         manifest.append(
             (fmt, total, row_count, total > row_count, folder_hash(spark, target), target, source, json.dumps(spec or {}, default=str))
         )
-    return spark.createDataFrame(
+    out = spark.createDataFrame(
         manifest,
         "format string, total_matching_rows bigint, row_count bigint, truncated boolean, sha256 string, "
         "path string, source string, filter string",
     )
+    out.coalesce(1).write.mode("errorifexists").json(f"{path}/manifest")
+    return spark.read.schema(out.schema).json(f"{path}/manifest")
 
 
 def export_tables(tables: dict[str, DataFrame], path: str, max_rows: int | None = None) -> DataFrame:

@@ -241,7 +241,8 @@ def start_file_ingest(stream: DataFrame, root: str, available_now: bool = True)
         if log.committed(batch_id):
             return
         folder = log.new_folder(batch_id)
-        FS.load_fetched_files(batch, folder)
+        manifest = FS.load_fetched_files(batch, folder)
+        manifest.filter(F.col("status") != "loaded").write.mode("errorifexists").parquet(f"{folder}/quarantine")
         log.commit(batch_id, folder)
 
     return _foreach(stream, root, run, available_now=available_now)
@@ -253,8 +254,9 @@ def read_ingest_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Files that failed to parse or have an unsupported format."""
-    return read_ingest_manifest(spark, root).filter(F.col("status") != "loaded")
+    """Files that failed to parse or have an unsupported format, as listed per batch."""
+    folders = CommitLog(spark, f"{root}/batches").folders()
+    return spark.read.parquet(*[f"{f}/quarantine" for f in folders])
 
 
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:

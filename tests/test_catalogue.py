@@ -231,3 +231,14 @@ def test_citation_rows(spark, tables_dir):
         g = got[name]
         assert (g["dataset_title"], g["organization"], g["license"], g["source_url"], g["accessed_at"], g["kind"]) == expected
         assert norm(g["dataset_id"]) == row["dataset_id"]
+
+
+def test_latest_packages_upsert_in_two_steps(spark, tables_dir):
+    from opendata_spark.operators import catalogue as K
+
+    raw = spark.read.parquet(f"{tables_dir}/packages.parquet")
+    first, second = raw.filter("metadata_modified < '2024-06-01'"), raw.filter("metadata_modified >= '2024-06-01'")
+    merged = K.latest_packages(second, current=K.latest_packages(first))
+    whole = K.latest_packages(raw)
+    cols = ["id", "metadata_modified", "harvests"]
+    assert sorted(tuple(r) for r in merged.select(cols).collect()) == sorted(tuple(r) for r in whole.select(cols).collect())
