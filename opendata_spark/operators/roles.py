@@ -80,14 +80,18 @@ def roles(schema: StructType, overrides: dict[str, list[str]] | None = None) ->
     return out
 
 
-def primary(schema: StructType, overrides: dict[str, list[str]] | None = None) -> dict[str, str | None]:
-    """First column per role; the metric is the first metric column that is not also a time."""
+def primary(
+    schema: StructType, overrides: dict[str, list[str]] | None = None, exclude_roles: tuple[str, ...] = ()
+) -> dict[str, str | None]:
+    """First column per role; the metric is the first metric column that is not also
+    a time. With ``exclude_roles`` (for example latitude, longitude, identifier) a
+    column holding one of them is not taken as the metric."""
     found: dict[str, str | None] = {r: None for r in PRIMARY_ROLES}
     for _, name, rs in roles(schema, overrides):
         for r in rs:
             if r not in found or found[r] is not None:
                 continue
-            if r == "metric" and "time" in rs:
+            if r == "metric" and ("time" in rs or any(x in rs for x in exclude_roles)):
                 continue
             found[r] = name
     return found

@@ -103,42 +103,65 @@ def linear_residuals(df: DataFrame, x: str, y: str, keep: Sequence[str] = ()) ->
     )
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str], spec: dict[str, Any] | None = None) -> DataFrame:
+MATRIX_PAIRS_PER_SCAN = 300
+
+
+def correlation_matrix(
+    df: DataFrame, columns: Sequence[str], spec: dict[str, Any] | None = None, pairs_per_scan: int = MATRIX_PAIRS_PER_SCAN
+) -> DataFrame:
     """Long table (metric_x, metric_y, correlation) over every ordered pair of usable
     columns, Pearson on pairwise complete rows, rounded to 6; diagonal 1.0.
 
-    A column is usable with at least two present values and some variation. All
-    per-column and per-pair moments come from one aggregation; the pairs are
-    then unfolded from that single row, so nothing is collected.
+    A column is usable with at least two present values and some variation.
+    Per-column counts and ranges come from one aggregation, the pair moments
+    from aggregations of at most ``pairs_per_scan`` pairs each (one scan per
+    chunk); the result is unfolded from those single rows, so nothing is
+    collected.
     """
     rows = where(df, spec)
     cols = list(columns)
     vals = {c: number_or_null(c).cast("double") for c in cols}
-    exprs = []
+    ranges = []
     for i, c in enumerate(cols):
-        exprs += [F.count(vals[c]).alias(f"n{i}"), F.min(vals[c]).alias(f"lo{i}"), F.max(vals[c]).alias(f"hi{i}")]
-    for i in range(len(cols)):
-        for j in range(i + 1, len(cols)):
+        ranges += [F.count(vals[c]).alias(f"n{i}"), F.min(vals[c]).alias(f"lo{i}"), F.max(vals[c]).alias(f"hi{i}")]
+    usable_row = rows.agg(*ranges).select(
+        *[((F.col(f"n{i}") >= 2) & (F.col(f"lo{i}") < F.col(f"hi{i}"))).alias(f"u{i}") for i in range(len(cols))]
+    )
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
+    chunks = [pairs[k : k + pairs_per_scan] for k in range(0, len(pairs), pairs_per_scan)]
+    long_pairs = None
+    for chunk in chunks:
+        exprs = []
+        for i, j in chunk:
             both = vals[cols[i]].isNotNull() & vals[cols[j]].isNotNull()
-            xi, xj = F.when(both, vals[cols[i]]), F.when(both, vals[cols[j]])
-            exprs.append(pearson(xi, xj).alias(f"r{i}_{j}"))
-    wide = rows.agg(*exprs)
-    usable = {i: (F.col(f"n{i}") >= 2) & (F.col(f"lo{i}") < F.col(f"hi{i}")) for i in range(len(cols))}
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if i == j:
-                r = F.lit(1.0)
-            else:
-                lo, hi = min(i, j), max(i, j)
-                r = F.round(F.col(f"r{lo}_{hi}"), 6)
-            entries.append(
-                F.when(
-                    usable[i] & usable[j],
-                    F.struct(F.lit(a).alias("metric_x"), F.lit(b).alias("metric_y"), r.alias("correlation")),
+            exprs.append(pearson(F.when(both, vals[cols[i]]), F.when(both, vals[cols[j]])).alias(f"r{i}_{j}"))
+        part = rows.agg(*exprs).select(
+            F.inline(
+                F.array(
+                    *[
+                        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.round(F.col(f"r{i}_{j}"), 6).alias("r"))
+                        for i, j in chunk
+                    ]
                 )
             )
-    return wide.select(F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull())))
+        )
+        long_pairs = part if long_pairs is None else long_pairs.unionByName(part)
+    names = F.array(*[F.lit(c) for c in cols])
+    usable = F.array(*[F.col(f"u{i}") for i in range(len(cols))])
+    diagonal = usable_row.select(F.posexplode(usable).alias("i", "ok")).filter("ok").select(
+        "i", F.col("i").alias("j"), F.lit(1.0).alias("r")
+    )
+    both_orders = diagonal
+    if long_pairs is not None:
+        both_orders = both_orders.unionByName(long_pairs).unionByName(long_pairs.select(F.col("j").alias("i"), F.col("i").alias("j"), "r"))
+    # The flags row has one row; the pair table has n squared rows at most.
+    flagged = both_orders.crossJoin(F.broadcast(usable_row.select(usable.alias("_u"))))
+    kept = flagged.filter(F.element_at("_u", F.col("i") + 1) & F.element_at("_u", F.col("j") + 1))
+    return kept.select(
+        F.element_at(names, F.col("i") + 1).alias("metric_x"),
+        F.element_at(names, F.col("j") + 1).alias("metric_y"),
+        F.col("r").alias("correlation"),
+    )
 
 
 def zscores(df: DataFrame, value: str, threshold: float = 2.0) -> DataFrame:

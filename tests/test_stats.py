@@ -122,3 +122,19 @@ def test_outliers_zero_std(spark):
     df = spark.createDataFrame([(1, 5.0), (2, 5.0), (3, None)], "id int, v double")
     out = S.outlier_rows(df, "v", "id", threshold=0.0).collect()
     assert [(r["id"], r["z_score"]) for r in out] == [(1, 0.0), (2, 0.0)]
+
+
+def test_correlation_matrix_in_chunks(spark, tables_dir):
+    cols = observations.CORRELATION_MATRIX_COLUMNS
+    df = spark.read.parquet(f"{tables_dir}/observations.parquet")
+    whole = {(r[0], r[1]): r[2] for r in S.correlation_matrix(df, cols).collect()}
+    chunked = {(r[0], r[1]): r[2] for r in S.correlation_matrix(df, cols, pairs_per_scan=2).collect()}
+    assert whole == chunked and len(whole) == len(cols) ** 2
+
+
+def test_primary_metric_excluding_roles(spark):
+    from opendata_spark.operators import roles as R
+
+    schema = spark.createDataFrame([(1.0, 2.0, 3.0)], "lon double, obs_id double, value double").schema
+    assert R.primary(schema)["metric"] == "lon"
+    assert R.primary(schema, exclude_roles=("latitude", "longitude", "identifier"))["metric"] == "value"
