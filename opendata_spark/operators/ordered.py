@@ -152,9 +152,78 @@ def average_rank(df: DataFrame, column: str, buckets: int = DEFAULT_BUCKETS) ->
     )
 
 
+def _sort_key(value):
+    """Python ordering that matches Spark's ascending NULLS LAST order (NaN above numbers)."""
+    if value is None:
+        return (2, 0)
+    if isinstance(value, float) and value != value:
+        return (1, 0)
+    return (0, value)
+
+
+def composite_split_points(df: DataFrame, order_by: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> list[tuple]:
+    """Up to ``buckets - 1`` increasing split tuples of the whole order key, from a
+    seeded sample of at most about 20 rows per bucket (bounded, whatever the
+    table size)."""
+    total = df.count()
+    if total == 0:
+        return []
+    fraction = min(1.0, 20.0 * buckets / total)
+    sample = [tuple(r) for r in df.select(*[col_of(c) for c in order_by]).sample(False, fraction, seed=17).collect()]
+    sample.sort(key=lambda t: tuple(_sort_key(v) for v in t))
+    points: list[tuple] = []
+    for i in range(1, buckets):
+        if sample:
+            t = sample[min(len(sample) - 1, i * len(sample) // buckets)]
+            if not points or t != points[-1]:
+                points.append(t)
+    return points
+
+
+def _tuple_at_most(cols: list[Column], point: tuple) -> Column:
+    """Row key <= ``point`` in ascending NULLS LAST order, compared left to right."""
+    result = F.lit(True)
+    for c, v in reversed(list(zip(cols, point))):
+        if v is None:
+            less, equal = c.isNotNull(), c.isNull()
+        else:
+            less = c.isNotNull() & (c < F.lit(v))
+            equal = F.coalesce(c == F.lit(v), F.lit(False))
+        result = less | (equal & result)
+    return result
+
+
+def _composite_bucket(cols: list[Column], points: list[tuple], lo: int, hi: int) -> Column:
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(_tuple_at_most(cols, points[mid]), _composite_bucket(cols, points, lo, mid)).otherwise(
+        _composite_bucket(cols, points, mid + 1, hi)
+    )
+
+
 def positions(df: DataFrame, order_by: Sequence[str], name: str = "position", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Adds the 1-based position of every row in the order ``order_by`` (ascending,
-    NULLs last) without gathering the table in one task. Rows equal in all order
-    columns get consecutive positions in an unspecified order among themselves."""
-    ones = df.withColumn("_one", F.lit(1).cast("long"))
-    return running_total(ones, order_by, "_one", name=name, buckets=buckets).drop("_one")
+    NULLs last) without gathering the table in one task.
+
+    Buckets come from split tuples of the whole order key (a bounded sample, kept
+    as literals), so a first-column value shared by a third of the rows is still
+    split by the later columns; a bucket is a pure function of the row, so every
+    pass and every recomputation agrees. Positions are per-bucket row numbers plus
+    the sizes of the earlier buckets (at most ``buckets`` numbers, broadcast). Rows
+    equal in all order columns get consecutive positions in an unspecified order.
+    """
+    cols = [col_of(c) for c in order_by]
+    points = composite_split_points(df, order_by, buckets)
+    b = df.withColumn(BUCKET, _composite_bucket(cols, points, 0, len(points)))
+    sizes = b.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    # At most ``buckets`` rows: one task is fine here.
+    offsets = sizes.select(
+        BUCKET,
+        F.coalesce(F.sum("_n").over(Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+            "_offset"
+        ),
+    )
+    local = b.withColumn("_local", F.row_number().over(Window.partitionBy(BUCKET).orderBy(*_order(order_by))))
+    joined = local.join(F.broadcast(offsets), BUCKET, "left")
+    return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop(BUCKET, "_local", "_offset")

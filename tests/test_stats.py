@@ -138,3 +138,13 @@ def test_primary_metric_excluding_roles(spark):
     schema = spark.createDataFrame([(1.0, 2.0, 3.0)], "lon double, obs_id double, value double").schema
     assert R.primary(schema)["metric"] == "lon"
     assert R.primary(schema, exclude_roles=("latitude", "longitude", "identifier"))["metric"] == "value"
+
+
+def test_positions_split_a_hot_first_column(spark):
+    # Made-up rows: a third share one timestamp-like value in the first order column.
+    rows = [(0 if i % 3 == 0 else i, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "t long, id long")
+    out = O.positions(df, ["t", "id"], buckets=16)
+    got = sorted((r["position"], r["t"], r["id"]) for r in out.collect())
+    expected = [(k + 1, t, i) for k, (t, i) in enumerate(sorted(rows))]
+    assert got == expected
