@@ -62,7 +62,7 @@ def output_root(spark: SparkSession) -> str:
     explicit = _conf(spark, OUTPUT_CONF)
     if explicit:
         return explicit.rstrip("/")
-    checkpoint = _conf(spark, CHECKPOINT_CONF)
+    checkpoint = _conf(spark, CHECKPOINT_CONF) or spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint.rstrip("/") + "/opendata"
     warehouse = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"

@@ -84,9 +84,22 @@ def column_identifiers(log: DataFrame) -> DataFrame:
     )
 
 
-def citations(latest: DataFrame, packages: DataFrame, language: str = "en") -> DataFrame:
-    """Citation row per registered table from the latest package of its dataset:
-    title, organisation, licence, source and access time."""
+def citations(
+    latest: DataFrame,
+    packages: DataFrame,
+    language: str = "en",
+    tables: list[str] | None = None,
+    chart_tables: list[str] | None = None,
+    dataset_ids: list[str] | None = None,
+) -> DataFrame:
+    """Citation rows from the latest package of each dataset: title, organisation,
+    licence, source and access time.
+
+    ``kind`` says why a row is there: 'local_table' for registered tables (all of
+    them, or the ``tables`` asked for; unknown names are skipped), 'chart_table'
+    for registered tables a chart draws from, 'dataset' for datasets cited
+    directly by name. Tables whose dataset has no package keep null package fields.
+    """
     current = latest_rows(packages, "name", ["metadata_modified", "id"])
     info = current.select(
         F.col("name").alias("_dataset"),
@@ -95,14 +108,34 @@ def citations(latest: DataFrame, packages: DataFrame, language: str = "en") -> D
             T.localized(F.col("organization").getField("title"), language), F.col("organization").getField("name")
         ).alias("organization"),
         F.nullif(T.strip_whitespace("license_id"), F.lit("")).alias("license"),
+        F.col("url").alias("_package_url"),
     )
-    return latest.join(info, latest["dataset_id"] == info["_dataset"], "left").select(
-        "table_name",
-        "dataset_id",
-        "dataset_title",
-        "organization",
-        "license",
-        "source_url",
-        "accessed_at",
-        F.lit("local_table").alias("kind"),
-    )
+    spark = latest.sparkSession
+    columns = ["table_name", "dataset_id", "dataset_title", "organization", "license", "source_url", "accessed_at", "kind"]
+
+    def table_rows(names: list[str] | None, kind: str) -> DataFrame:
+        rows = latest
+        if names is not None:
+            # The requested names are a short caller-given list.
+            wanted = spark.createDataFrame([(n,) for n in names], "table_name string")
+            rows = rows.join(F.broadcast(wanted), "table_name", "left_semi")
+        joined = rows.join(info, rows["dataset_id"] == info["_dataset"], "left")
+        return joined.withColumn("kind", F.lit(kind)).select(*columns)
+
+    out = table_rows(tables, "local_table")
+    if chart_tables:
+        out = out.unionByName(table_rows(chart_tables, "chart_table"))
+    if dataset_ids:
+        wanted = spark.createDataFrame([(d,) for d in dataset_ids], "_dataset string")
+        direct = info.join(F.broadcast(wanted), "_dataset", "inner").select(
+            F.lit(None).cast("string").alias("table_name"),
+            F.col("_dataset").alias("dataset_id"),
+            "dataset_title",
+            "organization",
+            "license",
+            F.col("_package_url").alias("source_url"),
+            F.lit(None).cast("timestamp_ntz").alias("accessed_at"),
+            F.lit("dataset").alias("kind"),
+        )
+        out = out.unionByName(direct)
+    return out

@@ -242,3 +242,17 @@ def test_latest_packages_upsert_in_two_steps(spark, tables_dir):
     whole = K.latest_packages(raw)
     cols = ["id", "metadata_modified", "harvests"]
     assert sorted(tuple(r) for r in merged.select(cols).collect()) == sorted(tuple(r) for r in whole.select(cols).collect())
+
+
+def test_citation_kinds(spark, tables_dir):
+    from opendata_spark.sources import registry as REG
+
+    latest = registry.registry_latest_tables(spark, tables_dir)
+    packages = spark.read.parquet(f"{tables_dir}/packages.parquet")
+    some = [r["table_name"] for r in latest.limit(2).collect()]
+    ds = latest.first()["dataset_id"]
+    rows = REG.citations(latest, packages, tables=some + ["no_such_table"], chart_tables=some[:1], dataset_ids=[ds]).collect()
+    has_package = packages.filter(packages["name"] == ds).limit(1).count() == 1
+    expected = ["chart_table"] + (["dataset"] if has_package else []) + ["local_table", "local_table"]
+    assert sorted(r["kind"] for r in rows) == expected
+    assert {r["table_name"] for r in rows if r["kind"] == "local_table"} == set(some)
