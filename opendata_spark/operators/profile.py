@@ -30,8 +30,8 @@ def rounded_percent(part: Column, whole: Column, digits: int = 2) -> Column:
 
 
 def _text(c: Column, dt: DataType) -> Column:
-    """Text form used to compare values of a column: floats with -0.0 folded to 0.0
-    (NaN prints as one value), nested values as JSON."""
+    """Text form of a value: floats print -0.0 as 0.0 (NaN prints as NaN), nested
+    values as JSON, everything else as Spark casts it."""
     if is_float_type(dt):
         return F.when(c == 0, F.lit(0.0)).otherwise(c).cast("string")
     if isinstance(dt, (ArrayType, MapType, StructType)):
@@ -39,20 +39,46 @@ def _text(c: Column, dt: DataType) -> Column:
     return c.cast("string")
 
 
+def _nested(dt: DataType) -> bool:
+    return isinstance(dt, (ArrayType, MapType, StructType))
+
+
 def value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """(position, value, count) for the non-null values of every column, one scan."""
+    """(position, value, count) for the non-null values of every column.
+
+    Columns are unpivoted per data type and grouped on their native values (NaN
+    and -0.0 normalised by Spark), so the shuffle carries compact values and only
+    the distinct values are turned into text afterwards. Parquet reads each
+    type's columns once.
+    """
     cols = list(columns) if columns else df.columns
     fields = {f.name: f.dataType for f in df.schema.fields}
-    entries = [
-        F.struct(F.lit(df.columns.index(c) + 1).alias("position"), _text(col_of(c), fields[c]).alias("value"))
-        for c in cols
-    ]
-    return (
-        df.select(F.inline(F.array(*entries)))
-        .filter(F.col("value").isNotNull())
-        .groupBy("position", "value")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    by_type: dict[str, list[str]] = {}
+    for c in cols:
+        key = "nested" if _nested(fields[c]) else fields[c].simpleString()
+        by_type.setdefault(key, []).append(c)
+    parts = []
+    for key, names in by_type.items():
+        entries = [
+            F.struct(
+                F.lit(df.columns.index(c) + 1).alias("position"),
+                (F.to_json(col_of(c)) if key == "nested" else col_of(c)).alias("value"),
+            )
+            for c in names
+        ]
+        dt = fields[names[0]]
+        counted = (
+            df.select(F.inline(F.array(*entries)))
+            .filter(F.col("value").isNotNull())
+            .groupBy("position", "value")
+            .agg(F.count(F.lit(1)).alias("count"))
+        )
+        text = F.col("value") if key == "nested" else _text(F.col("value"), dt)
+        parts.append(counted.select("position", text.alias("value"), "count"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def _schema_frame(df: DataFrame, columns: Sequence[str]) -> DataFrame:
