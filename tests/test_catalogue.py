@@ -7,7 +7,7 @@ from pathlib import PurePosixPath
 import pyarrow.parquet as pq
 import pytest
 from helpers import norm
-from test_text_and_codes import clean_reference
+from test_text_and_codes import clean_expected
 
 from opendata_spark.functions.urls import screen_reason
 from opendata_spark.plans import catalogue, registry
@@ -39,10 +39,10 @@ def pick(m, language="en"):
         return None
     for k in (language, "en", "de", "fr", "it"):
         if m.get(k):
-            return clean_reference(m[k])
+            return clean_expected(m[k])
     for v in m.values():
         if v:
-            return clean_reference(v)
+            return clean_expected(v)
     return None
 
 
@@ -104,13 +104,13 @@ def test_latest_and_normalized_packages(spark, tables_dir):
     for pid, p in pkgs.items():
         r = got[pid]
         org = p["organization"]
-        labels = lambda items: [x for x in (clean_reference(i["display_name"] or i["name"]) if (i["display_name"] or i["name"]) else None for i in items or []) if x]
+        labels = lambda items: [x for x in (clean_expected(i["display_name"] or i["name"]) if (i["display_name"] or i["name"]) else None for i in items or []) if x]
         expected = {
             "title": cut(pick(p["title"]) or p["name"], 300),
             "description": cut(pick(p["description"]), 1200),
             "organization": (pick(org["title"]) or org["name"]) if org else None,
-            "license": clean_reference(p["license_id"]),
-            "language": [x for x in (clean_reference(v) for v in p["language"] or []) if x],
+            "license": clean_expected(p["license_id"]),
+            "language": [x for x in (clean_expected(v) for v in p["language"] or []) if x],
             "keywords": labels(p["keywords"]),
             "tags": labels(p["tags"]),
             "n_resources": len(p["resources"] or []),

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 from helpers import close, same_rows
-from test_text_and_codes import extended_reference, strict_reference
+from test_text_and_codes import extended_expected, strict_expected
 
 from opendata_spark.plans import births, cantons, observations, pairs
 
@@ -24,7 +24,7 @@ def present(s):
 
 def test_dataset_quality_report(spark, tables_dir):
     df = obs(tables_dir)
-    df["matched"] = df.canton.map(strict_reference).notna()
+    df["matched"] = df.canton.map(strict_expected).notna()
     expected = []
     for ds, g in df.groupby("dataset_id"):
         rows = len(g)
@@ -39,7 +39,7 @@ def test_dataset_quality_report(spark, tables_dir):
 def test_canton_rate_ranking(spark, tables_dir):
     df = obs(tables_dir)
     df = df[df.year == 2024].copy()
-    df["abbr"] = df.canton.map(strict_reference)
+    df["abbr"] = df.canton.map(strict_expected)
     df = df[df.abbr.notna() & (df.abbr != "CH")]
     num = df[present(df.value)].groupby("abbr").value.sum()
     num = num.reindex(sorted(set(df.abbr)))
@@ -62,7 +62,7 @@ def test_canton_rate_ranking(spark, tables_dir):
 
 def test_yearly_change_by_canton(spark, tables_dir):
     df = obs(tables_dir)
-    df["abbr"] = df.canton.map(extended_reference)
+    df["abbr"] = df.canton.map(extended_expected)
     df = df[df.abbr.notna() & present(df.value)]
     sums = df[df.year.isin([2015, 2024])].groupby(["abbr", "year"]).value.sum().unstack()
     expected = []
@@ -77,7 +77,7 @@ def test_yearly_change_by_canton(spark, tables_dir):
 def test_births_totals_by_canton(spark, tables_dir):
     cur = births.births_latest_revision(spark, tables_dir).toPandas()
     cur = cur[(cur.age_mother == "_T") & (cur.sex_child == "_T")].copy()
-    cur["abbr"] = cur.canton.map(extended_reference)
+    cur["abbr"] = cur.canton.map(extended_expected)
     cur = cur[cur.abbr.notna()]
     expected = []
     for (a, t), g in cur.groupby(["abbr", "time_period"]):
@@ -148,7 +148,7 @@ def test_suggest_join_keys(spark, tables_dir):
 
 def test_canton_yearly_series(spark, tables_dir):
     df = obs(tables_dir)
-    df["abbr"] = df.canton.map(extended_reference)
+    df["abbr"] = df.canton.map(extended_expected)
     df = df[df.abbr.notna() & df.year.notna()].copy()
     df["v"] = df.value.where(present(df.value))
     expected = []

@@ -18,7 +18,7 @@ from opendata_spark.sources import files as FS
 from opendata_spark.sources import manifest as M
 
 
-def reference_status(path, hint, content):
+def expected_status(path, hint, content):
     fmt = FS.format_of(path, hint)
     if fmt == "unsupported":
         return fmt, "unsupported", None, None
@@ -60,7 +60,7 @@ def test_load_resource_file(spark, tables_dir):
     got = {r["file_id"]: r for r in files.load_resource_file(spark, tables_dir).collect()}
     assert set(got) == {r["file_id"] for r in rows}
     for r in rows:
-        fmt, status, n, cols = reference_status(r["path"], r["format_hint"], r["content"])
+        fmt, status, n, cols = expected_status(r["path"], r["format_hint"], r["content"])
         g = got[r["file_id"]]
         assert (g["format"], g["status"], g["row_count"]) == (fmt, status, n), r["path"]
         assert (list(g["columns"]) if g["columns"] is not None else None) == cols
