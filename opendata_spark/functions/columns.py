@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StructType
+from pyspark.sql.types import BinaryType, DataType, DoubleType, FloatType, NumericType, StringType, StructType
 
 
 def col_of(c: str | Column) -> Column:
@@ -22,9 +22,13 @@ def is_float_type(dt: DataType) -> bool:
     return isinstance(dt, (DoubleType, FloatType))
 
 
-def is_blank(c: str | Column) -> Column:
-    """NULL, or text that is empty after trimming the space character."""
+def is_blank(c: str | Column, dt: DataType | None = None) -> Column:
+    """NULL, or text that is empty after trimming the space character. With the
+    column's type given, only text columns are trimmed: numbers, timestamps and
+    nested values never print as blank, so for them this is a NULL test."""
     c = col_of(c)
+    if dt is not None and not isinstance(dt, (StringType, BinaryType)):
+        return c.isNull()
     return c.isNull() | (F.trim(c.cast("string")) == F.lit(""))
 
 

@@ -122,11 +122,13 @@ def distinct_counts(df: DataFrame) -> DataFrame:
 
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct non-null values per column (HyperLogLog++, mergeable
-    sketches of fixed size), in one aggregation with no shuffle of values."""
+    sketches of fixed size), in one aggregation with no shuffle of values. Values
+    are hashed in their own type (nested ones as JSON), never formatted."""
     fields = {f.name: f.dataType for f in df.schema.fields}
     exprs = [F.count(F.lit(1)).alias("rows")]
     for i, c in enumerate(df.columns):
-        exprs.append(F.approx_count_distinct(_text(col_of(c), fields[c]), rsd).alias(f"d{i}"))
+        value = F.to_json(col_of(c)) if _nested(fields[c]) else col_of(c)
+        exprs.append(F.approx_count_distinct(value, rsd).alias(f"d{i}"))
     wide = df.agg(*exprs)
     entries = [
         F.struct(
@@ -145,7 +147,7 @@ def _wide_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     exprs = [F.count(F.lit(1)).alias("rows")]
     for c in columns:
         i = df.columns.index(c)
-        exprs.append(F.count_if(is_blank(c)).alias(f"m{i}"))
+        exprs.append(F.count_if(is_blank(c, fields[c])).alias(f"m{i}"))
         if is_numeric_type(fields[c]):
             v = number_or_null(c).cast("double")
             exprs += [F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"), F.avg(v).alias(f"av{i}")]
