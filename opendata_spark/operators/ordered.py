@@ -81,24 +81,27 @@ def _order(cols: Sequence[str]) -> list[Column]:
 
 
 def running_total(
-    df: DataFrame, order_by: Sequence[str], value: str, name: str = "running_total", buckets: int = DEFAULT_BUCKETS
+    df: DataFrame,
+    order_by: Sequence[str],
+    value: str,
+    name: str = "running_total",
+    buckets: int = DEFAULT_BUCKETS,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Adds the sum of ``value`` over all rows up to and including each row in the
-    order ``order_by`` (ascending, NULLs last). Rows with equal order values should
-    be made unique by the order columns for a defined result."""
+    order ``order_by`` (ascending, NULLs last), separately per ``partition_by``
+    group (a few groups, such as the columns being ranked). Rows with equal order
+    values should be made unique by the order columns for a defined result."""
     points = split_points(df, order_by[0], buckets)
     b = with_bucket(df, order_by[0], points)
-    inner = Window.partitionBy(BUCKET).orderBy(*_order(order_by)).rowsBetween(Window.unboundedPreceding, 0)
+    parts = [col_of(p) for p in partition_by]
+    inner = Window.partitionBy(*parts, BUCKET).orderBy(*_order(order_by)).rowsBetween(Window.unboundedPreceding, 0)
     local = b.withColumn("_local", F.sum(col_of(value)).over(inner))
-    totals = b.groupBy(BUCKET).agg(F.sum(col_of(value)).alias("_total"))
-    # At most buckets + 1 rows: one task is fine here.
-    offsets = totals.select(
-        BUCKET,
-        F.coalesce(
-            F.sum("_total").over(Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    joined = local.join(F.broadcast(offsets), BUCKET, "left")
+    totals = b.groupBy(*parts, BUCKET).agg(F.sum(col_of(value)).alias("_total"))
+    # At most (buckets + 1) rows per group: one task per group is fine here.
+    earlier = Window.partitionBy(*parts).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*parts, BUCKET, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    joined = local.join(F.broadcast(offsets), [*partition_by, BUCKET], "left")
     return joined.withColumn(name, F.col("_offset") + F.col("_local")).drop(BUCKET, "_local", "_offset")
 
 
@@ -133,6 +136,22 @@ def previous_values(
     return joined.drop(*drop)
 
 
+def average_ranks(df: DataFrame, columns: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """``average_rank`` of several columns in one pass: one row per column and
+    distinct present value with ``column``, ``value``, ``rows``, ``avg_rank``."""
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    entries = [
+        F.when(present_number(c, fields[c]), F.struct(F.lit(c).alias("column"), col_of(c).cast("double").alias("value")))
+        for c in columns
+    ]
+    values = df.select(F.explode(F.array(*entries)).alias("e")).filter(F.col("e").isNotNull()).select("e.*")
+    counts = values.groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows"))
+    ranked = running_total(materialize(counts), ["value"], "rows", name="_through", buckets=buckets, partition_by=["column"])
+    return ranked.select(
+        "column", "value", "rows", (F.col("_through") - (F.col("rows") - F.lit(1)) / F.lit(2.0)).alias("avg_rank")
+    )
+
+
 def average_rank(df: DataFrame, column: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """One row per distinct present value: ``value``, ``rows`` and ``avg_rank``, the
     mean of the 1-based positions its rows take in ascending order (ties share it).

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from opendata_spark.functions.columns import col_of, number_or_null, present_number
 from opendata_spark.operators.filters import where
-from opendata_spark.operators.ordered import average_rank
+from opendata_spark.operators.ordered import average_ranks
 
 
 def pearson(x: Column, y: Column) -> Column:
@@ -54,8 +54,9 @@ def spearman(pairs: DataFrame, x: str, y: str) -> DataFrame:
     weighted = pairs.groupBy(F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")).agg(
         F.count(F.lit(1)).alias("_w")
     )
-    rx = average_rank(pairs, x).select(F.col("value").alias("_x"), F.col("avg_rank").alias("_rx"))
-    ry = average_rank(pairs, y).select(F.col("value").alias("_y"), F.col("avg_rank").alias("_ry"))
+    ranks = average_ranks(pairs, [x, y])
+    rx = ranks.filter(F.col("column") == F.lit(x)).select(F.col("value").alias("_x"), F.col("avg_rank").alias("_rx"))
+    ry = ranks.filter(F.col("column") == F.lit(y)).select(F.col("value").alias("_y"), F.col("avg_rank").alias("_ry"))
     ranked = weighted.join(rx, "_x").join(ry, "_y")
     return ranked.agg(_weighted_pearson(ranked, "_rx", "_ry", "_w").alias("spearman"))
 
