@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from opendata_spark.functions.columns import col_of, is_blank, is_float_type, is_numeric_type, number_or_null
 from opendata_spark.operators import roles as R
+from opendata_spark.session import materialize
 
 
 def rounded_percent(part: Column, whole: Column, digits: int = 2) -> Column:
@@ -213,7 +214,8 @@ def _top_values(df: DataFrame, counts: DataFrame, k: int) -> DataFrame:
 def top_values(df: DataFrame, k: int = 10) -> DataFrame:
     """Most frequent text values of low-cardinality non-numeric columns:
     column_name, rank, value, count."""
-    counts = value_counts(df)
+    # The counts feed both the candidate test and the top-k: computed once.
+    counts = materialize(value_counts(df))
     top = _top_values(df, counts, k)
     names = _schema_frame(df, df.columns).select("position", "column_name")
     return (
@@ -228,8 +230,9 @@ def profile(df: DataFrame, max_columns: int = 80, k: int = 10) -> DataFrame:
     percent, exact distinct count, numeric min/max/mean and top values."""
     columns = df.columns[:max_columns]
     scoped = df.select(*[col_of(c) for c in columns])
-    # Used twice below; both uses share one exchange, so the scan runs once.
-    counts = value_counts(scoped)
+    # The counts feed the distinct counts, the candidate test and the top-k:
+    # computed once into the checkpoint folder.
+    counts = materialize(value_counts(scoped))
     distinct = counts.groupBy("position").agg(F.count(F.lit(1)).alias("distinct_count"))
     top = (
         _top_values(scoped, counts, k)
