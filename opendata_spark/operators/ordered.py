@@ -1,12 +1,13 @@
 """Operators over a global order that never move a whole table into one task.
 
 A window without ``partitionBy`` sends every row to one task. Instead, rows are
-cut into range buckets by split points of the leading order column (one small
-``percentile_approx`` result on the driver, at most ``buckets - 1`` numbers), each
-bucket is ordered on its own, and the few per-bucket facts (totals, last row)
-are combined over the bucket table, which has at most ``buckets + 1`` rows and
-is broadcast back. Buckets are a pure function of the value, so a recomputed
-partition lands in the same bucket.
+cut into range buckets by split tuples of the whole order key (taken once from
+a bounded, seeded sample and kept as literals: at most ``buckets - 1`` tuples on
+the driver), each bucket is ordered on its own, and the few per-bucket facts
+(totals, last row) are combined over the bucket table, which has at most
+``buckets`` rows per group and is broadcast back. Buckets are a pure function of
+the row, so every pass and every recomputation agrees; full values are
+compared, so a common prefix or a hot leading column does not crowd one bucket.
 """
 
 from __future__ import annotations
@@ -15,67 +16,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DataType,
-    DateType,
-    NumericType,
-    StringType,
-    TimestampNTZType,
-    TimestampType,
-)
 
 from opendata_spark.functions.columns import col_of, present_number
 from opendata_spark.session import materialize
 
 DEFAULT_BUCKETS = 256
+# A bucket is worth its own task only above this many rows; smaller inputs use
+# fewer buckets (one bucket below it, so that one task holds at most this many).
+MIN_ROWS_PER_BUCKET = 100_000
 BUCKET = "_bucket"
 
 
-def order_key(c: Column, dt: DataType) -> Column:
-    """A number that never decreases when ``c`` increases (equal values, equal keys)."""
-    if isinstance(dt, NumericType):
-        return c.cast("double")
-    if isinstance(dt, DateType):
-        return F.unix_date(c).cast("double")
-    if isinstance(dt, TimestampType):
-        return F.unix_micros(c).cast("double")
-    if isinstance(dt, TimestampNTZType):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
-    if isinstance(dt, StringType):
-        # The first six UTF-8 bytes as a number keep byte order.
-        hexed = F.substring(F.rpad(F.hex(F.encode(c, "UTF-8")), 12, "0"), 1, 12)
-        return F.conv(hexed, 16, 10).cast("double")
-    raise TypeError(f"No order key for type {dt.simpleString()}")
-
-
-def split_points(df: DataFrame, column: str, buckets: int = DEFAULT_BUCKETS) -> list[float]:
-    """Up to ``buckets - 1`` increasing split points of the order key of ``column``."""
-    dt = df.schema[column].dataType
-    key = order_key(col_of(column), dt)
-    fractions = [i / buckets for i in range(1, buckets)]
-    row = df.select(key.alias("k")).agg(F.percentile_approx("k", fractions, 10_000).alias("p")).first()
-    points = row["p"] if row and row["p"] else []
-    return sorted({p for p in points if p is not None})
-
-
-def with_bucket(df: DataFrame, column: str, points: list[float]) -> DataFrame:
-    """Adds ``_bucket``: the number of split points below the key; NULL keys last."""
-    key = order_key(col_of(column), df.schema[column].dataType)
-    below = _count_below(key, points, 0, len(points))
-    return df.withColumn(BUCKET, F.when(key.isNull(), F.lit(len(points) + 1)).otherwise(below))
-
-
-def _count_below(key: Column, points: list[float], lo: int, hi: int) -> Column:
-    """Number of split points below ``key`` as a binary search over
-    ``points[lo:hi]``: a CASE tree of depth log2(len(points))."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key <= F.lit(float(points[mid])), _count_below(key, points, lo, mid)).otherwise(
-        _count_below(key, points, mid + 1, hi)
-    )
-
-
 def _order(cols: Sequence[str]) -> list[Column]:
     return [col_of(c).asc_nulls_last() for c in cols]
 
@@ -92,8 +43,7 @@ def running_total(
     order ``order_by`` (ascending, NULLs last), separately per ``partition_by``
     group (a few groups, such as the columns being ranked). Rows with equal order
     values should be made unique by the order columns for a defined result."""
-    points = split_points(df, order_by[0], buckets)
-    b = with_bucket(df, order_by[0], points)
+    b = with_bucket(df, order_by, buckets)
     parts = [col_of(p) for p in partition_by]
     inner = Window.partitionBy(*parts, BUCKET).orderBy(*_order(order_by)).rowsBetween(Window.unboundedPreceding, 0)
     local = b.withColumn("_local", F.sum(col_of(value)).over(inner))
@@ -111,8 +61,7 @@ def previous_values(
     """Adds ``previous_<c>`` for each column: its value on the preceding row in the
     order of ``order_by`` (ascending, NULL last); NULL on the first row. Order values
     are expected to be distinct (one row per time value)."""
-    points = split_points(df, order_by, buckets)
-    b = with_bucket(df, order_by, points)
+    b = with_bucket(df, [order_by], buckets)
     asc = Window.partitionBy(BUCKET).orderBy(col_of(order_by).asc_nulls_last())
     desc = Window.partitionBy(BUCKET).orderBy(col_of(order_by).desc_nulls_first())
     b = b.withColumn("_rn", F.row_number().over(asc))
@@ -183,9 +132,11 @@ def _sort_key(value):
 def composite_split_points(df: DataFrame, order_by: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> list[tuple]:
     """Up to ``buckets - 1`` increasing split tuples of the whole order key, from a
     seeded sample of at most about 20 rows per bucket (bounded, whatever the
-    table size)."""
+    table size). Inputs of fewer than ``MIN_ROWS_PER_BUCKET`` rows per bucket get
+    fewer buckets."""
     total = df.count()
-    if total == 0:
+    buckets = min(buckets, -(-total // MIN_ROWS_PER_BUCKET))
+    if buckets <= 1:
         return []
     fraction = min(1.0, 20.0 * buckets / total)
     sample = [tuple(r) for r in df.select(*[col_of(c) for c in order_by]).sample(False, fraction, seed=17).collect()]
@@ -221,6 +172,14 @@ def _composite_bucket(cols: list[Column], points: list[tuple], lo: int, hi: int)
     )
 
 
+def with_bucket(df: DataFrame, order_by: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Adds ``_bucket``: the range bucket of each row's whole order key, from split
+    tuples of a bounded sample kept as literals (a pure function of the row)."""
+    points = composite_split_points(df, order_by, buckets)
+    cols = [col_of(c) for c in order_by]
+    return df.withColumn(BUCKET, _composite_bucket(cols, points, 0, len(points)))
+
+
 def positions(df: DataFrame, order_by: Sequence[str], name: str = "position", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Adds the 1-based position of every row in the order ``order_by`` (ascending,
     NULLs last) without gathering the table in one task.
@@ -232,9 +191,7 @@ def positions(df: DataFrame, order_by: Sequence[str], name: str = "position", bu
     the sizes of the earlier buckets (at most ``buckets`` numbers, broadcast). Rows
     equal in all order columns get consecutive positions in an unspecified order.
     """
-    cols = [col_of(c) for c in order_by]
-    points = composite_split_points(df, order_by, buckets)
-    b = df.withColumn(BUCKET, _composite_bucket(cols, points, 0, len(points)))
+    b = with_bucket(df, order_by, buckets)
     sizes = b.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     # At most ``buckets`` rows: one task is fine here.
     offsets = sizes.select(

@@ -118,6 +118,9 @@ def test_deep_page_equals_top_k_page(spark, tables_dir, monkeypatch):
     obs = spark.read.parquet(f"{tables_dir}/observations.parquet")
     shallow = FL.page(obs, ["ingested_at", "obs_id"], limit=50, offset=120)
     monkeypatch.setattr(FL, "TOP_K_PAGE_ROWS", 0)
+    from opendata_spark.operators import ordered as O
+
+    monkeypatch.setattr(O, "MIN_ROWS_PER_BUCKET", 500)
     deep = FL.page(obs, ["ingested_at", "obs_id"], limit=50, offset=120)
     cols = ["page_position", "obs_id", "has_more", "next_offset"]
     assert spark_rows(deep, cols) == spark_rows(shallow, cols)

@@ -102,7 +102,8 @@ def test_average_rank_law_and_values(spark, tables_dir):
 
 
 @pytest.mark.parametrize("buckets", [1, 3, 50])
-def test_ordered_operators_across_buckets(spark, buckets):
+def test_ordered_operators_across_buckets(spark, buckets, monkeypatch):
+    monkeypatch.setattr(O, "MIN_ROWS_PER_BUCKET", 1)
     rows = [(i % 17 if i % 5 else None, float(i % 7)) for i in range(300)]
     df = spark.createDataFrame(rows, "k int, w double")
     got = O.average_rank(df, "k", buckets=buckets).toPandas().set_index("value").sort_index()
@@ -140,7 +141,8 @@ def test_primary_metric_excluding_roles(spark):
     assert R.primary(schema, exclude_roles=("latitude", "longitude", "identifier"))["metric"] == "value"
 
 
-def test_positions_split_a_hot_first_column(spark):
+def test_positions_split_a_hot_first_column(spark, monkeypatch):
+    monkeypatch.setattr(O, "MIN_ROWS_PER_BUCKET", 10)
     # Made-up rows: a third share one timestamp-like value in the first order column.
     rows = [(0 if i % 3 == 0 else i, i) for i in range(3000)]
     df = spark.createDataFrame(rows, "t long, id long")
