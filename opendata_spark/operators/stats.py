@@ -113,56 +113,42 @@ def correlation_matrix(
     """Long table (metric_x, metric_y, correlation) over every ordered pair of usable
     columns, Pearson on pairwise complete rows, rounded to 6; diagonal 1.0.
 
-    A column is usable with at least two present values and some variation.
-    Per-column counts and ranges come from one aggregation, the pair moments
-    from aggregations of at most ``pairs_per_scan`` pairs each (one scan per
-    chunk); the result is unfolded from those single rows, so nothing is
+    A column is usable with at least two present values and some variation. The
+    pairs are taken in chunks of at most ``pairs_per_scan``; each chunk is one
+    aggregation (one scan, one row back) of the pair moments and of the ranges of
+    the columns it needs, unfolded into both orders of each pair. Nothing is
     collected.
     """
     rows = where(df, spec)
     cols = list(columns)
-    vals = {c: number_or_null(c).cast("double") for c in cols}
-    ranges = []
-    for i, c in enumerate(cols):
-        ranges += [F.count(vals[c]).alias(f"n{i}"), F.min(vals[c]).alias(f"lo{i}"), F.max(vals[c]).alias(f"hi{i}")]
-    usable_row = rows.agg(*ranges).select(
-        *[((F.col(f"n{i}") >= 2) & (F.col(f"lo{i}") < F.col(f"hi{i}"))).alias(f"u{i}") for i in range(len(cols))]
-    )
+    vals = {i: number_or_null(c).cast("double") for i, c in enumerate(cols)}
     pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    chunks = [pairs[k : k + pairs_per_scan] for k in range(0, len(pairs), pairs_per_scan)]
-    long_pairs = None
-    for chunk in chunks:
+    chunks = [pairs[k : k + pairs_per_scan] for k in range(0, len(pairs), pairs_per_scan)] or [[]]
+    out = None
+    for number, chunk in enumerate(chunks):
+        with_diagonal = number == 0
+        involved = sorted({i for pair in chunk for i in pair} | (set(range(len(cols))) if with_diagonal else set()))
         exprs = []
+        for i in involved:
+            exprs += [F.count(vals[i]).alias(f"n{i}"), F.min(vals[i]).alias(f"lo{i}"), F.max(vals[i]).alias(f"hi{i}")]
         for i, j in chunk:
-            both = vals[cols[i]].isNotNull() & vals[cols[j]].isNotNull()
-            exprs.append(pearson(F.when(both, vals[cols[i]]), F.when(both, vals[cols[j]])).alias(f"r{i}_{j}"))
-        part = rows.agg(*exprs).select(
-            F.inline(
-                F.array(
-                    *[
-                        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.round(F.col(f"r{i}_{j}"), 6).alias("r"))
-                        for i, j in chunk
-                    ]
-                )
+            both = vals[i].isNotNull() & vals[j].isNotNull()
+            exprs.append(pearson(F.when(both, vals[i]), F.when(both, vals[j])).alias(f"r{i}_{j}"))
+        usable = {i: (F.col(f"n{i}") >= 2) & (F.col(f"lo{i}") < F.col(f"hi{i}")) for i in involved}
+
+        def entry(a: int, b: int, r: Column) -> Column:
+            return F.when(
+                usable[a] & usable[b],
+                F.struct(F.lit(cols[a]).alias("metric_x"), F.lit(cols[b]).alias("metric_y"), r.alias("correlation")),
             )
-        )
-        long_pairs = part if long_pairs is None else long_pairs.unionByName(part)
-    names = F.array(*[F.lit(c) for c in cols])
-    usable = F.array(*[F.col(f"u{i}") for i in range(len(cols))])
-    diagonal = usable_row.select(F.posexplode(usable).alias("i", "ok")).filter("ok").select(
-        "i", F.col("i").alias("j"), F.lit(1.0).alias("r")
-    )
-    both_orders = diagonal
-    if long_pairs is not None:
-        both_orders = both_orders.unionByName(long_pairs).unionByName(long_pairs.select(F.col("j").alias("i"), F.col("i").alias("j"), "r"))
-    # The flags row has one row; the pair table has n squared rows at most.
-    flagged = both_orders.crossJoin(F.broadcast(usable_row.select(usable.alias("_u"))))
-    kept = flagged.filter(F.element_at("_u", F.col("i") + 1) & F.element_at("_u", F.col("j") + 1))
-    return kept.select(
-        F.element_at(names, F.col("i") + 1).alias("metric_x"),
-        F.element_at(names, F.col("j") + 1).alias("metric_y"),
-        F.col("r").alias("correlation"),
-    )
+
+        entries = [entry(i, i, F.lit(1.0)) for i in range(len(cols))] if with_diagonal else []
+        for i, j in chunk:
+            r = F.round(F.col(f"r{i}_{j}"), 6)
+            entries += [entry(i, j, r), entry(j, i, r)]
+        part = rows.agg(*exprs).select(F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull())))
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def zscores(df: DataFrame, value: str, threshold: float = 2.0) -> DataFrame:
