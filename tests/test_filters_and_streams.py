@@ -161,3 +161,34 @@ def tables_dir_of(spark):
     from conftest import SF
 
     return SF
+
+
+def test_incremental_ingest_over_several_batches_with_restart(spark, tmp_path):
+    from conftest import SF
+
+    from opendata_spark.plans import files
+
+    landing = spark.read.parquet(f"{SF}/landing_files.parquet")
+    src, root = tmp_path / "landing", str(tmp_path / "ingest")
+    ids = sorted(r["file_id"] for r in landing.select("file_id").collect())
+    cuts = [ids[: len(ids) // 3], ids[len(ids) // 3 : 2 * len(ids) // 3], ids[2 * len(ids) // 3 :]]
+    for k, part in enumerate(cuts[:2]):
+        landing.filter(landing.file_id.isin(part)).coalesce(1).write.parquet(str(src / f"delivery={k}"))
+    stream = lambda: spark.readStream.schema(landing.schema).option("maxFilesPerTrigger", 1).option(
+        "recursiveFileLookup", "true"
+    ).parquet(str(src))
+    S.start_file_ingest(stream(), root).awaitTermination()
+    # A stop, then the last delivery arrives and the job resumes from its checkpoint.
+    landing.filter(landing.file_id.isin(cuts[2])).coalesce(1).write.parquet(str(src / "delivery=2"))
+    S.start_file_ingest(stream(), root).awaitTermination()
+    S.start_file_ingest(stream(), root).awaitTermination()
+    got = sorted(tuple(r) for r in S.read_ingested(spark, root).collect())
+    batch = [r for r in files.load_resource_file(spark, SF).collect()]
+    meta = {r["file_id"]: r["fetched_at"] for r in landing.select("file_id", "fetched_at").collect()}
+    total, expected = 0, []
+    for r in sorted((r for r in batch if r["status"] == "loaded"), key=lambda r: (meta[r["file_id"]], r["file_id"])):
+        total += r["row_count"]
+        expected.append((r["file_id"], r["path"], r["row_count"], r["sha256"], total))
+    assert got == sorted(expected)
+    quarantined = sorted(r["file_id"] for r in S.quarantine(spark, root).collect())
+    assert quarantined == sorted(r["file_id"] for r in batch if r["status"] != "loaded")
