@@ -163,3 +163,52 @@ def test_canton_yearly_series(spark, tables_dir):
             prev = s
     got = [tuple(r) for r in cantons.canton_yearly_series(spark, tables_dir).collect()]
     assert same_rows(got, expected)
+
+
+def test_dedupe_laws(spark, tables_dir):
+    df = obs(tables_dir)
+    out = observations.dedupe_observations(spark, tables_dir).toPandas()
+    assert len(out) == df.obs_id.nunique() == out.obs_id.nunique()
+    cols = list(out.columns)
+    as_set = lambda frame: {tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in row) for row in frame[cols].itertuples(index=False)}
+    assert as_set(out) == as_set(df)
+
+
+def test_suggest_join_keys_scores(spark, tables_dir):
+    import re
+
+    from opendata_spark.operators import roles as R
+
+    left = pq.read_table(f"{tables_dir}/observations.parquet")
+    right = pq.read_table(f"{tables_dir}/population.parquet")
+    lroles = {n: set(r) for _, n, r in R.roles(spark.read.parquet(f"{tables_dir}/observations.parquet").schema)}
+    rroles = {n: set(r) for _, n, r in R.roles(spark.read.parquet(f"{tables_dir}/population.parquet").schema)}
+
+    def capped(values):
+        # Text and integer keys print the same in Python and Spark; those are the ones that score here.
+        texts = sorted({str(v).strip(" ") for v in values if v is not None})
+        return {t.upper() for t in texts[:300] if t.upper() != ""}
+
+    norm = lambda n: re.sub("[^a-z0-9]+", "_", n.lower()).strip("_")
+    canton = {"canton", "kanton", "kt", "canton_code", "normalized_canton_code"}
+    time = {"year", "jahr", "annee", "date", "datum"}
+    expected = []
+    for lc in left.column_names:
+        for rc in right.column_names:
+            a, b = norm(lc), norm(rc)
+            score = 40.0 * (a == b) + 35.0 * ({a, b} <= canton) + 25.0 * ({a, b} <= time)
+            score += 15 * len((lroles[lc] & rroles[rc]) - {"metric"})
+            score -= 20 * ("metric" in lroles[lc] or "metric" in rroles[rc])
+            if score > 0:
+                lv, rv = capped(left.column(lc).to_pylist()), capped(right.column(rc).to_pylist())
+                inter = len(lv & rv)
+                if inter:
+                    score += 40 * inter / len(lv | rv)
+                elif score < 40:
+                    score = 0
+            if score > 0:
+                expected.append((lc, rc, score))
+    expected.sort(key=lambda t: (-t[2], t[0], t[1]))
+    got = [(r["left_column"], r["right_column"], r["score"]) for r in pairs.suggest_join_keys(spark, tables_dir).collect()]
+    assert [(a, b) for a, b, _ in got] == [(a, b) for a, b, _ in expected[:10]]
+    assert all(close(g[2], e[2]) for g, e in zip(got, expected))
