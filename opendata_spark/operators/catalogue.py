@@ -167,15 +167,31 @@ def search_text(current: DataFrame) -> Column:
     return F.lower(F.array_join(parts, " "))
 
 
+def _qualifying_resources(fmt: str) -> Column:
+    """Number of resources whose format or best URL contains ``fmt`` (case-insensitive)."""
+    token = fmt.lower()
+
+    def qualifies(r: Column) -> Column:
+        fmt_text = F.lower(F.coalesce(r.getField("format"), F.lit("")))
+        url_text = F.lower(F.coalesce(U.best_url(r), F.lit("")))
+        return fmt_text.contains(token) | url_text.contains(token)
+
+    return F.size(F.filter("resources", qualifies))
+
+
 def search(
     current: DataFrame,
     query: str = "",
     organization: str | None = None,
     language: str | None = None,
     groups: str | None = None,
+    required_format: str | None = None,
+    license_keyword: str | None = None,
 ) -> DataFrame:
     """Packages whose text contains every query word (case-insensitive), with the
-    organisation, language and group facets; ``id, name, count`` ordered by name."""
+    organisation, language and group facets and optionally a required resource
+    format and a licence keyword; ``id, name, count`` ordered by name. Page the
+    result with ``filters.page``."""
     words = [w for w in query.lower().split() if w]
     text = search_text(current)
     cond = F.lit(True)
@@ -187,6 +203,10 @@ def search(
         cond = cond & F.array_contains("language", language)
     if groups is not None:
         cond = cond & F.array_contains("groups", groups)
+    if required_format is not None:
+        cond = cond & (_qualifying_resources(required_format) > 0)
+    if license_keyword is not None:
+        cond = cond & F.coalesce(F.lower(F.col("license_id")).contains(license_keyword.lower()), F.lit(False))
     matches = current.filter(cond).select("id", "name")
     total = matches.agg(F.count(F.lit(1)).alias("count"))
     return matches.crossJoin(F.broadcast(total)).orderBy("name", "id")
@@ -195,16 +215,9 @@ def search(
 def filter_by_format_licence(current: DataFrame, fmt: str, licence_keyword: str) -> DataFrame:
     """Packages with at least one resource whose format or best URL contains
     ``fmt`` and a licence containing ``licence_keyword`` (case-insensitive)."""
-    token, keyword = fmt.lower(), licence_keyword.lower()
-
-    def qualifies(r: Column) -> Column:
-        fmt_text = F.lower(F.coalesce(r.getField("format"), F.lit("")))
-        url_text = F.lower(F.coalesce(U.best_url(r), F.lit("")))
-        return fmt_text.contains(token) | url_text.contains(token)
-
-    matching = F.size(F.filter("resources", qualifies))
+    keyword = licence_keyword.lower()
     return (
         current.filter(F.lower(F.col("license_id")).contains(keyword))
-        .select("id", "name", "license_id", matching.cast("int").alias("matching_resources"))
+        .select("id", "name", "license_id", _qualifying_resources(fmt).cast("int").alias("matching_resources"))
         .filter(F.col("matching_resources") > 0)
     )

@@ -256,3 +256,12 @@ def test_citation_kinds(spark, tables_dir):
     expected = ["chart_table"] + (["dataset"] if has_package else []) + ["local_table", "local_table"]
     assert sorted(r["kind"] for r in rows) == expected
     assert {r["table_name"] for r in rows if r["kind"] == "local_table"} == set(some)
+
+
+def test_search_with_format_and_licence(spark, tables_dir):
+    from opendata_spark.operators import catalogue as K
+
+    cur = catalogue.current_packages(spark, tables_dir)
+    both = {r["id"] for r in K.search(cur, "", required_format="csv", license_keyword="by").collect()}
+    filtered = {r["id"] for r in catalogue.filter_packages_by_format_licence(spark, tables_dir).collect()}
+    assert both == filtered
