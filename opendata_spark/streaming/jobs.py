@@ -101,6 +101,45 @@ def stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_daily_counts(spark, root)
 
 
+def start_daily_counts_windowed(
+    stream: DataFrame, root: str, lateness: str = "30 days", available_now: bool = True
+) -> StreamingQuery:
+    """Bounded-state variant of the daily counts: one-day event-time windows with
+    a watermark of ``lateness``. A day is final (appended once) when the
+    watermark passes its end; rows arriving later than that are dropped, and
+    distinct ids are estimated (HyperLogLog++) so the state per day stays small.
+    Use ``start_daily_counts`` when every late row must count."""
+    # Watermarks need instants: the stored wall-clock time is read as UTC, so days
+    # stay the calendar days as stored whatever the session time zone.
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col("recorded_at"))
+    day_micros = F.lit(86_400_000_000)
+    days = (
+        stream.withColumn("_event", F.timestamp_micros(micros))
+        .withWatermark("_event", lateness)
+        .groupBy(F.window("_event", "1 day").alias("w"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.approx_count_distinct("obs_id").alias("distinct_obs"),
+            F.sum(number_or_null("value")).alias("value_sum"),
+        )
+        .select(
+            F.date_from_unix_date(F.floor(F.unix_micros(F.col("w").getField("start")) / day_micros).cast("int")).alias("day"),
+            "rows",
+            "distinct_obs",
+            "value_sum",
+        )
+    )
+    writer = (
+        days.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", f"{root}/_checkpoint")
+        .option("path", f"{root}/days")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 # Deduplicated observations ---------------------------------------------------
 
 DEDUPED_COLUMNS = ["obs_id", "dataset_id", "bfs_nr", "value", "recorded_at", "ingested_at"]

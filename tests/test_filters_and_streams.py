@@ -192,3 +192,19 @@ def test_incremental_ingest_over_several_batches_with_restart(spark, tmp_path):
     assert got == sorted(expected)
     quarantined = sorted(r["file_id"] for r in S.quarantine(spark, root).collect())
     assert quarantined == sorted(r["file_id"] for r in batch if r["status"] != "loaded")
+
+
+def test_windowed_daily_counts_close_days_behind_the_watermark(spark, tmp_path):
+    import datetime
+
+    src, root = tmp_path / "src", str(tmp_path / "job")
+    schema = "obs_id long, value double, recorded_at timestamp_ntz"
+    day = lambda d, h=12: datetime.datetime(2024, 1, d, h)
+    spark.createDataFrame([(1, 1.0, day(1)), (2, 2.0, day(1)), (2, 2.0, day(1, 13)), (3, 5.0, day(2))], schema).coalesce(
+        1
+    ).write.parquet(str(src / "a"))
+    spark.createDataFrame([(4, 1.0, day(9))], schema).coalesce(1).write.parquet(str(src / "b"))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(str(src))
+    S.start_daily_counts_windowed(stream, root, lateness="1 day").awaitTermination()
+    got = {r["day"]: (r["rows"], r["distinct_obs"], r["value_sum"]) for r in spark.read.parquet(f"{root}/days").collect()}
+    assert got == {datetime.date(2024, 1, 1): (3, 2, 5.0), datetime.date(2024, 1, 2): (1, 1, 5.0)}
