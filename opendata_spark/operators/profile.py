@@ -143,12 +143,15 @@ def approx_distinct_counts(df: DataFrame, rsd: float = 0.02) -> DataFrame:
     return wide.select(F.inline(F.array(*entries)))
 
 
-def _wide_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _wide_stats(df: DataFrame, columns: Sequence[str], rsd: float | None = None) -> DataFrame:
     fields = {f.name: f.dataType for f in df.schema.fields}
     exprs = [F.count(F.lit(1)).alias("rows")]
     for c in columns:
         i = df.columns.index(c)
         exprs.append(F.count_if(is_blank(c, fields[c])).alias(f"m{i}"))
+        if rsd is not None:
+            value = F.to_json(col_of(c)) if _nested(fields[c]) else col_of(c)
+            exprs.append(F.approx_count_distinct(value, rsd).cast("long").alias(f"d{i}"))
         if is_numeric_type(fields[c]):
             v = number_or_null(c).cast("double")
             exprs += [F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"), F.avg(v).alias(f"av{i}")]
@@ -161,6 +164,7 @@ def _wide_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.struct(
                 F.lit(i + 1).alias("position"),
                 F.col(f"m{i}").alias("missing_count"),
+                (F.col(f"d{i}") if rsd is not None else F.lit(None).cast("long")).alias("approx_distinct"),
                 (F.col(f"lo{i}") if numeric else F.lit(None).cast("double")).alias("min_value"),
                 (F.col(f"hi{i}") if numeric else F.lit(None).cast("double")).alias("max_value"),
                 (F.col(f"av{i}") if numeric else F.lit(None).cast("double")).alias("avg_value"),
@@ -186,29 +190,37 @@ def missing_counts(df: DataFrame) -> DataFrame:
     )
 
 
+def _is_candidate(d: Column, rows: Column) -> Column:
+    """Low-cardinality test for top values: some values, and at most 100 of them
+    or at most max(10, half the rows)."""
+    return (d > 0) & ((d <= 100) | (d <= F.greatest(F.lit(10.0), rows * F.lit(0.5))))
+
+
+def _top_k(counts: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    w = Window.partitionBy("position").orderBy(F.col("count").desc(), F.col("value").asc())
+    # row_number + filter plans a partial top-k per partition before the shuffle.
+    return (
+        counts.filter(F.trim(F.col("value")) != F.lit(""))
+        .join(F.broadcast(candidates), "position")
+        .withColumn("rank", F.row_number().over(w))
+        .filter(F.col("rank") <= k)
+    )
+
+
 def _top_values(df: DataFrame, counts: DataFrame, k: int) -> DataFrame:
     """(position, rank, value, count) for top-value candidate columns."""
     schema = _schema_frame(df, df.columns)
     total = df.agg(F.count(F.lit(1)).alias("rows"))
     distinct = counts.groupBy("position").agg(F.count(F.lit(1)).alias("d"))
+    # One row per column: the candidate list is schema-sized.
     candidates = (
         schema.filter(~F.col("numeric"))
         .join(distinct, "position")
         .crossJoin(F.broadcast(total))
-        .filter(
-            (F.col("d") > 0)
-            & ((F.col("d") <= 100) | (F.col("d") <= F.greatest(F.lit(10.0), F.col("rows") * F.lit(0.5))))
-        )
+        .filter(_is_candidate(F.col("d"), F.col("rows")))
         .select("position")
     )
-    w = Window.partitionBy("position").orderBy(F.col("count").desc(), F.col("value").asc())
-    # row_number + filter plans a partial top-k per partition before the shuffle.
-    return (
-        counts.filter(F.trim(F.col("value")) != F.lit(""))
-        .join(F.broadcast(candidates), "position")
-        .withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= k)
-    )
+    return _top_k(counts, candidates, k)
 
 
 def top_values(df: DataFrame, k: int = 10) -> DataFrame:
@@ -225,42 +237,71 @@ def top_values(df: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def profile(df: DataFrame, max_columns: int = 80, k: int = 10) -> DataFrame:
+def profile(df: DataFrame, max_columns: int = 80, k: int = 10, approx: bool = False, rsd: float = 0.02) -> DataFrame:
     """One row per column (first ``max_columns``): type, rows, missing count and
-    percent, exact distinct count, numeric min/max/mean and top values."""
+    percent, distinct count, numeric min/max/mean and top values.
+
+    Exact mode counts every column's distinct values (one shuffle of the distinct
+    values of all columns). With ``approx=True`` distinct counts are
+    HyperLogLog++ estimates taken in the same single aggregation as the other
+    statistics, and values are counted only for the low-cardinality text columns
+    that get top values - on the largest tables this skips shuffling id and
+    timestamp columns altogether. ``distinct_exact`` says which was used.
+    """
     columns = df.columns[:max_columns]
     scoped = df.select(*[col_of(c) for c in columns])
-    # The counts feed the distinct counts, the candidate test and the top-k:
-    # computed once into the checkpoint folder.
-    counts = materialize(value_counts(scoped))
-    distinct = counts.groupBy("position").agg(F.count(F.lit(1)).alias("distinct_count"))
-    top = (
-        _top_values(scoped, counts, k)
-        .groupBy("position")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "value", "count"))).alias("_top"))
-        .select("position", F.transform("_top", lambda t: F.struct(t["value"].alias("value"), t["count"].alias("count"))).alias("top_values"))
-    )
-    stats = _wide_stats(scoped, columns)
-    return (
-        _schema_frame(scoped, columns)
-        .join(stats, "position")
-        .join(distinct, "position", "left")
-        .join(top, "position", "left")
-        .select(
-            "position",
-            "column_name",
-            "data_type",
-            "rows",
-            "missing_count",
-            rounded_percent(F.col("missing_count"), F.col("rows")).alias("missing_percent"),
-            F.coalesce("distinct_count", F.lit(0)).alias("distinct_count"),
-            "min_value",
-            "max_value",
-            "avg_value",
-            "top_values",
+    stats = _wide_stats(scoped, columns, rsd if approx else None)
+    schema = _schema_frame(scoped, columns)
+    if approx:
+        # The statistics have one row per column: collecting them is schema-sized.
+        rows = stats.join(schema, "position").collect()
+        chosen = [
+            r["column_name"]
+            for r in rows
+            if not r["numeric"] and r["approx_distinct"] > 0
+            and (r["approx_distinct"] <= 100 or r["approx_distinct"] <= max(10.0, r["rows"] * 0.5))
+        ]
+        counts = materialize(value_counts(scoped, chosen)) if chosen else None
+        distinct = stats.select("position", F.col("approx_distinct").alias("distinct_count"))
+        candidates = schema.filter(F.col("column_name").isin(chosen)).select("position")
+        top_rows = _top_k(counts, candidates, k) if counts is not None else None
+    else:
+        # The counts feed the distinct counts, the candidate test and the top-k:
+        # computed once into the checkpoint folder.
+        counts = materialize(value_counts(scoped))
+        distinct = counts.groupBy("position").agg(F.count(F.lit(1)).alias("distinct_count"))
+        top_rows = _top_values(scoped, counts, k)
+    out = schema.join(stats.drop("approx_distinct"), "position").join(distinct, "position", "left")
+    if top_rows is not None:
+        top = (
+            top_rows.groupBy("position")
+            .agg(F.sort_array(F.collect_list(F.struct("rank", "value", "count"))).alias("_top"))
+            .select(
+                "position",
+                F.transform("_top", lambda t: F.struct(t["value"].alias("value"), t["count"].alias("count"))).alias(
+                    "top_values"
+                ),
+            )
         )
-        .orderBy("position")
+        out = out.join(top, "position", "left")
+    else:
+        out = out.withColumn("top_values", F.lit(None).cast("array<struct<value:string,count:bigint>>"))
+    selected = out.select(
+        "position",
+        "column_name",
+        "data_type",
+        "rows",
+        "missing_count",
+        rounded_percent(F.col("missing_count"), F.col("rows")).alias("missing_percent"),
+        F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"),
+        "min_value",
+        "max_value",
+        "avg_value",
+        "top_values",
     )
+    if approx:
+        selected = selected.withColumn("distinct_exact", F.lit(False))
+    return selected.orderBy("position")
 
 
 def granularity(df: DataFrame, dims: Sequence[str]) -> DataFrame:

@@ -185,3 +185,18 @@ def test_registry_jobs(spark, tables_dir):
             used.add(cand)
             expected.append((r["table_name"], r["loaded_at"], p, c, cand))
     assert same_rows([tuple(x) for x in idents], expected)
+
+
+def test_approximate_profile(spark, tables_dir):
+    from opendata_spark.operators import profile as P
+
+    df = spark.read.parquet(f"{tables_dir}/observations.parquet")
+    exact = {r["column_name"]: r for r in P.profile(df).collect()}
+    approx = {r["column_name"]: r for r in P.profile(df, approx=True).collect()}
+    assert list(approx) == list(exact)
+    for c, r in approx.items():
+        e = exact[c]
+        assert abs(r["distinct_count"] - e["distinct_count"]) <= 0.05 * e["distinct_count"] + 2
+        assert (r["missing_count"], r["min_value"], r["max_value"]) == (e["missing_count"], e["min_value"], e["max_value"])
+        assert r["top_values"] == e["top_values"]
+        assert r["distinct_exact"] is False
