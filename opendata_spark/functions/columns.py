@@ -69,11 +69,6 @@ def as_number(c: str | Column) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER_PATTERN), text.try_cast("double"))
 
 
-def safe_ratio(numerator: Column, denominator: Column) -> Column:
-    """numerator / denominator, NULL when the denominator is 0 or NULL."""
-    return F.try_divide(numerator, denominator)
-
-
 def descending_text_key(c: str | Column) -> Column:
     """Text key whose ascending order is the descending code-point order of ``c``.
 

@@ -66,12 +66,6 @@ def strip_whitespace(c: str | Column) -> Column:
     return F.regexp_replace(col_of(c), r"^" + WHITESPACE_RUN + r"|" + WHITESPACE_RUN + r"$", "")
 
 
-def collapse_whitespace(c: str | Column) -> Column:
-    """Whitespace runs to one space, trimmed, empty to NULL (no entity decoding)."""
-    text = F.regexp_replace(col_of(c), WHITESPACE_RUN, " ")
-    return F.nullif(F.trim(text), F.lit(""))
-
-
 def language_order(language: str = "en") -> list[str]:
     order = [language] + [k for k in DEFAULT_LANGUAGES if k != language]
     return order

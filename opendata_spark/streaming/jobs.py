@@ -21,7 +21,7 @@ from opendata_spark.operators.ordered import running_total
 from opendata_spark.session import run_folder
 from opendata_spark.sources import files as FS
 from opendata_spark.sources.tables import read_table, table_path
-from opendata_spark.streaming.batches import CommitLog, append_sink, read_appended, snapshot_sink
+from opendata_spark.streaming.batches import CommitLog, append_sink, read_appended, read_snapshot, snapshot_sink
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -246,6 +246,17 @@ def stream_registry_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Canton totals --------------------------------------------------------------------
 
+CANTON_TOTALS_SCHEMA = StructType.fromJson(
+    {
+        "type": "struct",
+        "fields": [
+            {"name": "abbreviation", "type": "string", "nullable": True, "metadata": {}},
+            {"name": "rows", "type": "long", "nullable": False, "metadata": {}},
+            {"name": "value_sum", "type": "double", "nullable": True, "metadata": {}},
+        ],
+    }
+)
+
 
 def start_canton_totals(stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
     """Running rows and value sums per strictly normalised canton, as a stateful
@@ -263,7 +274,12 @@ def stream_canton_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running totals of observations per normalised canton from the observation stream."""
     root = run_folder(spark, "stream_canton_totals")
     _run_to_end(start_canton_totals(table_stream(spark, tables_dir, "observations"), root))
-    return spark.read.parquet(CommitLog(spark, f"{root}/current").last()[1])
+    return read_canton_totals(spark, root)
+
+
+def read_canton_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The latest committed totals per canton."""
+    return read_snapshot(spark, CommitLog(spark, f"{root}/current"), CANTON_TOTALS_SCHEMA)
 
 
 # Incremental file ingest -----------------------------------------------------------
