@@ -98,3 +98,35 @@ def materialize(df: DataFrame) -> DataFrame:
     checkpoint instead of from the raw tables."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers on every executor.
+
+    Arrow UDFs and ``mapInPandas`` run this package's code on the executors. When
+    it is not installed there, the package is zipped once per application and
+    handed to ``SparkContext.addPyFile``, which copies it to each executor the
+    way ``--py-files`` does."""
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import os
+    import tempfile
+    import zipfile
+
+    import opendata_spark
+
+    package_dir = os.path.dirname(os.path.abspath(opendata_spark.__file__))
+    parent = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="opendata-spark-code-"), "opendata_spark.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    z.write(path, os.path.relpath(path, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

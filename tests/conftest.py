@@ -28,12 +28,11 @@ TABLE_SETS = [SF, ODD] if os.path.isdir(ODD) else [SF]
 @pytest.fixture(scope="session")
 def spark():
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    session = build_session(
-        "local[*]",
-        shuffle_partitions=8,
-        conf={"spark.opendata.output.dir": out, "spark.checkpoint.dir": f"{out}/checkpoints"},
-    )
+    session = build_session("local[*]", shuffle_partitions=8, conf={"spark.opendata.output.dir": out})
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        # Only where the environment names no checkpoint folder.
+        session.sparkContext.setCheckpointDir(f"{out}/checkpoints")
     yield session
     session.stop()
 
