@@ -11,7 +11,7 @@ import tempfile
 
 import pytest
 
-from opendata_spark.session import build_session
+from opendata_spark.session import build_session, ship_package
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
@@ -30,6 +30,7 @@ def spark():
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session("local[*]", shuffle_partitions=8, conf={"spark.opendata.output.dir": out})
     session.sparkContext.setLogLevel("ERROR")
+    ship_package(session)
     if not session.conf.get("spark.checkpoint.dir", None):
         # Only where the environment names no checkpoint folder.
         session.sparkContext.setCheckpointDir(f"{out}/checkpoints")
