@@ -171,3 +171,22 @@ def test_export_cap_and_bundle(spark, tables_dir):
         back = spark.read.option("header", True).csv(r["path"])
         assert back.columns == pq.read_schema(f"{tables_dir}/{name}.parquet").names
         assert back.count() == r["row_count"]
+
+
+def test_load_file_registers_only_complete_loads(spark, tmp_path):
+    from opendata_spark.sources import registry as REG
+
+    root = str(tmp_path / "store")
+    good = tmp_path / "counts.csv"
+    good.write_text("year;value\n2020;1\n2021;2\n")
+    row = FS.load_file(spark, str(good), root, dataset_id="ds-1", resource_id="r-1").first()
+    assert (row["table_name"], row["row_count"], list(row["columns"])) == ("ds_1_r_1", 2, ["year", "value"])
+    bad = tmp_path / "bad.csv"
+    bad.write_text("year;value\n2020;1;9\n")
+    with pytest.raises(Exception):
+        FS.load_file(spark, str(bad), root, table_name="ds_1_r_1", schema="year int, value int")
+    with pytest.raises(FS.LoadError):
+        FS.load_file(spark, str(good), root, table_name="../table")
+    current = REG.latest_tables(REG.read_log(spark, f"{root}/registry")).collect()
+    assert [(r["table_name"], r["row_count"], r["loads"]) for r in current] == [("ds_1_r_1", 2, 1)]
+    assert spark.read.parquet(current[0]["local_path"]).count() == 2
