@@ -208,3 +208,15 @@ def test_windowed_daily_counts_close_days_behind_the_watermark(spark, tmp_path):
     S.start_daily_counts_windowed(stream, root, lateness="1 day").awaitTermination()
     got = {r["day"]: (r["rows"], r["distinct_obs"], r["value_sum"]) for r in spark.read.parquet(f"{root}/days").collect()}
     assert got == {datetime.date(2024, 1, 1): (3, 2, 5.0), datetime.date(2024, 1, 2): (1, 1, 5.0)}
+
+
+def test_dedupe_stream_with_a_hot_group_of_copies(spark, tmp_path):
+    src, root = tmp_path / "src", str(tmp_path / "job")
+    schema = "obs_id long, dataset_id string, value double"
+    # A third of the rows are copies of one id, spread over several files.
+    rows = [(0 if i % 3 == 0 else i, "d", float(i % 3 == 0 and 1 or i)) for i in range(3000)]
+    spark.createDataFrame(rows, schema).repartition(6).write.parquet(str(src / "a"))
+    stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(str(src))
+    S.start_dedupe(stream, root).awaitTermination()
+    out = spark.read.parquet(f"{root}/table").collect()
+    assert sorted(r["obs_id"] for r in out) == sorted({r[0] for r in rows})
