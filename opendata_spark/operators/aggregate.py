@@ -301,3 +301,25 @@ def map_centre(
         F.coalesce(F.avg(F.when(has, col_of(lon))), F.lit(default[1])).alias("centre_lon"),
         F.count_if(has).alias("points"),
     )
+
+
+def analyze(df: DataFrame, by: str | None = None, value: str | None = None, preview: int = 20) -> dict:
+    """A quick look at a table: numeric and text column lists, the numeric summary
+    of the first ten numeric columns, a grouped summary (by ``by``, or the first
+    text column, of ``value`` or the first numeric column) and a preview of
+    ``preview`` rows (1..50). DataFrames stay lazy; the lists come from the schema."""
+    if not 1 <= preview <= 50:
+        raise ValueError("preview must be between 1 and 50")
+    numeric = numeric_columns(df)
+    text = [c for c in df.columns if c not in numeric]
+    out = {
+        "numeric_columns": numeric,
+        "text_columns": text,
+        "numeric_summary": numeric_summary(df, max_columns=10),
+        "preview": df.limit(preview),
+    }
+    group = by or (text[0] if text else None)
+    metric = value or (numeric[0] if numeric else None)
+    if group is not None and metric is not None:
+        out["grouped_summary"] = grouped_summary(df, group, metric, limit=50)
+    return out
