@@ -1,9 +1,9 @@
 """Exactly-once ``foreachBatch`` sinks without a transactional table format.
 
-Every micro-batch writes its output into a fresh folder and then appends one
-row (batch id, folder) to a commit log. A batch id already in the log is
+Every micro-batch writes its output into a fresh folder and then records one
+marker (batch id, folder) in a commit log. A batch id already in the log is
 skipped, so a batch replayed after a failure or a restart never counts twice;
-a folder without a commit row is an abandoned attempt and is never read.
+a folder without a marker is an abandoned attempt and is never read.
 Together with the query's checkpoint this gives exactly-once results.
 """
 
@@ -13,46 +13,65 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-COMMIT_SCHEMA = StructType([StructField("batch_id", LongType()), StructField("path", StringType())])
+from pyspark.sql.types import StructType
 
 
 class CommitLog:
-    """Append-only log of committed batch outputs below ``root``."""
+    """Commit log of batch outputs below ``root``: one empty marker file per
+    committed batch, named ``<batch id>-<folder suffix>`` in ``root/_commits``.
+
+    Markers are created without overwrite, which is atomic on HDFS and object
+    stores alike, and read by listing the folder through the Hadoop file system
+    API - the same approach as Spark's own stream checkpoints, with no Spark job
+    per batch."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_commits"
-
-    def entries(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
-        except Exception:
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.log_path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _markers(self) -> list[tuple[int, str]]:
+        path = self._Path(self.log_path)
+        if not self._fs.exists(path):
+            return []
+        out = []
+        for status in self._fs.listStatus(path):
+            name = status.getPath().getName()
+            batch, _, suffix = name.partition("-")
+            if batch.isdigit() and suffix:
+                out.append((int(batch), suffix))
+        return sorted(out)
+
+    def _folder(self, batch_id: int, suffix: str) -> str:
+        return f"{self.root}/batch={batch_id:012d}-{suffix}"
 
     def last(self) -> tuple[int, str] | None:
-        """The latest committed (batch id, folder); the commit log is small."""
-        row = self.entries().orderBy(F.col("batch_id").desc()).limit(1).collect()
-        return (row[0]["batch_id"], row[0]["path"]) if row else None
+        """The latest committed (batch id, folder)."""
+        markers = self._markers()
+        if not markers:
+            return None
+        batch_id, suffix = markers[-1]
+        return batch_id, self._folder(batch_id, suffix)
 
     def committed(self, batch_id: int) -> bool:
-        return self.entries().filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return any(b == batch_id for b, _ in self._markers())
 
     def new_folder(self, batch_id: int) -> str:
-        return f"{self.root}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        return self._folder(batch_id, uuid.uuid4().hex[:8])
 
     def commit(self, batch_id: int, path: str) -> None:
-        self.spark.createDataFrame([(batch_id, path)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.log_path
-        )
+        suffix = path.rsplit("-", 1)[-1]
+        self._fs.create(self._Path(f"{self.log_path}/{batch_id:012d}-{suffix}"), False).close()
 
     def folders(self) -> list[str]:
         """Committed folders, one per batch id, in batch order."""
-        rows = self.entries().groupBy("batch_id").agg(F.max("path").alias("path")).orderBy("batch_id").collect()
-        return [r["path"] for r in rows]
+        latest: dict[int, str] = {}
+        for batch_id, suffix in self._markers():
+            latest[batch_id] = suffix
+        return [self._folder(b, latest[b]) for b in sorted(latest)]
 
 
 def append_sink(log: CommitLog, transform: Callable[[DataFrame, int], DataFrame]) -> Callable[[DataFrame, int], None]:
