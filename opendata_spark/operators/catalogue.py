@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from opendata_spark.functions import text as T
 from opendata_spark.functions import urls as U
 from opendata_spark.functions.columns import col_of
+from opendata_spark.operators.scalars import attach
 
 TITLE_MAX = 300
 DESCRIPTION_MAX = 1200
@@ -209,7 +210,7 @@ def search(
         cond = cond & F.coalesce(F.lower(F.col("license_id")).contains(license_keyword.lower()), F.lit(False))
     matches = current.filter(cond).select("id", "name")
     total = matches.agg(F.count(F.lit(1)).alias("count"))
-    return matches.crossJoin(F.broadcast(total)).orderBy("name", "id")
+    return attach(matches, total).orderBy("name", "id")
 
 
 def filter_by_format_licence(current: DataFrame, fmt: str, licence_keyword: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opendata_spark.functions.columns import col_of
+from opendata_spark.operators.scalars import attach
 
 OPERATORS = ("eq", "ne", "gt", "gte", "lt", "lte", "contains", "in", "not_in")
 MAX_PAGE = 1000
@@ -160,7 +161,7 @@ def _deep_page(rows: DataFrame, order_by: Sequence[str], limit: int, offset: int
     page_rows = numbered.filter((F.col("page_position") > offset) & (F.col("page_position") <= offset + limit))
     more = F.col("_total") > F.lit(offset + limit)
     return (
-        page_rows.crossJoin(F.broadcast(total))
+        attach(page_rows, total)
         .withColumn("has_more", more)
         .withColumn("next_offset", F.when(more, F.lit(offset + limit).cast("long")))
         .drop("_total")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from opendata_spark.functions.columns import col_of, number_or_null
 from opendata_spark.operators import roles as R
+from opendata_spark.operators.scalars import attach
 
 
 def _keys(left: DataFrame, lkey: str, right: DataFrame, rkey: str) -> tuple[Column, Column]:
@@ -229,7 +230,7 @@ def readiness(
     joined = join_row_count(left, right, lkey, rkey, lval, rval).select("joined_rows")
     lt = left.agg(F.min(ltime).alias("left_min"), F.max(ltime).alias("left_max"))
     rt = right.agg(F.min(rtime).alias("right_min"), F.max(rtime).alias("right_max"))
-    return joined.crossJoin(lt).crossJoin(rt).select(
+    return attach(attach(joined, lt), rt).select(
         "joined_rows",
         (F.col("joined_rows") >= 2).alias("can_correlate"),
         "left_min",

@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from opendata_spark.functions.columns import col_of, is_blank, is_float_type, is_numeric_type, number_or_null
 from opendata_spark.operators import roles as R
+from opendata_spark.operators.scalars import attach
 from opendata_spark.session import materialize
 
 
@@ -97,7 +98,7 @@ def schema_table(df: DataFrame, with_count: bool = True) -> DataFrame:
     """One row per column: position, column_name, data_type, nullable, row_count."""
     out = _schema_frame(df, df.columns).drop("numeric")
     if with_count:
-        out = out.crossJoin(F.broadcast(df.agg(F.count(F.lit(1)).alias("row_count"))))
+        out = attach(out, df.agg(F.count(F.lit(1)).alias("row_count")))
     return out.orderBy("position")
 
 
@@ -113,9 +114,7 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     counts = value_counts(df).groupBy("position").agg(F.count(F.lit(1)).alias("distinct_count"))
     total = df.agg(F.count(F.lit(1)).alias("rows"))
     return (
-        _schema_frame(df, df.columns)
-        .join(counts, "position", "left")
-        .crossJoin(F.broadcast(total))
+        attach(_schema_frame(df, df.columns).join(counts, "position", "left"), total)
         .select("position", "column_name", F.coalesce("distinct_count", F.lit(0)).alias("distinct_count"), "rows")
         .orderBy("position")
     )
@@ -214,9 +213,7 @@ def _top_values(df: DataFrame, counts: DataFrame, k: int) -> DataFrame:
     distinct = counts.groupBy("position").agg(F.count(F.lit(1)).alias("d"))
     # One row per column: the candidate list is schema-sized.
     candidates = (
-        schema.filter(~F.col("numeric"))
-        .join(distinct, "position")
-        .crossJoin(F.broadcast(total))
+        attach(schema.filter(~F.col("numeric")).join(distinct, "position"), total)
         .filter(_is_candidate(F.col("d"), F.col("rows")))
         .select("position")
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from opendata_spark.functions.columns import col_of, number_or_null, present_number
 from opendata_spark.operators.filters import where
 from opendata_spark.operators.ordered import average_ranks
+from opendata_spark.operators.scalars import attach
 
 
 def pearson(x: Column, y: Column) -> Column:
@@ -75,7 +76,7 @@ def correlation(df: DataFrame, x: str, y: str, spec: dict[str, Any] | None = Non
         F.regr_slope(yd, xd).alias("_slope"),
         F.regr_intercept(yd, xd).alias("_intercept"),
     )
-    return moments.crossJoin(spearman(pairs, x, y)).select(
+    return attach(moments, spearman(pairs, x, y)).select(
         "rows",
         F.round("_r", 6).alias("pearson"),
         F.round("spearman", 6).alias("spearman"),
@@ -98,7 +99,7 @@ def linear_residuals(df: DataFrame, x: str, y: str, keep: Sequence[str] = ()) ->
     fit = fit_line(rows, x, y)
     predicted = F.col("intercept") + F.col("slope") * col_of(x).cast("double")
     return (
-        rows.crossJoin(F.broadcast(fit))
+        attach(rows, fit)
         .select(*[col_of(k) for k in keep], col_of(x).alias("x"), col_of(y).alias("y"), predicted.alias("predicted_y"))
         .withColumn("residual_y", F.col("y").cast("double") - F.col("predicted_y"))
     )
@@ -160,7 +161,7 @@ def zscores(df: DataFrame, value: str, threshold: float = 2.0) -> DataFrame:
     stats = rows.agg(F.avg(v).alias("_mean"), F.stddev_pop(v).alias("_std"))
     z = F.when(F.col("_std") == 0, F.lit(0.0)).otherwise((v - F.col("_mean")) / F.col("_std"))
     return (
-        rows.crossJoin(F.broadcast(stats))
+        attach(rows, stats)
         .withColumn("z_score", z)
         .withColumn("abs_z_score", F.abs(F.col("z_score")))
         .filter(F.col("abs_z_score") >= F.lit(threshold))
