@@ -13,6 +13,19 @@ from opendata_spark.session import run_folder
 from opendata_spark.sources.tables import read_table
 
 
+# The strict alias table (alias, abbreviation) and the code list as SQL rows.
+STRICT_ALIASES_SQL = ", ".join(f"('{alias}', '{abbr}')" for alias, abbr in C.strict_aliases().items())
+CANTON_LIST_SQL = ", ".join(f"('{abbr}', '{code}', '{name}')" for code, abbr, name in C.CANTONS) + ", ('CH', 'CH', 'Switzerland')"
+
+NORMALIZE_CANTON_CODES_SQL = f"""
+WITH a(alias, abbr) AS (VALUES {STRICT_ALIASES_SQL}),
+l(abbr, code, name) AS (VALUES {CANTON_LIST_SQL}),
+v AS (SELECT canton, COUNT(*) AS rows FROM observations GROUP BY canton)
+SELECT v.canton, v.rows, l.code AS normalized_code, a.abbr AS normalized_abbreviation, l.name AS normalized_name
+FROM v LEFT JOIN a ON upper(trim(v.canton, ' ')) = a.alias LEFT JOIN l ON l.abbr = a.abbr
+"""
+
+
 def normalize_canton_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observations with normalised canton code, abbreviation and name (strict rules),
     written with a match report; returns the per-value summary."""

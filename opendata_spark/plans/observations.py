@@ -399,6 +399,11 @@ def average_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.average_rank(observations(spark, tables_dir), "value")
 
 
+DEDUPE_OBSERVATIONS_SQL = """
+SELECT DISTINCT obs_id, dataset_id, year, canton, bfs_nr, value, recorded_at, ingested_at FROM observations
+"""
+
+
 def dedupe_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per delivery id, redelivered copies removed; written as a table."""
     # Copies are identical, so any row of an id will do; Spark plans this as an

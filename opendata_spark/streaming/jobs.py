@@ -94,6 +94,13 @@ def read_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+STREAM_DAILY_COUNTS_SQL = """
+SELECT CAST(recorded_at AS DATE) AS day, COUNT(*) AS rows, COUNT(DISTINCT obs_id) AS distinct_obs,
+       SUM(value) FILTER (WHERE NOT isnan(value)) AS value_sum
+FROM observations GROUP BY 1
+"""
+
+
 def stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observations per day of event time, late rows included, from the observation stream."""
     root = run_folder(spark, "stream_daily_counts")
@@ -182,6 +189,11 @@ def start_dedupe(stream: DataFrame, root: str, available_now: bool = True, local
     return writer.start()
 
 
+STREAM_DEDUPE_OBSERVATIONS_SQL = """
+SELECT DISTINCT obs_id, dataset_id, bfs_nr, value, recorded_at, ingested_at FROM observations
+"""
+
+
 def stream_dedupe_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The observation stream without redelivered copies, written to a table."""
     root = run_folder(spark, "stream_dedupe_observations")
@@ -236,6 +248,16 @@ def read_births_current(spark: SparkSession, root: str) -> DataFrame:
     return _read_upserted(spark, root, BIRTH_KEY)
 
 
+STREAM_BIRTHS_UPSERT_SQL = """
+WITH r AS (SELECT *, COUNT(*) OVER (PARTITION BY dataset_id, canton, time_period, age_mother, sex_child) AS revisions,
+                  ROW_NUMBER() OVER (PARTITION BY dataset_id, canton, time_period, age_mother, sex_child
+                                     ORDER BY published_at DESC, obs_status ASC, obs_value DESC NULLS LAST) AS rn
+           FROM coded_births)
+SELECT dataset_id, canton, time_period, age_mother, sex_child, obs_value, obs_status, published_at, revisions
+FROM r WHERE rn = 1
+"""
+
+
 def stream_births_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coded births revisions merged from a stream into the current table."""
     root = run_folder(spark, "stream_births_upsert")
@@ -258,6 +280,14 @@ def read_registry_current(spark: SparkSession, root: str) -> DataFrame:
     return _read_upserted(spark, root, ["table_name"]).select(*REGISTRY_COLUMNS, "loads")
 
 
+STREAM_REGISTRY_UPSERT_SQL = """
+WITH r AS (SELECT *, COUNT(*) OVER (PARTITION BY table_name) AS loads,
+                  ROW_NUMBER() OVER (PARTITION BY table_name ORDER BY loaded_at DESC, row_count DESC, local_path DESC) AS rn
+           FROM registry_log)
+SELECT table_name, dataset_id, local_path, row_count, loaded_at, loads FROM r WHERE rn = 1
+"""
+
+
 def stream_registry_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current registry maintained from the load log read as a stream."""
     root = run_folder(spark, "stream_registry_upsert")
@@ -291,6 +321,13 @@ def start_canton_totals(stream: DataFrame, root: str, available_now: bool = True
     return _foreach(totals, root, snapshot_sink(log, lambda current, batch: batch), mode="complete", available_now=available_now)
 
 
+STREAM_CANTON_TOTALS_SQL = f"""
+WITH a(alias, abbr) AS (VALUES {", ".join(f"('{k}', '{v}')" for k, v in C.strict_aliases().items())})
+SELECT a.abbr AS abbreviation, COUNT(*) AS rows, SUM(value) FILTER (WHERE NOT isnan(value)) AS value_sum
+FROM observations o LEFT JOIN a ON upper(trim(o.canton, ' ')) = a.alias GROUP BY 1
+"""
+
+
 def stream_canton_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running totals of observations per normalised canton from the observation stream."""
     root = run_folder(spark, "stream_canton_totals")
