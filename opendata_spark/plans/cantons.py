@@ -48,6 +48,21 @@ def normalize_canton_extended(spark: SparkSession, tables_dir: str) -> DataFrame
 
 CANTON_RATE_YEAR = 2024
 
+CANTON_RATE_RANKING_SQL = f"""
+WITH a(alias, abbr) AS (VALUES {STRICT_ALIASES_SQL}),
+n AS (SELECT a.abbr AS abbreviation, SUM(value) FILTER (WHERE NOT isnan(value)) AS numerator
+      FROM observations o JOIN a ON upper(trim(o.canton, ' ')) = a.alias
+      WHERE o.year = 2024 AND a.abbr <> 'CH' GROUP BY 1),
+t AS (SELECT bfs_nr, jahr, kanton, MAX(population) AS p FROM population WHERE jahr = 2024 GROUP BY 1, 2, 3),
+d AS (SELECT kanton AS abbreviation, SUM(p) AS denominator FROM t GROUP BY 1),
+r AS (SELECT n.abbreviation, numerator, denominator,
+             CASE WHEN denominator = 0 THEN NULL ELSE numerator * 100000.0 / denominator END AS rate
+      FROM n JOIN d ON n.abbreviation = d.abbreviation)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY rate DESC NULLS LAST, abbreviation) AS INTEGER) AS rank,
+       abbreviation, numerator, denominator, rate
+FROM r ORDER BY rank
+"""
+
 
 def canton_rate_ranking(spark: SparkSession, tables_dir: str, year: int = CANTON_RATE_YEAR) -> DataFrame:
     """Cantons ranked by measured value per 100,000 inhabitants in one year.

@@ -417,6 +417,18 @@ def dedupe_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+DATASET_QUALITY_REPORT_SQL = f"""
+WITH a(alias, abbr) AS (VALUES {", ".join(f"('{k}', '{v}')" for k, v in C.strict_aliases().items())}),
+o AS (SELECT o.*, a.abbr IS NOT NULL AS matched FROM observations o LEFT JOIN a ON upper(trim(o.canton, ' ')) = a.alias)
+SELECT dataset_id, COUNT(*) AS rows, COUNT(*) - COUNT(DISTINCT obs_id) AS repeated_rows,
+       COUNT(*) FILTER (WHERE value IS NULL OR isnan(value)) AS missing_value,
+       COUNT(*) FILTER (WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)) AS with_coordinates,
+       COUNT(*) FILTER (WHERE matched) AS canton_matched,
+       ((COUNT(*) FILTER (WHERE matched)) * 20000 + COUNT(*)) // (2 * COUNT(*)) / 100.0 AS canton_match_percent
+FROM o GROUP BY dataset_id
+"""
+
+
 def dataset_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dataset: rows, redelivered rows, missing values, coordinate coverage and
     canton match rate under the strict canton rules."""

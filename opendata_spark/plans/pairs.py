@@ -109,6 +109,33 @@ KEY_OVERLAP_PAIRS = [
 ]
 
 
+def _overlap_sql(cap: int | None) -> str:
+    columns = sorted({c for pair in KEY_OVERLAP_PAIRS for c in pair})
+    sets = []
+    for qualified in columns:
+        table, column = qualified.split(".")
+        trimmed = f"SELECT DISTINCT trim(CAST({column} AS VARCHAR), ' ') AS t FROM {table} WHERE {column} IS NOT NULL"
+        if cap:
+            trimmed += f" ORDER BY t LIMIT {cap}"
+        sets.append(f"SELECT DISTINCT '{qualified}' AS c, upper(t) AS v FROM ({trimmed}) WHERE upper(t) <> ''")
+    pairs = ", ".join(f"('{a}', '{b}')" for a, b in KEY_OVERLAP_PAIRS)
+    return f"""
+WITH s AS ({" UNION ALL ".join(sets)}),
+p(l, r) AS (VALUES {pairs}),
+n AS (SELECT c, COUNT(*) AS k FROM s GROUP BY c),
+o AS (SELECT p.l, p.r, COUNT(*) AS k FROM p JOIN s x ON x.c = p.l JOIN s y ON y.c = p.r AND y.v = x.v GROUP BY 1, 2)
+SELECT p.l AS left_column, p.r AS right_column, COALESCE(nl.k, 0) AS left_values, COALESCE(nr.k, 0) AS right_values,
+       COALESCE(o.k, 0) AS overlap,
+       CASE WHEN COALESCE(nl.k, 0) + COALESCE(nr.k, 0) - COALESCE(o.k, 0) = 0 THEN 0.0
+            ELSE COALESCE(o.k, 0) / (COALESCE(nl.k, 0) + COALESCE(nr.k, 0) - COALESCE(o.k, 0)) END AS jaccard
+FROM p LEFT JOIN n nl ON nl.c = p.l LEFT JOIN n nr ON nr.c = p.r LEFT JOIN o ON o.l = p.l AND o.r = p.r
+"""
+
+
+KEY_OVERLAP_SQL = _overlap_sql(None)
+KEY_OVERLAP_CAPPED_SQL = _overlap_sql(300)
+
+
 def _three_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {t: read_table(spark, tables_dir, t) for t in ("observations", "municipalities", "population")}
 
