@@ -307,6 +307,28 @@ def clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Columns of the observations table, in table order (used by the SQL statements below).
+OBSERVATION_COLUMNS = (
+    "obs_id", "dataset_id", "year", "canton", "gemeinde", "bfs_nr", "epoche", "tags", "lon", "lat",
+    "coord_e_ch", "coord_n_ch", "value", "value_text", "unit", "note", "source_url", "recorded_at", "ingested_at",
+)
+TEXT_COLUMNS = ("dataset_id", "canton", "gemeinde", "epoche", "tags", "value_text", "unit", "note", "source_url")
+
+DISTINCT_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT CAST({i} AS INTEGER) AS position, '{c}' AS column_name, COUNT(DISTINCT {c}) AS distinct_count, "
+    f"COUNT(*) AS rows FROM observations"
+    for i, c in enumerate(OBSERVATION_COLUMNS, 1)
+)
+
+MISSING_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT CAST({i} AS INTEGER) AS position, '{c}' AS column_name, m AS missing_count, "
+    f"CASE WHEN n = 0 THEN 0.0 ELSE (m * 20000 + n) // (2 * n) / 100.0 END AS missing_percent FROM "
+    f"(SELECT COUNT(*) FILTER (WHERE {c} IS NULL{f" OR trim({c}, ' ') = ''" if c in TEXT_COLUMNS else ""}) AS m, "
+    f"COUNT(*) AS n FROM observations)"
+    for i, c in enumerate(OBSERVATION_COLUMNS, 1)
+)
+
+
 def distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct non-null values of every column."""
     return P.distinct_counts(observations(spark, tables_dir))
@@ -344,6 +366,17 @@ def primary_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 TABLE_GRANULARITY_DIMENSIONS = ["year", "canton", "gemeinde", "epoche"]
 
+TABLE_GRANULARITY_SQL = (
+    " UNION ALL ".join(
+        f"SELECT '{d}' AS dimension, COUNT(*) AS distinct_count, CAST(NULL AS BIGINT) AS duplicate_groups, "
+        f"CAST(NULL AS BOOLEAN) AS key_unique, (SELECT COUNT(*) FROM observations) AS rows "
+        f"FROM (SELECT DISTINCT {d} FROM observations)"
+        for d in TABLE_GRANULARITY_DIMENSIONS
+    )
+    + " UNION ALL SELECT '*', COUNT(*), COUNT(*) FILTER (WHERE n > 1), COUNT(*) FILTER (WHERE n > 1) = 0, SUM(n) "
+    + f"FROM (SELECT COUNT(*) AS n FROM observations GROUP BY {', '.join(TABLE_GRANULARITY_DIMENSIONS)})"
+)
+
 
 def table_granularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct values per dimension and duplicate combinations of year, canton,
