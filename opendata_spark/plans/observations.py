@@ -292,6 +292,15 @@ def numeric_text_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select("value_text", as_number("value_text").alias("parsed"), "rows")
 
 
+CLEAN_TABLE_SQL = """
+SELECT obs_id, NULLIF(trim(canton, ' '), '') AS canton, NULLIF(trim(gemeinde, ' '), '') AS gemeinde,
+       NULLIF(trim(epoche, ' '), '') AS epoche, value,
+       CASE WHEN microsecond(recorded_at) % 1000000 = 0 THEN strftime(recorded_at, '%Y-%m-%d %H:%M:%S')
+            ELSE strftime(recorded_at, '%Y-%m-%d %H:%M:%S.%f') END AS recorded_at
+FROM observations
+"""
+
+
 def clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observations cleaned for analysis (snake_case names, text trimmed, blanks
     NULL), written with its column map; returns part of the written table."""
@@ -344,6 +353,29 @@ def missing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.missing_counts(observations(spark, tables_dir))
 
 
+def _text_form_sql(c: str) -> str:
+    if c in ("recorded_at", "ingested_at"):
+        return (
+            f"CASE WHEN microsecond({c}) % 1000000 = 0 THEN strftime({c}, '%Y-%m-%d %H:%M:%S') "
+            f"ELSE rtrim(strftime({c}, '%Y-%m-%d %H:%M:%S.%f'), '0') END"
+        )
+    return c
+
+
+TOP_VALUES_SQL = (
+    "WITH c AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, v AS value, COUNT(*) AS cnt, "
+        f"(SELECT COUNT(DISTINCT {c}) FROM observations) AS d, (SELECT COUNT(*) FROM observations) AS n "
+        f"FROM (SELECT {_text_form_sql(c)} AS v FROM observations) WHERE v IS NOT NULL AND trim(v, ' ') <> '' GROUP BY v"
+        for c in TEXT_COLUMNS + ("recorded_at", "ingested_at")
+    )
+    + "), f AS (SELECT * FROM c WHERE d > 0 AND (d <= 100 OR d <= greatest(10, 0.5 * n))) "
+    "SELECT column_name, CAST(rn AS INTEGER) AS rank, value, cnt AS count FROM ("
+    "SELECT *, ROW_NUMBER() OVER (PARTITION BY column_name ORDER BY cnt DESC, value) AS rn FROM f) WHERE rn <= 10"
+)
+
+
 def top_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten most frequent values of each low-cardinality text column."""
     return P.top_values(observations(spark, tables_dir), k=10)
@@ -487,6 +519,15 @@ def dataset_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+INSPECT_TABLE_SCHEMA_SQL = """
+SELECT CAST(ordinal_position AS INTEGER) AS position, column_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
+                      WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END AS data_type,
+       is_nullable = 'YES' AS nullable, (SELECT COUNT(*) FROM observations) AS row_count
+FROM information_schema.columns WHERE table_name = 'observations' ORDER BY ordinal_position
+"""
+
+
 def inspect_table_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns of the observations table with type and nullability, and the row count."""
     return P.schema_table(observations(spark, tables_dir))
