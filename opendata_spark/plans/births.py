@@ -11,6 +11,7 @@ from opendata_spark.functions.columns import descending_text_key
 from opendata_spark.operators import aggregate as A
 from opendata_spark.operators import charts as CH
 from opendata_spark.operators import stats as S
+from opendata_spark.plans.statistics import correlation_sql
 from opendata_spark.session import run_folder
 from opendata_spark.sources.tables import read_table
 
@@ -70,6 +71,19 @@ def births_totals_by_canton(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+CORRELATION_ANALYSIS_SQL = correlation_sql(
+    "SELECT time_period AS x, obs_value AS y FROM coded_births WHERE sex_child = '_T'"
+)
+
+LINEAR_RESIDUALS_SQL = """
+WITH r AS (SELECT canton, time_period AS x, obs_value AS y FROM coded_births
+           WHERE time_period IS NOT NULL AND obs_value IS NOT NULL),
+f AS (SELECT CASE WHEN var_pop(x) = 0 THEN NULL ELSE regr_slope(y, x) END AS slope,
+             CASE WHEN var_pop(x) = 0 THEN NULL ELSE regr_intercept(y, x) END AS intercept FROM r)
+SELECT canton, x, y, intercept + slope * x AS predicted_y, y - (intercept + slope * x) AS residual_y FROM r, f
+"""
+
+
 def correlation_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation of year and value over the totals of both sexes."""
     return S.correlation(births(spark, tables_dir), "time_period", "obs_value", spec={"sex_child": "_T"})

@@ -419,6 +419,31 @@ def table_granularity(spark: SparkSession, tables_dir: str) -> DataFrame:
 CORRELATION_MATRIX_COLUMNS = ["lon", "lat", "coord_e_ch", "coord_n_ch", "value"]
 
 
+def _matrix_sql(columns: list[str]) -> str:
+    clean = ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in columns)
+    usable = " UNION ALL ".join(
+        f"SELECT '{c}' AS m FROM (SELECT COUNT({c}) AS n, MIN({c}) AS lo, MAX({c}) AS hi FROM v) WHERE n >= 2 AND lo < hi"
+        for c in columns
+    )
+    cells = " UNION ALL ".join(
+        f"SELECT '{a}' AS metric_x, '{b}' AS metric_y, 1.0 AS correlation"
+        if a == b
+        else f"SELECT '{a}' AS metric_x, '{b}' AS metric_y, "
+        f"CASE WHEN COUNT(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) < 2 "
+        f"OR stddev_pop({a}) FILTER (WHERE {b} IS NOT NULL) = 0 OR stddev_pop({b}) FILTER (WHERE {a} IS NOT NULL) = 0 "
+        f"THEN NULL ELSE round(corr({b}, {a}), 6) END AS correlation FROM v"
+        for a in columns
+        for b in columns
+    )
+    return f"""
+WITH v AS (SELECT {clean} FROM observations), u AS ({usable}), c AS ({cells})
+SELECT c.* FROM c JOIN u ux ON ux.m = c.metric_x JOIN u uy ON uy.m = c.metric_y
+"""
+
+
+CORRELATION_MATRIX_SQL = _matrix_sql(CORRELATION_MATRIX_COLUMNS)
+
+
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairwise Pearson correlation of coordinates and value."""
     return S.correlation_matrix(observations(spark, tables_dir), CORRELATION_MATRIX_COLUMNS)

@@ -9,6 +9,7 @@ from opendata_spark.operators import aggregate as A
 from opendata_spark.operators import joins as J
 from opendata_spark.operators import profile as P
 from opendata_spark.operators import stats as S
+from opendata_spark.plans.statistics import correlation_sql
 from opendata_spark.session import run_folder
 from opendata_spark.sources.tables import read_table
 
@@ -73,6 +74,12 @@ def rate_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+COMPARE_TABLES_SQL = correlation_sql(
+    "SELECT m.area_km2 AS x, p.population AS y FROM municipalities m JOIN population p ON m.bfs_nr = p.bfs_nr "
+    "WHERE m.area_km2 IS NOT NULL AND p.population IS NOT NULL"
+).replace("SELECT rows,", "SELECT rows AS joined_rows,")
+
+
 def compare_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Municipality area against population on the municipality number: every
     joined pair is written, then Pearson, Spearman and the line are reported."""
