@@ -11,6 +11,7 @@ from opendata_spark.functions.columns import descending_text_key
 from opendata_spark.operators import aggregate as A
 from opendata_spark.operators import charts as CH
 from opendata_spark.operators import stats as S
+from opendata_spark.plans.cantons import extended_match_sql
 from opendata_spark.plans.statistics import correlation_sql
 from opendata_spark.session import run_folder
 from opendata_spark.sources.tables import read_table
@@ -59,6 +60,15 @@ def births_latest_revision(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+BIRTHS_TOTALS_BY_CANTON_SQL = f"""
+WITH cur AS ({BIRTHS_LATEST_REVISION_SQL}),
+t AS (SELECT * FROM cur WHERE age_mother = '_T' AND sex_child = '_T'),
+m AS ({extended_match_sql("SELECT DISTINCT canton FROM t")})
+SELECT m.abbr AS abbreviation, t.time_period, SUM(t.obs_value) AS births, COUNT(DISTINCT t.dataset_id) AS datasets
+FROM t JOIN m ON m.canton = t.canton WHERE m.abbr IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def births_totals_by_canton(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live-birth totals per canton and year from the latest revisions (all ages, both sexes)."""
     current = latest_revisions(births(spark, tables_dir))

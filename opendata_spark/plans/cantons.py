@@ -46,6 +46,59 @@ def normalize_canton_extended(spark: SparkSession, tables_dir: str) -> DataFrame
     return normalise_cantons(counts, "canton", "extended").select("canton", "rows", *C.OUTPUT_COLUMNS)
 
 
+# The tolerant rules as SQL: abbreviations, codes and folded names as rows.
+ABBREVIATIONS_SQL = ", ".join(f"('{abbr}')" for _, abbr, _ in C.CANTONS)
+CODES_SQL = ", ".join(f"('{code}', '{abbr}')" for code, abbr, _ in C.CANTONS)
+FOLDED_NAMES_SQL = ", ".join(f"('{name}', '{abbr}')" for name, abbr in C.extended_names().items())
+
+
+def extended_match_sql(source: str) -> str:
+    """SQL rows (canton, abbr) for the ``canton`` column of ``source`` under the tolerant rules."""
+    folded = "lower(t)"
+    for a, b in (("ä", "ae"), ("ö", "oe"), ("ü", "ue"), ("é", "e"), ("è", "e"), ("ê", "e")):
+        folded = f"replace({folded}, '{a}', '{b}')"
+    return f"""
+SELECT canton, CASE WHEN t IS NULL OR t = '' THEN NULL
+                    WHEN upper(t) = 'CH' THEN 'CH'
+                    WHEN upper(t) IN (SELECT a FROM (VALUES {ABBREVIATIONS_SQL}) ab(a)) THEN upper(t)
+                    ELSE COALESCE((SELECT a FROM (VALUES {CODES_SQL}) co(code, a) WHERE code = ltrim(upper(t), '0')),
+                                  (SELECT a FROM (VALUES {FOLDED_NAMES_SQL}) nm(n, a)
+                                   WHERE n = trim(regexp_replace({folded}, '[^a-z0-9]+', '_', 'g'), '_')))
+               END AS abbr
+FROM (SELECT canton, regexp_replace(canton, '^\\s+|\\s+$', '', 'g') AS t FROM ({source}))
+"""
+
+
+NORMALIZE_CANTON_EXTENDED_SQL = f"""
+WITH v AS (SELECT canton, COUNT(*) AS rows FROM (SELECT canton FROM observations UNION ALL SELECT canton FROM coded_births)
+           GROUP BY canton),
+m AS ({extended_match_sql("SELECT DISTINCT canton FROM v")}),
+l(abbr, code, name) AS (VALUES {CANTON_LIST_SQL})
+SELECT v.canton, v.rows, l.code AS normalized_code, m.abbr AS normalized_abbreviation, l.name AS normalized_name
+FROM v LEFT JOIN m ON m.canton IS NOT DISTINCT FROM v.canton LEFT JOIN l ON l.abbr = m.abbr
+"""
+
+YEARLY_CHANGE_BY_CANTON_SQL = f"""
+WITH m AS ({extended_match_sql("SELECT DISTINCT canton FROM observations")}),
+s AS (SELECT m.abbr AS abbreviation,
+             SUM(value) FILTER (WHERE o.year = 2015 AND NOT isnan(value)) AS start_value,
+             SUM(value) FILTER (WHERE o.year = 2024 AND NOT isnan(value)) AS end_value
+      FROM observations o JOIN m ON m.canton = o.canton WHERE m.abbr IS NOT NULL AND o.year IN (2015, 2024) GROUP BY 1)
+SELECT abbreviation, start_value, end_value, end_value - start_value AS absolute_change,
+       CASE WHEN start_value = 0 THEN NULL ELSE (end_value - start_value) * 100 / start_value END AS percent_change
+FROM s WHERE start_value IS NOT NULL AND end_value IS NOT NULL
+"""
+
+CANTON_YEARLY_SERIES_SQL = f"""
+WITH m AS ({extended_match_sql("SELECT DISTINCT canton FROM observations")}),
+y AS (SELECT m.abbr AS abbreviation, o.year, COUNT(*) AS rows, SUM(value) FILTER (WHERE NOT isnan(value)) AS value_sum
+      FROM observations o JOIN m ON m.canton = o.canton WHERE m.abbr IS NOT NULL AND o.year IS NOT NULL GROUP BY 1, 2),
+w AS (SELECT *, LAG(value_sum) OVER (PARTITION BY abbreviation ORDER BY year) AS prev FROM y)
+SELECT abbreviation, year, rows, value_sum, value_sum - prev AS absolute_change,
+       CASE WHEN prev = 0 THEN NULL ELSE (value_sum - prev) * 100.0 / prev END AS percent_change
+FROM w
+"""
+
 CANTON_RATE_YEAR = 2024
 
 CANTON_RATE_RANKING_SQL = f"""
