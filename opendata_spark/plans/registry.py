@@ -13,6 +13,26 @@ def registry_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "registry_log")
 
 
+REGISTRY_LATEST_TABLES_SQL = """
+WITH r AS (SELECT *, COUNT(*) OVER (PARTITION BY table_name) AS loads,
+                  ROW_NUMBER() OVER (PARTITION BY table_name ORDER BY loaded_at DESC, row_count DESC, local_path DESC) AS rn
+           FROM registry_log),
+l AS (SELECT * FROM r WHERE rn = 1),
+j AS (SELECT *, CASE WHEN COALESCE(json_valid(metadata), false) THEN json_type(metadata) = 'OBJECT' ELSE false END
+                 AS is_object FROM l)
+SELECT table_name, dataset_id, resource_id, source_url, local_path, row_count, columns,
+       CASE WHEN is_object THEN map_from_entries(list_transform(json_keys(metadata), lambda k: {
+                'key': k,
+                'value': CASE json_type(metadata, '$."' || k || '"')
+                             WHEN 'VARCHAR' THEN json_extract_string(metadata, '$."' || k || '"')
+                             WHEN 'NULL' THEN NULL
+                             ELSE CAST(json_extract(metadata, '$."' || k || '"') AS VARCHAR) END}))
+            ELSE MAP {} END AS metadata,
+       loaded_at, COALESCE(accessed_at, loaded_at) AS accessed_at, loads
+FROM j
+"""
+
+
 def registry_latest_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current registry: latest load per table name, newest first."""
     return REG.latest_tables(registry_log(spark, tables_dir))
