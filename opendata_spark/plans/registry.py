@@ -54,6 +54,18 @@ def validate_table_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return REG.table_names(registry_log(spark, tables_dir))
 
 
+NORMALIZE_COLUMN_NAMES_SQL = r"""
+WITH l AS (SELECT ROW_NUMBER() OVER () AS load_id, table_name, loaded_at, columns FROM registry_log),
+c AS (SELECT load_id, table_name, loaded_at, CAST(i AS INTEGER) AS position, columns[i] AS column_name
+      FROM (SELECT *, generate_subscripts(columns, 1) AS i FROM l)),
+s AS (SELECT *, trim(regexp_replace(lower(strip_accents(column_name)), '[^a-z0-9]+', '_', 'g'), '_') AS slug FROM c),
+b AS (SELECT *, left(CASE WHEN slug = '' THEN 'column' WHEN regexp_matches(slug, '^[0-9]') THEN 'c_' || slug ELSE slug END, 80)
+                 AS base FROM s),
+n AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY load_id, base ORDER BY position) AS k FROM b)
+SELECT table_name, loaded_at, position, column_name, CASE WHEN k = 1 THEN base ELSE base || '_' || k END AS identifier FROM n
+"""
+
+
 def normalize_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unique snake_case identifier for every column of every table load."""
     return REG.column_identifiers(registry_log(spark, tables_dir))
