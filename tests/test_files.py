@@ -190,3 +190,10 @@ def test_load_file_registers_only_complete_loads(spark, tmp_path):
     current = REG.latest_tables(REG.read_log(spark, f"{root}/registry")).collect()
     assert [(r["table_name"], r["row_count"], r["loads"]) for r in current] == [("ds_1_r_1", 2, 1)]
     assert spark.read.parquet(current[0]["local_path"]).count() == 2
+
+
+def test_load_of_no_files(spark, tmp_path):
+    empty = spark.createDataFrame(
+        [], "file_id long, path string, dataset_id string, format_hint string, content binary, fetched_at timestamp_ntz"
+    )
+    assert FS.load_fetched_files(empty, str(tmp_path / "x")).count() == 0
