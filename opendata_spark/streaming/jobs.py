@@ -228,8 +228,10 @@ def _start_upsert(changes: DataFrame, root: str, available_now: bool) -> Streami
     return _foreach(changes, root, append_sink(log, stamp), mode="update", available_now=available_now)
 
 
-def _read_upserted(spark: SparkSession, root: str, key: list[str]) -> DataFrame:
+def _read_upserted(spark: SparkSession, root: str, key: list[str], empty: str) -> DataFrame:
     folders = CommitLog(spark, f"{root}/changes").folders()
+    if not folders:
+        return spark.createDataFrame([], empty)
     changes = spark.read.parquet(*folders)
     columns = [c for c in changes.columns if c != "_batch"]
     latest = changes.groupBy(*key).agg(F.max_by(F.struct(*columns), F.col("_batch")).alias("_r"))
@@ -244,8 +246,14 @@ def start_births_upsert(stream: DataFrame, root: str, available_now: bool = True
     return _start_upsert(changes, root, available_now)
 
 
+BIRTHS_CURRENT_DDL = (
+    "dataset_id string, canton string, time_period int, age_mother string, sex_child string, obs_value bigint, "
+    "obs_status string, published_at timestamp_ntz, revisions bigint"
+)
+
+
 def read_births_current(spark: SparkSession, root: str) -> DataFrame:
-    return _read_upserted(spark, root, BIRTH_KEY)
+    return _read_upserted(spark, root, BIRTH_KEY, BIRTHS_CURRENT_DDL)
 
 
 STREAM_BIRTHS_UPSERT_SQL = """
@@ -276,8 +284,13 @@ def start_registry_upsert(stream: DataFrame, root: str, available_now: bool = Tr
     return _start_upsert(changes, root, available_now)
 
 
+REGISTRY_CURRENT_DDL = (
+    "table_name string, dataset_id string, local_path string, row_count bigint, loaded_at timestamp_ntz, loads bigint"
+)
+
+
 def read_registry_current(spark: SparkSession, root: str) -> DataFrame:
-    return _read_upserted(spark, root, ["table_name"]).select(*REGISTRY_COLUMNS, "loads")
+    return _read_upserted(spark, root, ["table_name"], REGISTRY_CURRENT_DDL).select(*REGISTRY_COLUMNS, "loads")
 
 
 STREAM_REGISTRY_UPSERT_SQL = """
@@ -361,14 +374,24 @@ def start_file_ingest(stream: DataFrame, root: str, available_now: bool = True)
     return _foreach(stream, root, run, available_now=available_now)
 
 
+INGEST_MANIFEST_DDL = (
+    "file_id bigint, path string, dataset_id string, fetched_at timestamp_ntz, format string, sha256 string, "
+    "table_name string, status string, row_count bigint, columns array<string>, local_path string"
+)
+
+
 def read_ingest_manifest(spark: SparkSession, root: str) -> DataFrame:
     folders = CommitLog(spark, f"{root}/batches").folders()
+    if not folders:
+        return spark.createDataFrame([], INGEST_MANIFEST_DDL)
     return spark.read.parquet(*[f"{f}/manifest" for f in folders])
 
 
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Files that failed to parse or have an unsupported format, as listed per batch."""
     folders = CommitLog(spark, f"{root}/batches").folders()
+    if not folders:
+        return spark.createDataFrame([], INGEST_MANIFEST_DDL)
     return spark.read.parquet(*[f"{f}/quarantine" for f in folders])
 
 

@@ -220,3 +220,12 @@ def test_dedupe_stream_with_a_hot_group_of_copies(spark, tmp_path):
     S.start_dedupe(stream, root).awaitTermination()
     out = spark.read.parquet(f"{root}/table").collect()
     assert sorted(r["obs_id"] for r in out) == sorted({r[0] for r in rows})
+
+
+def test_stream_readers_before_any_batch(spark, tmp_path):
+    root = str(tmp_path / "nothing")
+    assert S.read_births_current(spark, root).count() == 0
+    assert S.read_registry_current(spark, root).count() == 0
+    assert S.read_ingested(spark, root).count() == 0
+    assert S.quarantine(spark, root).count() == 0
+    assert S.read_daily_counts(spark, root).count() == 0
