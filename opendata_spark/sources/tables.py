@@ -16,3 +16,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     downstream only pay for the columns they select.
     """
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+PORTAL_TABLES = (
+    "observations",
+    "municipalities",
+    "population",
+    "packages",
+    "coded_births",
+    "landing_files",
+    "file_receipts",
+    "registry_log",
+)
+
+
+def register_tables(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = PORTAL_TABLES) -> list[str]:
+    """Register each table of the folder as a temporary view of the same name, so
+    ``spark.sql`` can query them; returns the names registered."""
+    for name in names:
+        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+    return list(names)

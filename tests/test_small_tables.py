@@ -178,3 +178,12 @@ def test_analyze_table(sample):
     assert out["preview"].count() == 2
     groups = out["grouped_summary"].collect()
     assert [(r["canton"], r["row_count"]) for r in groups] == [("TG", 3)]
+
+
+def test_register_tables_for_sql(spark):
+    from conftest import SF
+
+    from opendata_spark.sources.tables import register_tables
+
+    register_tables(spark, SF, ("municipalities",))
+    assert spark.sql("SELECT COUNT(*) AS n FROM municipalities").first()["n"] == 1500
