@@ -73,11 +73,13 @@ def births_totals_by_canton(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live-birth totals per canton and year from the latest revisions (all ages, both sexes)."""
     current = latest_revisions(births(spark, tables_dir))
     totals = current.filter((F.col("age_mother") == "_T") & (F.col("sex_child") == "_T"))
-    rows = totals.select(
-        C.extended_abbreviation("canton").alias("abbreviation"), "time_period", "obs_value", "dataset_id"
+    # Sum per raw canton text and dataset first: the tolerant rules then run once per distinct value.
+    per_raw = totals.groupBy("canton", "time_period", "dataset_id").agg(F.sum("obs_value").alias("b"))
+    rows = per_raw.select(
+        C.extended_abbreviation("canton").alias("abbreviation"), "time_period", "dataset_id", "b"
     ).filter(F.col("abbreviation").isNotNull())
     return rows.groupBy("abbreviation", "time_period").agg(
-        F.sum("obs_value").alias("births"), F.count_distinct("dataset_id").alias("datasets")
+        F.sum("b").alias("births"), F.count_distinct("dataset_id").alias("datasets")
     )
 
 

@@ -150,10 +150,12 @@ def canton_rate_ranking(spark: SparkSession, tables_dir: str, year: int = CANTON
 
 def yearly_change_by_canton(spark: SparkSession, tables_dir: str, start: int = 2015, end: int = 2024) -> DataFrame:
     """Change of the summed value per tolerantly normalised canton between two years."""
-    obs = read_table(spark, tables_dir, "observations")
-    rows = obs.select(
-        C.extended_abbreviation("canton").alias("abbreviation"), "year", number_or_null("value").alias("value")
-    ).filter(F.col("abbreviation").isNotNull())
+    obs = read_table(spark, tables_dir, "observations").filter(F.col("year").isin(start, end))
+    # Sum per raw canton text first: the tolerant rules then run once per distinct value.
+    per_raw = obs.groupBy("canton", "year").agg(F.sum(number_or_null("value")).alias("value"))
+    rows = per_raw.select(C.extended_abbreviation("canton").alias("abbreviation"), "year", "value").filter(
+        F.col("abbreviation").isNotNull()
+    )
     out = A.change_between(rows, "abbreviation", "year", "value", start, end, agg="sum", limit=None)
     return out.select("abbreviation", "start_value", "end_value", "absolute_change", "percent_change")
 
@@ -162,11 +164,17 @@ def canton_yearly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summed value per tolerantly normalised canton and year, with the change
     from the canton's previous year. The window is partitioned by canton over one
     row per (canton, year), so no task holds more than a canton's years."""
-    obs = read_table(spark, tables_dir, "observations")
-    rows = obs.select(
-        C.extended_abbreviation("canton").alias("abbreviation"), "year", number_or_null("value").alias("v")
-    ).filter(F.col("abbreviation").isNotNull() & F.col("year").isNotNull())
-    yearly = rows.groupBy("abbreviation", "year").agg(F.count(F.lit(1)).alias("rows"), F.sum("v").alias("value_sum"))
+    obs = read_table(spark, tables_dir, "observations").filter(F.col("year").isNotNull())
+    # Count and sum per raw canton text first: the tolerant rules then run once per distinct value.
+    per_raw = obs.groupBy("canton", "year").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(number_or_null("value")).alias("v")
+    )
+    rows = per_raw.select(C.extended_abbreviation("canton").alias("abbreviation"), "year", "n", "v").filter(
+        F.col("abbreviation").isNotNull()
+    )
+    yearly = rows.groupBy("abbreviation", "year").agg(
+        F.sum("n").cast("long").alias("rows"), F.sum("v").alias("value_sum")
+    )
     prev = F.lag("value_sum").over(Window.partitionBy("abbreviation").orderBy("year"))
     return (
         yearly.withColumn("_prev", prev)

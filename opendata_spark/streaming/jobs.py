@@ -24,8 +24,9 @@ from opendata_spark.sources.tables import read_table, table_path
 from opendata_spark.streaming.batches import CommitLog, append_sink, read_appended, read_snapshot, snapshot_sink
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A Parquet table (file or folder of files) read as a stream, a few files per batch."""
+def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 64) -> DataFrame:
+    """A Parquet table (file or folder of files) read as a stream, at most
+    ``max_files_per_trigger`` files per micro-batch (in modification order)."""
     schema = read_table(spark, tables_dir, name).schema
     path = table_path(tables_dir, name)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
