@@ -223,8 +223,12 @@ def _top_values(df: DataFrame, counts: DataFrame, k: int) -> DataFrame:
 def top_values(df: DataFrame, k: int = 10) -> DataFrame:
     """Most frequent text values of low-cardinality non-numeric columns:
     column_name, rank, value, count."""
-    # The counts feed both the candidate test and the top-k: computed once.
-    counts = materialize(value_counts(df))
+    # Only text-like columns can get top values, so only they are counted; the
+    # counts feed both the candidate test and the top-k, computed once.
+    text_columns = [f.name for f in df.schema.fields if not is_numeric_type(f.dataType)]
+    if not text_columns:
+        return df.sparkSession.createDataFrame([], "column_name string, rank int, value string, count bigint")
+    counts = materialize(value_counts(df, text_columns))
     top = _top_values(df, counts, k)
     names = _schema_frame(df, df.columns).select("position", "column_name")
     return (
