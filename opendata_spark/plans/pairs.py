@@ -228,3 +228,32 @@ def population_density(spark: SparkSession, tables_dir: str) -> DataFrame:
         "area_km2",
         F.try_divide(F.col("population").cast("double"), F.col("area_km2")).alias("density"),
     )
+
+
+MUNICIPALITY_COVERAGE_SQL = """
+WITH o AS (SELECT bfs_nr, COUNT(*) AS n FROM observations WHERE bfs_nr IS NOT NULL GROUP BY bfs_nr),
+m AS (SELECT m.canton_abbr, m.bfs_nr, COALESCE(o.n, 0) AS n FROM municipalities m LEFT JOIN o ON o.bfs_nr = m.bfs_nr)
+SELECT canton_abbr, COUNT(*) AS municipalities, COUNT(*) FILTER (WHERE n > 0) AS observed, SUM(n) AS rows,
+       (COUNT(*) FILTER (WHERE n > 0) * 20000 + COUNT(*)) // (2 * COUNT(*)) / 100.0 AS coverage_percent
+FROM m GROUP BY canton_abbr
+"""
+
+
+def municipality_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per canton of the municipality dimension: municipalities, how many have
+    observations, the observation rows they hold, and the covered share (rounded
+    to 2). Observations are counted per municipality number before the join."""
+    per_town = (
+        read_table(spark, tables_dir, "observations")
+        .filter(F.col("bfs_nr").isNotNull())
+        .groupBy("bfs_nr")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    towns = read_table(spark, tables_dir, "municipalities").select("canton_abbr", "bfs_nr")
+    joined = towns.join(per_town, "bfs_nr", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    out = joined.groupBy("canton_abbr").agg(
+        F.count(F.lit(1)).alias("municipalities"),
+        F.count_if(F.col("n") > 0).alias("observed"),
+        F.sum("n").cast("long").alias("rows"),
+    )
+    return out.withColumn("coverage_percent", P.rounded_percent(F.col("observed"), F.col("municipalities")))
