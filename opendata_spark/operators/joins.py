@@ -168,38 +168,48 @@ CANTON_KEY_NAMES = {"canton", "kanton", "kt", "canton_code", "normalized_canton_
 TIME_KEY_NAMES = {"year", "jahr", "annee", "date", "datum"}
 
 
-def name_role_scores(left: DataFrame, right: DataFrame) -> list[tuple[str, str, float]]:
-    """Name and role part of the join-key score for every column pair (schema only)."""
+def name_role_scores(left: DataFrame, right: DataFrame) -> list[tuple[str, str, float, list[str]]]:
+    """Name and role part of the join-key score for every column pair, with the
+    reasons that added or removed points (schema only)."""
     lroles = {name: set(rs) for _, name, rs in R.roles(left.schema)}
     rroles = {name: set(rs) for _, name, rs in R.roles(right.schema)}
     out = []
     for lname in left.columns:
         for rname in right.columns:
             lk, rk = R.normalise_name(lname), R.normalise_name(rname)
-            score = 0.0
+            score, reasons = 0.0, []
             if lk == rk:
                 score += 40
+                reasons.append("same_name")
             if {lk, rk} <= CANTON_KEY_NAMES:
                 score += 35
+                reasons.append("canton_names")
             if {lk, rk} <= TIME_KEY_NAMES:
                 score += 25
-            score += 15 * len((lroles[lname] & rroles[rname]) - {"metric"})
+                reasons.append("time_names")
+            shared = sorted((lroles[lname] & rroles[rname]) - {"metric"})
+            if shared:
+                score += 15 * len(shared)
+                reasons.append("shared_roles:" + ",".join(shared))
             if "metric" in lroles[lname] or "metric" in rroles[rname]:
                 score -= 20
-            out.append((lname, rname, score))
+                reasons.append("metric_column")
+            out.append((lname, rname, score, reasons))
     return out
 
 
 def suggest_keys(left: DataFrame, right: DataFrame, n: int = 10, cap: int = 300) -> DataFrame:
-    """Best join-key pairs: name and role score, plus 40 x Jaccard of the capped
-    value sets for pairs that already score; pairs without overlap and a score
-    below 40 drop out. The value overlap of all pairs is one job."""
+    """Best join-key pairs (left_column, right_column, score, reasons): name and
+    role score, plus 40 x Jaccard of the capped value sets for pairs that already
+    score; pairs without overlap and a score below 40 drop out. The value overlap
+    of all pairs is one job."""
     spark = left.sparkSession
-    base = name_role_scores(left, right)
-    positive = [(lc, rc, s) for lc, rc, s in base if s > 0]
-    scores = spark.createDataFrame(positive, "left_column string, right_column string, base double")
+    positive = [row for row in name_role_scores(left, right) if row[2] > 0]
+    scores = spark.createDataFrame(
+        positive, "left_column string, right_column string, base double, base_reasons array<string>"
+    )
     if positive:
-        pairs = [(f"left.{lc}", f"right.{rc}") for lc, rc, _ in positive]
+        pairs = [(f"left.{lc}", f"right.{rc}") for lc, rc, _, _ in positive]
         overlap = key_overlap({"left": left, "right": right}, pairs, cap=cap).select(
             F.expr("substring(left_column, 6)").alias("left_column"),
             F.expr("substring(right_column, 7)").alias("right_column"),
@@ -209,13 +219,17 @@ def suggest_keys(left: DataFrame, right: DataFrame, n: int = 10, cap: int = 300)
         scores = scores.join(overlap, ["left_column", "right_column"], "left")
     else:
         scores = scores.withColumn("overlap", F.lit(0)).withColumn("jaccard", F.lit(0.0))
+    overlapping = F.coalesce(F.col("overlap"), F.lit(0)) > 0
     final = (
-        F.when(F.coalesce(F.col("overlap"), F.lit(0)) > 0, F.col("base") + F.lit(40.0) * F.col("jaccard"))
+        F.when(overlapping, F.col("base") + F.lit(40.0) * F.col("jaccard"))
         .when(F.col("base") < 40, F.lit(0.0))
         .otherwise(F.col("base"))
     )
+    reasons = F.when(overlapping, F.concat("base_reasons", F.array(F.lit("value_overlap")))).otherwise(
+        F.col("base_reasons")
+    )
     return (
-        scores.select("left_column", "right_column", final.alias("score"))
+        scores.select("left_column", "right_column", final.alias("score"), reasons.alias("reasons"))
         .filter(F.col("score") > 0)
         .orderBy(F.col("score").desc(), "left_column", "right_column")
         .limit(n)

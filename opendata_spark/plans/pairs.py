@@ -161,7 +161,7 @@ def suggest_join_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best join-key column pairs between observations and population."""
     obs = read_table(spark, tables_dir, "observations")
     pop = read_table(spark, tables_dir, "population")
-    return J.suggest_keys(obs, pop, n=10, cap=300)
+    return J.suggest_keys(obs, pop, n=10, cap=300).select("left_column", "right_column", "score")
 
 
 CORRELATION_READINESS_SQL = """

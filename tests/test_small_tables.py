@@ -187,3 +187,8 @@ def test_register_tables_for_sql(spark):
 
     register_tables(spark, SF, ("municipalities",))
     assert spark.sql("SELECT COUNT(*) AS n FROM municipalities").first()["n"] == 1500
+
+
+def test_join_key_reasons(sample, population):
+    rows = {(r["left_column"], r["right_column"]): list(r["reasons"]) for r in J.suggest_keys(sample, population).collect()}
+    assert rows[("gemeinde", "gemeinde")] == ["same_name", "shared_roles:category,municipality", "value_overlap"]
