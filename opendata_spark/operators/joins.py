@@ -240,10 +240,21 @@ def readiness(
     left: DataFrame, right: DataFrame, lkey: str, rkey: str, lval: str, rval: str, ltime: str, rtime: str
 ) -> DataFrame:
     """One row: joined rows, whether at least two exist, the time range per side,
-    whether the latest times differ and whether the ranges overlap."""
+    whether the latest times differ, whether the ranges overlap, and the
+    ``warnings`` a reader should see before correlating."""
     joined = join_row_count(left, right, lkey, rkey, lval, rval).select("joined_rows")
     lt = left.agg(F.min(ltime).alias("left_min"), F.max(ltime).alias("left_max"))
     rt = right.agg(F.min(rtime).alias("right_min"), F.max(rtime).alias("right_max"))
+    latest_differs = F.col("left_max") != F.col("right_max")
+    overlap = ~((F.col("left_max") < F.col("right_min")) | (F.col("right_max") < F.col("left_min")))
+    warnings = F.filter(
+        F.array(
+            F.when(F.col("joined_rows") < 2, F.lit("fewer than two joined rows")),
+            F.when(latest_differs, F.lit("cross-year comparison: the latest times differ")),
+            F.when(~overlap, F.lit("the time ranges do not overlap")),
+        ),
+        lambda w: w.isNotNull(),
+    )
     return attach(attach(joined, lt), rt).select(
         "joined_rows",
         (F.col("joined_rows") >= 2).alias("can_correlate"),
@@ -251,6 +262,7 @@ def readiness(
         "left_max",
         "right_min",
         "right_max",
-        (F.col("left_max") != F.col("right_max")).alias("latest_differs"),
-        (~((F.col("left_max") < F.col("right_min")) | (F.col("right_max") < F.col("left_min")))).alias("ranges_overlap"),
+        latest_differs.alias("latest_differs"),
+        overlap.alias("ranges_overlap"),
+        warnings.alias("warnings"),
     )

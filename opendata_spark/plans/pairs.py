@@ -180,7 +180,7 @@ def correlation_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether observations and population can be correlated on the municipality number."""
     obs = read_table(spark, tables_dir, "observations")
     pop = read_table(spark, tables_dir, "population")
-    return J.readiness(obs, pop, "bfs_nr", "bfs_nr", "value", "population", "year", "jahr")
+    return J.readiness(obs, pop, "bfs_nr", "bfs_nr", "value", "population", "year", "jahr").drop("warnings")
 
 
 COMPARE_GRANULARITY_SQL = """

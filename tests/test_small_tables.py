@@ -70,6 +70,7 @@ def test_sample_with_population(sample, population):
     assert ("gemeinde", "gemeinde") in keys
     ready = J.readiness(sample, population, "gemeinde", "gemeinde", "value", "population", "year", "year").first()
     assert (ready["joined_rows"], ready["can_correlate"], ready["latest_differs"], ready["ranges_overlap"]) == (3, True, True, False)
+    assert ready["warnings"][0].startswith("cross-year comparison") and len(ready["warnings"]) == 2
     rates = {r["gemeinde"]: r["rate"] for r in J.rate_join(sample, population, "gemeinde", "gemeinde", "value", "population").collect()}
     assert {k: round(v, 4) for k, v in rates.items()} == {"Eschenz": 1333.3333, "Arbon": 33.3333}
 
