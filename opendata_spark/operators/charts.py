@@ -28,12 +28,16 @@ def chart_frame(
     spec: dict[str, Any] | None = None,
     tiebreak: Sequence[str] = (),
     limit: int = CHART_LIMIT,
+    series: str | None = None,
+    unknown: str = "Unknown",
 ) -> DataFrame:
     """x and y columns of the filtered rows, ordered by x (then ``tiebreak``),
-    the first ``limit`` rows. Spark plans this as a top-k per partition."""
+    the first ``limit`` rows; with ``series`` also a ``series`` column (text,
+    ``unknown`` for NULL). Spark plans this as a top-k per partition."""
     rows = where(df, spec)
     order = [col_of(x).asc_nulls_last()] + [col_of(t).asc_nulls_last() for t in tiebreak]
-    return rows.orderBy(*order).limit(limit).select(col_of(x).alias("x"), *[col_of(y).alias(y) for y in ys])
+    extra = [F.coalesce(col_of(series).cast("string"), F.lit(unknown)).alias("series")] if series else []
+    return rows.orderBy(*order).limit(limit).select(col_of(x).alias("x"), *[col_of(y).alias(y) for y in ys], *extra)
 
 
 def series_split(df: DataFrame, series: str, x: str, unknown: str = "Unknown") -> DataFrame:

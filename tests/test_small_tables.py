@@ -193,3 +193,8 @@ def test_register_tables_for_sql(spark):
 def test_join_key_reasons(sample, population):
     rows = {(r["left_column"], r["right_column"]): list(r["reasons"]) for r in J.suggest_keys(sample, population).collect()}
     assert rows[("gemeinde", "gemeinde")] == ["same_name", "shared_roles:category,municipality", "value_overlap"]
+
+
+def test_chart_frame_with_series(spark, sample):
+    rows = CH.chart_frame(sample, "year", ["value"], tiebreak=["gemeinde"], limit=2, series="epoche").collect()
+    assert [(r["x"], r["value"], r["series"]) for r in rows] == [(2023, 10, "Roman"), (2024, 5, "Roman")]
