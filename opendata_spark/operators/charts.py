@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opendata_spark.functions.columns import col_of
+from opendata_spark.functions.labels import decode
 from opendata_spark.operators.filters import where
 
 CHART_LIMIT = 1000
@@ -40,12 +41,13 @@ def chart_frame(
     return rows.orderBy(*order).limit(limit).select(col_of(x).alias("x"), *[col_of(y).alias(y) for y in ys], *extra)
 
 
-def series_split(df: DataFrame, series: str, x: str, unknown: str = "Unknown") -> DataFrame:
-    """Rows per (series, x): the series text as stored, ``unknown`` for NULL;
-    rows without x are dropped."""
-    named = df.filter(col_of(x).isNotNull()).select(
-        F.coalesce(col_of(series).cast("string"), F.lit(unknown)).alias("series"), col_of(x).alias(x)
-    )
+def series_split(
+    df: DataFrame, series: str, x: str, unknown: str = "Unknown", labels: dict[str, str] | None = None
+) -> DataFrame:
+    """Rows per (series, x): the series text as stored (or its label from
+    ``labels``), ``unknown`` for NULL; rows without x are dropped."""
+    name = decode(series, labels) if labels else col_of(series).cast("string")
+    named = df.filter(col_of(x).isNotNull()).select(F.coalesce(name, F.lit(unknown)).alias("series"), col_of(x).alias(x))
     return named.groupBy("series", x).agg(F.count(F.lit(1)).alias("record_count")).orderBy("series", x)
 
 

@@ -198,3 +198,9 @@ def test_join_key_reasons(sample, population):
 def test_chart_frame_with_series(spark, sample):
     rows = CH.chart_frame(sample, "year", ["value"], tiebreak=["gemeinde"], limit=2, series="epoche").collect()
     assert [(r["x"], r["value"], r["series"]) for r in rows] == [(2023, 10, "Roman"), (2024, 5, "Roman")]
+
+
+def test_series_split_with_labels(spark):
+    df = spark.createDataFrame([("F", 2020), ("M", 2020), (None, 2021), ("x", None)], "sex string, year int")
+    rows = CH.series_split(df, "sex", "year", labels={"F": "Female", "M": "Male"}).collect()
+    assert [(r["series"], r["year"], r["record_count"]) for r in rows] == [("Female", 2020, 1), ("Male", 2020, 1), ("Unknown", 2021, 1)]
