@@ -381,11 +381,6 @@ def top_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.top_values(observations(spark, tables_dir), k=10)
 
 
-def profile_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-column profile of the observations in one result."""
-    return P.profile(observations(spark, tables_dir), max_columns=80, k=10)
-
-
 def schema_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Semantic roles of every observation column, from names and types."""
     return R.roles_frame(spark, observations(spark, tables_dir))
@@ -581,3 +576,30 @@ def late_arrivals_by_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
         P.rounded_percent(late, F.count(F.lit(1))).alias("late_percent"),
         F.round(F.max(delay) / F.lit(3_600_000_000.0), 3).alias("max_delay_hours"),
     )
+
+
+NUMERIC_COLUMNS = ("obs_id", "year", "bfs_nr", "lon", "lat", "coord_e_ch", "coord_n_ch", "value")
+
+PROFILE_DATASET_SQL = f"""
+WITH s AS ({INSPECT_TABLE_SCHEMA_SQL}),
+m AS ({MISSING_COUNTS_SQL}),
+d AS ({DISTINCT_COUNTS_SQL}),
+n AS ({" UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(MIN({c}) FILTER (WHERE NOT isnan({c})) AS DOUBLE) AS min_value, "
+    f"CAST(MAX({c}) FILTER (WHERE NOT isnan({c})) AS DOUBLE) AS max_value, "
+    f"AVG({c}) FILTER (WHERE NOT isnan({c})) AS avg_value FROM observations"
+    for c in NUMERIC_COLUMNS
+)}),
+t AS (SELECT column_name, list({{'value': value, 'count': count}} ORDER BY rank) AS top_values FROM ({TOP_VALUES_SQL})
+      GROUP BY column_name)
+SELECT s.position, s.column_name, s.data_type, d.rows, m.missing_count, m.missing_percent, d.distinct_count,
+       n.min_value, n.max_value, n.avg_value, t.top_values
+FROM s JOIN m ON m.column_name = s.column_name JOIN d ON d.column_name = s.column_name
+LEFT JOIN n ON n.column_name = s.column_name LEFT JOIN t ON t.column_name = s.column_name
+ORDER BY s.position
+"""
+
+
+def profile_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-column profile of the observations in one result."""
+    return P.profile(observations(spark, tables_dir), max_columns=80, k=10)

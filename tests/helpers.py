@@ -40,14 +40,14 @@ def norm(v, digits: int = 6):
         return round(v, digits) + 0.0
     if isinstance(v, decimal.Decimal):
         return round(float(v), digits)
+    if hasattr(v, "asDict"):
+        return norm(v.asDict(), digits)
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, digits) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x, digits)) for k, x in v.items()))
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
-    if hasattr(v, "asDict"):
-        return tuple(norm(x, digits) for x in v)
     return v
 
 
