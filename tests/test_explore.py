@@ -33,3 +33,14 @@ def test_dashboard_frames(spark, tables_dir):
     long = explore.dashboard_frames(spark, tables_dir)
     assert long.columns == ["frame", "label", "x", "y"]
     assert {r["frame"] for r in long.select("frame").distinct().collect()} >= {"profile", "time_counts", "map"}
+
+
+def test_command_line_runner(tmp_path):
+    from opendata_spark.__main__ import jobs, main
+    from conftest import SF
+
+    names = jobs()
+    assert "observations.profile_dataset" in names and "streams.stream_daily_counts" in names
+    assert "observations.observations" not in names
+    assert main(["run", "observations.row_count", SF, str(tmp_path / "out")]) == 0
+    assert main(["run", "no.such_job", SF, str(tmp_path / "x")]) == 2
