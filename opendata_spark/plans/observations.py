@@ -603,3 +603,9 @@ ORDER BY s.position
 def profile_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-column profile of the observations in one result."""
     return P.profile(observations(spark, tables_dir), max_columns=80, k=10)
+
+
+def profile_dataset_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-column profile for very large tables: sketched distinct counts in the one
+    statistics pass, values counted only for the columns that get top values."""
+    return P.profile(observations(spark, tables_dir), max_columns=80, k=10, approx=True)
