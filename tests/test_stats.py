@@ -150,3 +150,15 @@ def test_positions_split_a_hot_first_column(spark, monkeypatch):
     got = sorted((r["position"], r["t"], r["id"]) for r in out.collect())
     expected = [(k + 1, t, i) for k, (t, i) in enumerate(sorted(rows))]
     assert got == expected
+
+
+def test_ordered_operators_on_text_with_a_shared_prefix(spark, monkeypatch):
+    monkeypatch.setattr(O, "MIN_ROWS_PER_BUCKET", 1)
+    # Made-up keys: most share the prefix "https://data.example/" and differ only later.
+    keys = [f"https://data.example/{i:04d}" for i in range(400)] + ["a", "zz", "https://data.example/"]
+    df = spark.createDataFrame([(k, len(k)) for k in keys], "k string, n int")
+    prev = O.previous_values(df, "k", ["n"], buckets=32).toPandas()
+    prev = prev.set_index("k").loc[sorted(keys, key=lambda s: s.encode())]
+    assert prev.previous_n.iloc[1:].tolist() == prev.n.iloc[:-1].tolist() and pd.isna(prev.previous_n.iloc[0])
+    totals = O.running_total(df, ["k"], "n", buckets=32).toPandas().set_index("k").loc[sorted(keys, key=lambda s: s.encode())]
+    assert totals.running_total.tolist() == totals.n.cumsum().tolist()
