@@ -42,3 +42,28 @@ def test_format_and_separator_rules():
     assert format_of("a.TSV") == "csv" and format_of("a.dat", ".CSV") == "csv" and format_of("a.json", "csv") == "csv"
     assert format_of("a.ndjson") == "json" and format_of("a", "parquet") == "parquet" and format_of("a.xlsx") == "unsupported"
     assert sniff_separator("a;b;c") == ";" and sniff_separator("a\tb|c") == "\t" and sniff_separator("abc") == ","
+
+
+def test_json_records_round_trip(spark):
+    import datetime
+    import json
+    import math
+
+    from opendata_spark.functions.columns import json_record
+
+    rng = random.Random(11)
+    specials = [float("nan"), float("inf"), float("-inf"), None, 0.0, -0.0, 1e-9, 1e300, 12.5]
+    texts = ["Zürich", 'quote " and \\ backslash', "tab\there", "中文", None, ""]
+    rows = [
+        (i, rng.choice(texts), rng.choice(specials), datetime.datetime(2024, 1, 1, 0, 0, 0, rng.randint(0, 999999)))
+        for i in range(200)
+    ]
+    df = spark.createDataFrame(rows, "id long, name string, v double, ts timestamp_ntz")
+    out = df.select("id", json_record(df.schema, ["id", "name", "v", "ts"]).alias("r")).collect()
+    by_id = {r[0]: r for r in rows}
+    for r in out:
+        rec = json.loads(r["r"])
+        src = by_id[r["id"]]
+        assert rec["name"] == src[1]
+        assert rec["v"] == (None if src[2] is None or not math.isfinite(src[2]) else src[2])
+        assert rec["ts"] == src[3].strftime("%Y-%m-%dT%H:%M:%S.%f")
