@@ -72,56 +72,63 @@ def prefix_sets(texts: DataFrame, n: int, percent: int, most_common: int) -> Dat
                 at = np.minimum(np.searchsorted(shingles, own), len(shingles) - 1)
                 rank = np.where(shingles[at] == own, counts[at], 0)
             prefix = own[np.lexsort((own, rank))[: size + (-percent * size // 100) + 1]]
-            yield doc_id, text_hash, size, set_id(own), prefix, np.bincount(own & (SKETCH - 1), minlength=SKETCH)
+            yield doc_id, text_hash, size, set_id(own), prefix, np.minimum(np.bincount(own & (SKETCH - 1), minlength=SKETCH), 32767).astype(np.int16)
 
     flat = texts.select(F.col("doc_id").cast("string"), "key.text_hash", "text")
-    schema = "doc_id string, text_hash long, n_shingles long, set_id binary, prefix array<long>, sketch array<int>"
+    schema = "doc_id string, text_hash long, n_shingles long, set_id binary, prefix array<long>, sketch array<smallint>"
     found = map_rows(flat, sets, schema).withColumn("doc_id", F.col("doc_id").cast(texts.schema["doc_id"].dataType))
     return found.withColumn("key", F.struct("doc_id", "text_hash"))
 
 
 def in_blocks(members: DataFrame, group: str, member: str, block: int = BLOCK) -> DataFrame:
-    """Deals ``members`` out so that any two of a ``group`` meet in a task, whatever its size.
+    """Deals ``members`` (with the ``size`` of their group) out so that any two of a group meet in a task.
 
     A group is cut into blocks, and each pair of blocks is a task of its own; a
     group of at most ``block`` members is one block."""
-    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
     blocks = F.ceil(F.col("size") / block).cast("int")
-    cut = members.join(sizes, group).withColumn("own", F.pmod(F.xxhash64(member), blocks).cast("int"))
+    cut = members.withColumn("own", F.pmod(F.xxhash64(member), blocks).cast("int"))
     dealt = cut.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     dealt = dealt.withColumn("task", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")))
-    return dealt.drop("size", "own", "other").repartition("task").sortWithinPartitions("task")
+    return dealt.drop("size", "own", "other", group).repartition("task").sortWithinPartitions("task")
 
 
-def links_by_task(dealt: DataFrame, member: str, linked: Callable[[pd.DataFrame], Iterator[tuple[int, np.ndarray]]]) -> DataFrame:
-    """Edges ``a``, ``b`` that connect the members of each task as ``linked`` does, and no more than that takes.
+def with_sizes(members: DataFrame, group: str) -> DataFrame:
+    """``members`` of groups of at least two, with the ``size`` of their group."""
+    return members.join(members.groupBy(group).agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1), group)
 
-    ``linked`` gives for one row after the other the later rows that it is linked with."""
+
+def links_by_task(
+    dealt: DataFrame, member: str, kind: str, linked: Callable[[pd.DataFrame, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
+) -> DataFrame:
+    """Edges ``a``, ``b`` that connect what ``linked`` finds connected, at most one for each row.
+
+    ``linked`` takes rows of whole tasks and where each task starts, and gives the
+    row numbers of linked pairs."""
 
     def tasks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
         for frame in frames:
             frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
-            starts = np.flatnonzero(np.diff(frame["task"].to_numpy(), prepend=frame["task"].iloc[0] - 1 if len(frame) else 0))
-            for start, end in zip(starts, starts[1:], strict=False):
-                yield from edges(frame.iloc[start:end])
-            rest = frame.iloc[starts[-1] :] if len(starts) else frame
+            last = frame["task"].to_numpy() == frame["task"].iloc[-1] if len(frame) else np.zeros(0, bool)
+            yield from edges(frame[~last])
+            rest = frame[last]
         if rest is not None:
             yield from edges(rest)
 
     def edges(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         if len(rows) < 2:
             return
-        names, label, out = rows[member].to_numpy(), np.arange(len(rows)), []
-        for i, others in linked(rows):
-            for j in others:
-                if label[i] != label[j]:
-                    label[label == label[j]] = label[i]
-                    out.append((names[i], names[j]))
-        if out:
-            yield pd.DataFrame(out, columns=["a", "b"])
+        label = np.arange(len(rows))
+        for a, b in linked(rows, np.flatnonzero(np.diff(rows["task"].to_numpy(), prepend=rows["task"].iloc[0] - 1))):
+            while (label[a] != label[b]).any():
+                low = np.minimum(label[a], label[b])
+                np.minimum.at(label, label[a], low)
+                np.minimum.at(label, label[b], low)
+                label = label[label]
+        names, hung = rows[member].to_numpy(), np.flatnonzero(label != np.arange(len(rows)))
+        yield pd.DataFrame({"a": names[hung], "b": names[label[hung]]})
 
-    return dealt.mapInPandas(tasks, "a binary, b binary")
+    return dealt.mapInPandas(tasks, f"a {kind}, b {kind}")
 
 
 def similar_documents(documents: DataFrame, n: int = 3, percent: int = 90, most_common: int = 1_000_000) -> DataFrame:
@@ -137,56 +144,66 @@ def similar_documents(documents: DataFrame, n: int = 3, percent: int = 90, most_
     sets = written(prefix_sets(texts, n, percent, most_common), "shingle-sets")
     classes = sets.where(F.col("prefix").isNotNull()).dropDuplicates(["set_id"])
 
-    # Sets with the same prefix and size form a group; its sketch bounds those of all members.
+    # Sets with the same prefix and size form a group; its sketch bounds those of all members. In this
+    # step 64 bits name a set or group: should two share a name, that adds a comparison and changes no result.
     ceiling = F.array(*[F.max(F.get("sketch", F.lit(i))) for i in range(SKETCH)])
-    member = classes.select("set_id", "n_shingles", "prefix", "sketch").withColumn("prefix_id", F.unhex(F.md5(F.to_json("prefix").cast("binary"))))
-    groups = member.groupBy("prefix_id", "n_shingles").agg(
-        F.min("set_id").alias("group"), F.first("prefix").alias("prefix"), ceiling.alias("sketch")
+    member = classes.select("set_id", "n_shingles", "prefix", "sketch", F.xxhash64("prefix", "n_shingles").alias("group"))
+    groups = member.groupBy("group").agg(
+        F.first("n_shingles").alias("n_shingles"), F.first("prefix").alias("prefix"), ceiling.alias("sketch")
     )
     groups = written(groups, "prefix-groups")
-    postings = groups.select("group", F.posexplode("prefix").alias("place", "shingle"))
-    shared = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("shingle")
-    postings = postings.join(shared, "shingle", "left_semi").join(groups.select("group", "n_shingles", "sketch"), "group")
-
-    def may_match(rows: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
-        size, place = rows["n_shingles"].to_numpy(), rows["place"].to_numpy()
-        sketch = np.stack(rows["sketch"].to_numpy())
-        for i in range(len(rows) - 1):
-            needed = percent * (size[i] + size[i + 1 :])
-            rest = np.minimum(size[i] - place[i], size[i + 1 :] - place[i + 1 :]) + np.minimum(place[i], place[i + 1 :])
-            bound = np.minimum(rest, np.minimum(sketch[i], sketch[i + 1 :]).sum(axis=1))
-            yield i, i + 1 + np.flatnonzero((100 + percent) * bound >= needed)
-
-    met = links_by_task(in_blocks(postings, "shingle", "group"), "group", may_match)
-    same = member.join(groups.select("prefix_id", "n_shingles", "group"), ["prefix_id", "n_shingles"]).select(
-        F.col("set_id").alias("a"), F.col("group").alias("b")
-    )
-    clusters = connected_components(met.union(same)).withColumnRenamed("vertex", "set_id")
+    postings = with_sizes(groups.select("group", F.explode("prefix").alias("shingle")), "shingle")
+    postings = postings.join(groups.select("group", "n_shingles", "sketch"), "group")
+
+    def may_match(rows: pd.DataFrame, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        size, sketch = rows["n_shingles"].to_numpy(), np.stack(rows["sketch"].to_numpy())
+        ends = np.repeat(np.append(starts[1:], len(rows)), np.diff(starts, append=len(rows)))
+        # Each row with the next of its task, then with the one after it, and so on.
+        row, ahead = np.arange(len(rows)), 1
+        while len(row := row[row + ahead < ends[row]]):
+            needed = percent * (size[row] + size[row + ahead])
+            near = row[(100 + percent) * np.minimum(size[row], size[row + ahead]) >= needed]
+            bound = np.minimum(sketch[near], sketch[near + ahead]).sum(axis=1, dtype=np.int64)
+            # A sketch counts up to 32,767 in each part; sets beyond that are always compared.
+            full = sketch[near].max(axis=1, initial=0) == 32767
+            near = near[full | ((100 + percent) * bound >= percent * (size[near] + size[near + ahead]))]
+            yield near, near + ahead
+            ahead += 1
+
+    met = links_by_task(in_blocks(postings, "shingle", "group"), "group", "long", may_match)
+    vertex = F.xxhash64(F.lit("set"), "set_id")
+    same = member.select(vertex.alias("a"), F.col("group").alias("b"))
+    met = written(met, "group-links")
+    several = met.select("a").union(met.select("b")).union(member.groupBy("group").count().where("count > 1").select("group"))
+    clusters = connected_components(met.union(same.join(several.distinct().withColumnRenamed("a", "b"), "b", "left_semi").select("a", "b")))
+    clusters = clusters.withColumnRenamed("vertex", "name")
 
     # The members' whole sets, made from one text of each.
-    chosen = classes.select("key", "set_id").join(clusters, "set_id").select("key", "component")
+    chosen = classes.select("key", vertex.alias("name")).join(clusters, "name").select("key", "component")
     whole = texts.join(chosen, "key").select("component", "text")
     expanded = map_rows(
         whole,
         lambda rows: ((c, set_id(s), s.tobytes()) for c, s in ((c, shingle_set(t, n)) for c, t in rows)),
-        "component binary, set_id binary, shingles binary",
+        "component long, set_id binary, shingles binary",
     )
     expanded = written(expanded.dropDuplicates(["set_id"]), "candidate-sets")
 
-    def match(rows: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
-        own = [np.frombuffer(s, np.int64) for s in rows["shingles"]]
-        size = np.array([len(s) for s in own])
-        names, every = np.unique(np.concatenate(own), return_inverse=True)
-        ends = np.cumsum(size)
-        marked = np.zeros(len(names), np.int64)
-        for i in range(len(own) - 1):
-            mine = every[ends[i] - size[i] : ends[i]]
-            marked[mine] = 1
-            overlap = np.add.reduceat(marked[every[ends[i] :]], ends[i:-1] - ends[i])
-            marked[mine] = 0
-            yield i, i + 1 + np.flatnonzero((100 + percent) * overlap >= percent * (size[i] + size[i + 1 :]))
-
-    links = links_by_task(in_blocks(expanded, "component", "set_id"), "set_id", match)
+    def match(rows: pd.DataFrame, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for start, end in zip(starts, np.append(starts[1:], len(rows)), strict=True):
+            own = [np.frombuffer(s, np.int64) for s in rows["shingles"].iloc[start:end]]
+            size = np.array([len(s) for s in own])
+            names, every = np.unique(np.concatenate(own), return_inverse=True)
+            ends = np.cumsum(size)
+            marked = np.zeros(len(names), np.int64)
+            for i in range(len(own) - 1):
+                mine = every[ends[i] - size[i] : ends[i]]
+                marked[mine] = 1
+                overlap = np.add.reduceat(marked[every[ends[i] :]], ends[i:-1] - ends[i])
+                marked[mine] = 0
+                others = np.flatnonzero((100 + percent) * overlap >= percent * (size[i] + size[i + 1 :]))
+                yield np.full(len(others), start + i), start + i + 1 + others
+
+    links = links_by_task(in_blocks(with_sizes(expanded, "component"), "component", "set_id"), "set_id", "binary", match)
     found = connected_components(links).withColumnRenamed("vertex", "set_id")
     located = sets.select("key", "doc_id", "n_shingles", "set_id").join(found, "set_id", "left")
     located = written(located.withColumn("component", F.coalesce("component", "set_id")), "similar-sets")
