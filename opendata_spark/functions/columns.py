@@ -60,7 +60,7 @@ def is_finite(c: str | Column) -> Column:
 
 
 # A plain decimal number: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def as_number(c: str | Column) -> Column:

@@ -30,7 +30,7 @@ def latest_rows(df: DataFrame, key: str | Sequence[str], order: Sequence[str | C
     """
     keys = [key] if isinstance(key, str) else list(key)
     order_cols = [col_of(o) if isinstance(o, str) else o for o in order]
-    ordering = order_cols[0] if len(order_cols) == 1 else F.struct(*order_cols)
+    ordering = F.struct(*order_cols)  # never null itself, so a key whose rows all lack an order value keeps one
     aggs = [F.max_by(F.struct(*[col_of(c) for c in df.columns]), ordering).alias("_row")]
     if count_name:
         aggs.append(F.count(F.lit(1)).alias(count_name))
@@ -57,7 +57,7 @@ def upsert_latest(
     keys = [key] if isinstance(key, str) else list(key)
     values = [c for c in merged.columns if c != count_name]
     order_cols = [col_of(o) if isinstance(o, str) else o for o in order]
-    ordering = order_cols[0] if len(order_cols) == 1 else F.struct(*order_cols)
+    ordering = F.struct(*order_cols)
     best = merged.groupBy(*[col_of(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(
         F.max_by(F.struct(*[col_of(c) for c in values]), ordering).alias("_row"),
         F.sum(count_name).cast("long").alias(count_name),

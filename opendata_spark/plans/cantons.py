@@ -106,7 +106,8 @@ WITH a(alias, abbr) AS (VALUES {STRICT_ALIASES_SQL}),
 n AS (SELECT a.abbr AS abbreviation, SUM(value) FILTER (WHERE NOT isnan(value)) AS numerator
       FROM observations o JOIN a ON upper(trim(o.canton, ' ')) = a.alias
       WHERE o.year = 2024 AND a.abbr <> 'CH' GROUP BY 1),
-t AS (SELECT bfs_nr, jahr, kanton, MAX(population) AS p FROM population WHERE jahr = 2024 GROUP BY 1, 2, 3),
+t AS (SELECT kanton, population AS p FROM population WHERE jahr = 2024 AND population IS NOT NULL
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY bfs_nr ORDER BY population DESC, kanton) = 1),
 d AS (SELECT kanton AS abbreviation, SUM(p) AS denominator FROM t GROUP BY 1),
 r AS (SELECT n.abbreviation, numerator, denominator,
              CASE WHEN denominator = 0 THEN NULL ELSE numerator * 100000.0 / denominator END AS rate
@@ -133,7 +134,9 @@ def canton_rate_ranking(spark: SparkSession, tables_dir: str, year: int = CANTON
         .agg(F.sum("v").alias("numerator"))
     )
     pop = read_table(spark, tables_dir, "population").filter(F.col("jahr") == year)
-    per_town = pop.groupBy("bfs_nr", "jahr", "kanton").agg(F.max("population").alias("p"))
+    largest = F.min(F.struct((-F.col("population")).alias("less"), "kanton")).alias("largest")
+    per_town = pop.where(F.col("population").isNotNull()).groupBy("bfs_nr").agg(largest)
+    per_town = per_town.select("largest.kanton", (-F.col("largest.less")).alias("p"))
     den = per_town.groupBy(F.col("kanton").alias("abbreviation")).agg(F.sum("p").alias("denominator"))
     rate = F.try_divide(F.col("numerator") * F.lit(100000.0), F.col("denominator"))
     joined = num.join(den, "abbreviation").withColumn("rate", rate)

@@ -70,6 +70,8 @@ def output_root(spark: SparkSession) -> str:
     checkpoint = _conf(spark, CHECKPOINT_CONF) or spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint.rstrip("/") + "/opendata"
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     warehouse = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
     return warehouse.rstrip("/") + "/opendata"
 

@@ -47,7 +47,9 @@ def json_safe(df: DataFrame) -> DataFrame:
 def _write(df: DataFrame, fmt: str, path: str) -> None:
     writer = df.write.mode("errorifexists")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(
+            header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        ).csv(path)
     elif fmt == "json":
         writer.option("ignoreNullFields", False).json(path)
     else:

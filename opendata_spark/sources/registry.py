@@ -31,8 +31,8 @@ REGISTRY_SCHEMA = StructType(
 def parse_metadata(c: str = "metadata"):
     """JSON object text to map<string,string>; non-string values keep their JSON
     text, JSON null is NULL; NULL, invalid or non-object text gives an empty map."""
-    parsed = F.from_json(F.col(c), "map<string,string>", {"mode": "PERMISSIVE"})
-    is_object = F.trim(F.col(c)).startswith("{")
+    parsed = F.from_json(F.col(c), "map<string,string>", {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    is_object = F.btrim(F.col(c), F.lit(" \t\r\n")).startswith("{")
     return F.coalesce(F.when(is_object, parsed), F.create_map().cast("map<string,string>"))
 
 

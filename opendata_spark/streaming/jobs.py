@@ -153,33 +153,12 @@ def start_daily_counts_windowed(
 DEDUPED_COLUMNS = ["obs_id", "dataset_id", "bfs_nr", "value", "recorded_at", "ingested_at"]
 
 
-def _first_copies(key: str):
-    def keep(batches):
-        seen: set = set()
-        for batch in batches:
-            ids = batch[key]
-            new = ~ids.isin(seen) & ~ids.duplicated()
-            seen.update(ids[new].tolist())
-            yield batch[new]
-
-    return keep
-
-
-def drop_local_copies(stream: DataFrame, key: str) -> DataFrame:
-    """Drop repeats of a key within each task before any shuffle (a stateless
-    map-side pass over Arrow batches). Streaming de-duplication has no partial
-    step of its own, so without this all copies of a hot key in a micro-batch
-    would be shuffled to one task."""
-    return stream.mapInPandas(_first_copies(key), stream.schema)
-
-
-def start_dedupe(stream: DataFrame, root: str, available_now: bool = True, local_pass: bool = True) -> StreamingQuery:
+def start_dedupe(stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
     """Append each delivery id once to a Parquet table (file sink, exactly once).
 
-    Copies within a task are dropped first (``drop_local_copies``); the seen ids
-    live in the streaming state store, so a repeat arriving any time later is
+    The seen ids live in the streaming state store, so a repeat arriving any time later is
     still dropped. Use the RocksDB state store provider when the id set is large."""
-    rows = drop_local_copies(stream, "obs_id") if local_pass else stream
+    rows = stream
     writer = (
         rows.dropDuplicates(["obs_id"])
         .writeStream.format("parquet")

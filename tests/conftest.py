@@ -11,20 +11,9 @@ import tempfile
 
 import pytest
 
+from helpers import TABLE_SETS
 from opendata_spark.session import build_session, ship_package
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def tables(name: str) -> str:
-    return os.path.join(DATA_ROOT, name)
-
-
-SF = tables("sf0.01")
-ODD = tables("odd")
-TABLE_SETS = [SF, ODD] if os.path.isdir(ODD) else [SF]
-
-
 @pytest.fixture(scope="session")
 def spark():
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")

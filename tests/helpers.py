@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import decimal
 import math
+import os
 
 import duckdb
 import pandas as pd
@@ -21,6 +22,18 @@ TABLE_NAMES = (
 )
 
 
+DATA_ROOT = os.environ["TEST_DATA_DIR"]
+
+
+def tables(name: str) -> str:
+    return os.path.join(DATA_ROOT, name)
+
+
+SF = tables("sf0.01")
+ODD = tables("odd")
+TABLE_SETS = [SF, ODD] if os.path.isdir(ODD) else [SF]
+
+
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLE_NAMES:
@@ -36,7 +49,7 @@ def sql_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 def norm(v, digits: int = 6):
     if isinstance(v, float):
         if math.isnan(v):
-            return None
+            return "NaN"
         return round(v, digits) + 0.0
     if isinstance(v, decimal.Decimal):
         return round(float(v), digits)

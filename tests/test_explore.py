@@ -37,7 +37,7 @@ def test_dashboard_frames(spark, tables_dir):
 
 def test_command_line_runner(tmp_path):
     from opendata_spark.__main__ import jobs, main
-    from conftest import SF
+    from helpers import SF
 
     names = jobs()
     assert "observations.profile_dataset" in names and "streams.stream_daily_counts" in names

@@ -158,13 +158,13 @@ def test_births_upsert_late_older_revision_and_restart(spark, tmp_path):
 
 
 def tables_dir_of(spark):
-    from conftest import SF
+    from helpers import SF
 
     return SF
 
 
 def test_incremental_ingest_over_several_batches_with_restart(spark, tmp_path):
-    from conftest import SF
+    from helpers import SF
 
     from opendata_spark.plans import files
 

@@ -182,7 +182,7 @@ def test_analyze_table(sample):
 
 
 def test_register_tables_for_sql(spark):
-    from conftest import SF
+    from helpers import SF
 
     from opendata_spark.sources.tables import register_tables
 
