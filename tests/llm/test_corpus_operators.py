@@ -47,8 +47,8 @@ def by_id(df):
 
 def test_shared_lines_stay_in_the_smallest_id(documents):
     found = by_id(line_dedup.drop_shared_lines(documents))
-    assert found[15]["n_dropped"] == 0 and "A shared line here" in found[15]["text"]
-    assert found[16]["text"].startswith("x\nw") and found[16]["n_lines"] == 3
+    assert found[15]["n_dropped"] == 1 and "A shared line here" in found[15]["text"]
+    assert found[16]["text"] == "x" and found[16]["n_lines"] == 3
     assert found[17]["n_lines"] == 1 and found[17]["text"] == ""
     assert found[12]["text"] == "" and found[0]["n_dropped"] == 0
 
