@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import bisect
 import os
-import re
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -27,40 +27,49 @@ from opendata_spark.session import ship_package
 from opendata_spark.sources.tables import read_table
 
 CAPACITY = 1024
-END_ID = 2
+END = (2).to_bytes(4, "little")  # the id that closes every document
 #: How this kind of vocabulary cuts text before it merges bytes.
 PIECES = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
-UNEVEN = re.compile(r"\s |\s$| \s")
 Bin = tuple[int, ...]
 
 
-class Encoder:
-    """Token ids of texts, from a byte-level vocabulary stored as ranks.
+class Uneven(Exception):
+    """A word touches further white space, with which it could share a token."""
 
-    A word's ids do not depend on its neighbours, so they are kept and looked up
-    for the next texts."""
 
-    def __init__(self, ranks: dict[bytes, int], end_of_text: int, keep: int = 200_000):
+class Encoder(dict):
+    """Token ids of texts, as little-endian 32-bit numbers, from a byte-level vocabulary stored as ranks.
+
+    A word's ids do not depend on its neighbours, so this dictionary keeps them by
+    word (each with the space before it) for the next texts."""
+
+    def __init__(self, ranks: dict[bytes, int], end_of_text: int, keep: int = 500_000):
         self.encoding = tiktoken.Encoding(
             "ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": end_of_text}
         )
-        self.known: dict[str, np.ndarray] = {}
         self.keep = keep
 
-    def ids(self, text: str) -> np.ndarray:
+    def encoded(self, text: str) -> bytes:
+        ids = self.encoding.encode(text, allowed_special="all") if "<|" in text else self.encoding.encode_ordinary(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise Uneven
+        ids = self[word] = self.encoded(f" {word}")
+        return ids
+
+    def ids(self, text: str) -> bytes:
         text = text.encode("utf-8", "replace").decode()
-        if UNEVEN.search(text):  # several white spaces in a row can form one token
-            return np.array(self.encoding.encode(text, allowed_special="all"), np.uint32)
-        if len(self.known) > self.keep:
-            self.known.clear()
+        if len(self) > self.keep:
+            self.clear()
         first, *others = text.split(" ")
-        parts = []
-        for word in [first, *[f" {w}" for w in others]]:
-            ids = self.known.get(word)
-            if ids is None:
-                ids = self.known[word] = np.array(self.encoding.encode(word, allowed_special="all"), np.uint32)
-            parts.append(ids)
-        return np.concatenate(parts)
+        if first[-1:].isspace() or (others and not first):
+            return self.encoded(text)
+        try:
+            return self.encoded(first) + b"".join(map(self.__getitem__, others))
+        except Uneven:
+            return self.encoded(text)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -150,11 +159,11 @@ def tokenize(documents: DataFrame, vocabulary: str, capacity: int = CAPACITY, wi
         if not hasattr(ranks, "encoder"):
             ranks.encoder = Encoder(ranks.value, len(ranks.value))
         for doc_id, text in rows:
-            ids = np.append(ranks.encoder.ids(text or ""), np.uint32(END_ID)).astype("<u4")
-            for piece, (start, length) in enumerate(cut(len(ids), capacity)):
-                own = ids[start : start + length]
-                row = doc_id, piece, start, length, zlib.crc32(own.tobytes())
-                yield (*row, own.astype(np.int32)) if with_ids else row
+            ids = ranks.encoder.ids(text or "") + END
+            for piece, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
+                own = ids[4 * start : 4 * (start + length)]
+                row = doc_id, piece, start, length, zlib.crc32(own)
+                yield (*row, np.frombuffer(own, "<i4")) if with_ids else row
 
     schema = "doc_id string, piece int, start long, length long, ids_crc32 long"
     flat = documents.select(F.col("doc_id").cast("string"), "text")
