@@ -101,6 +101,8 @@ def repeats_in_groups(segments: DataFrame, window: int) -> DataFrame:
             yield from tree(rest)
 
     def tree(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        _, which, sizes = np.unique(rows["gram"].to_numpy(), return_inverse=True, return_counts=True)
+        rows = rows[sizes[which] > 1]
         # Whole groups at a time, as many as make about one group of full size.
         cuts = np.flatnonzero(np.diff(rows["gram"].to_numpy())) + 1
         at = 0
@@ -148,6 +150,8 @@ def drop_repeated_passages(documents: DataFrame, window: int = 35, gram: int = G
 
     segments = written(all_segments(texts, window, gram), "segments")
     shared = segments.groupBy("gram").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1).select("gram")
+    # As a table of its own it is joined by its size, and a very common n-gram is split over several tasks.
+    shared = written(shared, "shared-grams")
     wanted = segments.join(shared, "gram", "left_semi").select(key, F.struct("start", "n", "gram").alias("segment"))
     wanted = wanted.groupBy("key").agg(F.collect_set("segment").alias("segments"))
 
@@ -168,11 +172,11 @@ def drop_repeated_passages(documents: DataFrame, window: int = 35, gram: int = G
     )
     different = written(different, "different-segments")
     copied = different.where("copies > 1").select("segment", F.lit(0).cast("long").alias("first"), F.col("n").alias("end"))
-    sizes = different.groupBy("gram").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
-    small, large = sizes.where(F.col("size") <= GROUP), sizes.where(F.col("size") > GROUP)
+    large = different.groupBy("gram").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > GROUP).select("gram")
+    large = written(large, "large-groups")
     repeated = (
-        copied.union(repeats_in_groups(different.join(small, "gram"), window))
-        .union(repeats_one_by_one(different.join(large, "gram"), window))
+        copied.union(repeats_in_groups(different.join(large, "gram", "left_anti"), window))
+        .union(repeats_one_by_one(different.join(large, "gram", "left_semi"), window))
         .groupBy("segment")
         .agg(F.collect_set(F.struct("first", "end")).alias("runs"))
     )
