@@ -3,9 +3,11 @@
 All texts are made up for these tests.
 """
 
+import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from opendata_spark.llm import (
     decontamination,
@@ -106,6 +108,18 @@ def test_bins_hold_every_piece_once():
     assert packing.cut(2500, 1024) == [(0, 452), (452, 1024), (1476, 1024)]
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the vocabulary files")
+def test_token_ids_equal_those_of_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    ranks = packing.read_ranks(f"{folder}/byte_bpe_50k.tiktoken")
+    encoder, whole = packing.Encoder(ranks, len(ranks), keep=50), Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    spaced = [" a b", "a  b", "a\n b", "a \nb", "a ", "\n", "\na b\n", "\u00a0 a", "a <|endoftext|> b", "it's 12%%% é"]
+    for text in [*(t or "" for t in made_up_texts()), *spaced]:
+        assert np.frombuffer(encoder.ids(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_pieces_fill_sequences_without_gaps(spark):
     rows = [(i, i % 3, 1 + i * 37 % 1024) for i in range(300)]
     pieces = spark.createDataFrame([*rows, rows[0]], "doc_id long, piece int, length long")
