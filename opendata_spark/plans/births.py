@@ -109,8 +109,8 @@ def linear_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
 SEX_LABELS = {"F": "Female", "M": "Male", "_T": "Total"}
 
 DECODE_VALUE_LABELS_SQL = f"""
-WITH age(code, label) AS (VALUES {", ".join(f"('{k}', '{v}')" for k, v in L.column_labels("age_mother").items())}),
-sex(code, label) AS (VALUES {", ".join(f"('{k}', '{v}')" for k, v in L.column_labels("sex_child", SEX_LABELS).items())})
+WITH age(code, label) AS (VALUES {", ".join(f"('{k}', '{v}')" for k, v in L.age_band_labels().items())}),
+sex(code, label) AS (VALUES {", ".join(f"('{k}', '{v}')" for k, v in SEX_LABELS.items())})
 SELECT b.dataset_id, b.time_period, b.age_mother, COALESCE(age.label, b.age_mother) AS age_label,
        b.sex_child, COALESCE(sex.label, b.sex_child) AS sex_label, b.obs_value
 FROM coded_births b LEFT JOIN age ON age.code = b.age_mother LEFT JOIN sex ON sex.code = b.sex_child
@@ -124,9 +124,9 @@ def decode_value_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
         "dataset_id",
         "time_period",
         "age_mother",
-        L.decode("age_mother", L.column_labels("age_mother")).alias("age_label"),
+        L.decode("age_mother", L.age_band_labels()).alias("age_label"),
         "sex_child",
-        L.decode("sex_child", L.column_labels("sex_child", SEX_LABELS)).alias("sex_label"),
+        L.decode("sex_child", SEX_LABELS).alias("sex_label"),
         "obs_value",
     )
 

@@ -147,8 +147,7 @@ def test_heatmap_from_long_rows(spark):
 
 def test_coded_labels(spark):
     df = spark.createDataFrame([("Y30T34", 31000), ("Y35T39", 22000)], "AGE_MOTHER string, OBS_VALUE int")
-    labels = L.column_labels("AGE_MOTHER")
-    assert [r[0] for r in df.select(L.decode("AGE_MOTHER", labels)).collect()] == ["30-34 years", "35-39 years"]
+    assert [r[0] for r in df.select(L.decode("AGE_MOTHER", L.age_band_labels())).collect()] == ["30-34 years", "35-39 years"]
 
 
 def test_catalogue_text(spark):
