@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opendata_spark.llm.words import gram_hashes, map_rows, utf8, word_hashes
+from opendata_spark.llm.words import gram_hashes, map_rows, utf8, word_hashes, word_lines
 from opendata_spark.session import ship_package
 from opendata_spark.sources.tables import read_table
 
@@ -39,17 +39,19 @@ TEMPLATES = {
 }
 FAMILIES = ["none", *TEMPLATES]
 BITS = 16
-PUNCTUATION = bytes(32 if chr(c) in "!\"#$%&'()*+,/:;<=>?@[\\]^_`{|}~" else c for c in range(128)) + bytes(range(128, 256))
+SEPARATORS = bytes(c if chr(c).isalnum() or c in b"\t\n\r" else 32 for c in range(128)) + bytes(range(128, 256))
 
 
-def grams(paragraph: str) -> np.ndarray:
-    """Hashes of a paragraph's words and pairs of words, in lower case."""
-    words = word_hashes(b" ".join(w.strip(b".-") for w in utf8(paragraph).lower().translate(PUNCTUATION).split()))
-    return np.concatenate([words, gram_hashes(words, 2)])
+def grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a text's words and pairs of words, in lower case, and the line of each; a pair lies in one line."""
+    data = utf8(text).lower().translate(SEPARATORS)
+    words, line = word_hashes(data), word_lines(data)
+    inside = line[1:] == line[:-1]
+    return np.concatenate([words, gram_hashes(words, 2)[inside]]), np.concatenate([line, line[1:][inside]])
 
 
 def slots(found: np.ndarray) -> np.ndarray:
-    return np.unique(found & np.uint64((1 << BITS) - 1)).astype(np.int64)
+    return (found & np.uint64((1 << BITS) - 1)).astype(np.int64)
 
 
 def softmax(z: np.ndarray) -> np.ndarray:
@@ -64,15 +66,25 @@ class LicenceModel:
     temperature: float
     templates: dict[str, list[np.ndarray]]
 
-    def classify(self, paragraph: str, least: float, agree: float) -> tuple[str, float] | None:
-        """Family and probability of a licence notice, or None for other text."""
-        found = grams(paragraph)
-        own = slots(found)
-        p = softmax((self.weights[own].sum(axis=0) / np.sqrt(max(1, len(own))) + self.bias) / self.temperature)
-        # The unknown class takes what no family explains; the best family must still be likely against the others.
-        best = int(p[1:].argmax()) + 1
-        shared = max(float(np.isin(t, found).mean()) for t in self.templates[FAMILIES[best]])
-        return (FAMILIES[best], float(p[best])) if p[best] >= least and shared >= agree else None
+    def notices(self, text: str | None, least: float, agree: float) -> list[tuple[int, str, float]]:
+        """Line, family and probability of each licence notice in a text."""
+        found, line = grams(text)
+        if not len(found):
+            return []
+        own = np.unique(line << BITS | slots(found))
+        lines, first = np.unique(own >> BITS, return_index=True)
+        scale = np.sqrt(np.diff(first, append=len(own)))[:, None]
+        z = np.add.reduceat(self.weights[own & ((1 << BITS) - 1)], first) / scale + self.bias
+        p = softmax(z / self.temperature)
+        best = p[:, 1:].argmax(axis=1) + 1
+        out = []
+        for i in np.flatnonzero(p[np.arange(len(p)), best] >= least):
+            family = FAMILIES[best[i]]
+            here = found[line == lines[i]]
+            # The family's own wording must confirm the prediction.
+            if max(float(np.isin(t, here).mean()) for t in self.templates[family]) >= agree:
+                out.append((int(lines[i]), family, float(p[i, best[i]])))
+        return out
 
 
 def training_notices(background: list[str], copies: int, seed: int = 7) -> list[tuple[str, int]]:
@@ -94,10 +106,10 @@ def training_notices(background: list[str], copies: int, seed: int = 7) -> list[
 
 def fit_licences(background: list[str], copies: int = 150, rounds: int = 150, rate: float = 0.5) -> LicenceModel:
     """Trains on four fifths of the notices and calibrates on the rest."""
-    templates = {family: [np.unique(grams(t)) for t in notices] for family, notices in TEMPLATES.items()}
+    templates = {family: [np.unique(grams(t)[0]) for t in notices] for family, notices in TEMPLATES.items()}
     known = np.unique(np.concatenate([gram for own in templates.values() for gram in own]))
-    plain = [t for t in background if np.isin(known, grams(t)).sum() < 3]
-    rows = [(slots(grams(text)), label) for text, label in training_notices(plain, copies)]
+    plain = [t for t in background if np.isin(known, grams(t)[0]).sum() < 3]
+    rows = [(np.unique(slots(grams(text)[0])), label) for text, label in training_notices(plain, copies)]
     rows = [r for r in rows if len(r[0])]
     cut = len(rows) * 4 // 5
 
@@ -138,9 +150,9 @@ def scan_licences(documents: DataFrame, sample_rows: int = 500, least: float = 0
 
     def scanned(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
-            lines = [(i, line) for i, line in enumerate((text or "").split("\n")) if line.strip()]
-            found = [(i, model.value.classify(line, least, agree)) for i, line in lines]
-            yield doc_id, len(lines), [{"line": i, "family": f[0], "probability": f[1]} for i, f in found if f]
+            found = model.value.notices(text, least, agree)
+            paragraphs = sum(1 for line in (text or "").split("\n") if line.strip())
+            yield doc_id, paragraphs, [{"line": i, "family": f, "probability": p} for i, f, p in found]
 
     schema = "doc_id string, n_paragraphs long, notices array<struct<line:int,family:string,probability:double>>"
     found = map_rows(documents.select(F.col("doc_id").cast("string"), "text"), scanned, schema)

@@ -58,6 +58,13 @@ def word_hashes(data: bytes) -> np.ndarray:
     return np.concatenate(parts)
 
 
+def word_lines(data: bytes) -> np.ndarray:
+    """The number of the line, from 0, that holds each of the words of ``word_hashes``."""
+    codes = np.frombuffer(data, np.uint8)
+    starts = np.flatnonzero(~IS_SPACE[codes] & np.append(True, IS_SPACE[codes[:-1]])[: len(codes)])
+    return np.searchsorted(np.flatnonzero(codes == 10), starts)
+
+
 def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     """One hash for each ``n`` words in a row."""
     count = len(hashes) - n + 1
