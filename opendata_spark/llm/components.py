@@ -2,12 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opendata_spark.llm.columns import written
 
 
+def joined(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``label`` (for each item the number of one it is joined with) after joining ``a`` and ``b`` pair by pair."""
+    while (label[a] != label[b]).any():
+        low = np.minimum(label[a], label[b])
+        np.minimum.at(label, label[a], low)
+        np.minimum.at(label, label[b], low)
+        label = label[label]
+    return label
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
+    """Replaces the edges of each partition by stars around the smallest vertices, which connect the same vertices."""
+
+    def stars(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = list(frames)
+        if parts:
+            rows = pd.concat(parts)
+            codes, names = pd.factorize(pd.concat([rows["a"], rows["b"]]).to_numpy(), sort=True)
+            label = joined(np.arange(len(names)), codes[: len(rows)], codes[len(rows) :])
+            hung = np.flatnonzero(label != np.arange(len(names)))
+            yield pd.DataFrame({"a": names[hung], "b": names[label[hung]]})
+
+    return edges.mapInPandas(stars, edges.schema)
+
+
 def _stars(edges: DataFrame, larger: bool) -> DataFrame:
     """Hangs the neighbours of every vertex on the smallest of them: the larger ones, or the smaller ones and itself."""
     both = edges.select("a", "b")
@@ -30,13 +59,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``vertex`` and ``component``, its smallest vertex, for all vertices of ``edges`` (``a``, ``b``).
 
     Larger and smaller neighbours are hung on the smallest one in turn until every
-    component is a star, which takes about as many turns as the logarithm of the
-    longest path. Edges from a vertex to itself add nothing; without others the
+    component is a star, which takes at most about as many turns as the logarithm of
+    the longest path. Every partition shortens its own paths first. Edges from a vertex to itself add nothing; without others the
     result is empty."""
-    edges = written(edges.where(F.col("a") != F.col("b")).distinct(), "edges")
+    edges = written(_contracted(edges.select("a", "b").where(F.col("a") != F.col("b")).distinct()), "edges")
     before = None
     while True:
-        edges = written(_stars(_stars(edges, larger=True), larger=False), "edges")
+        edges = written(_contracted(_stars(_stars(edges, larger=True), larger=False)), "edges")
         state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break

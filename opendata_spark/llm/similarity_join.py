@@ -10,7 +10,7 @@ groups that remain connected are then expanded, and their members compared.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opendata_spark.llm.columns import texts_of, written
-from opendata_spark.llm.components import connected_components
+from opendata_spark.llm.components import connected_components, joined
 from opendata_spark.llm.words import gram_hashes, map_rows, utf8, word_hashes
 from opendata_spark.session import ship_package
 from opendata_spark.sources.tables import read_table
@@ -120,17 +120,42 @@ def links_by_task(
             return
         label = np.arange(len(rows))
         for a, b in linked(rows, np.flatnonzero(np.diff(rows["task"].to_numpy(), prepend=rows["task"].iloc[0] - 1))):
-            while (label[a] != label[b]).any():
-                low = np.minimum(label[a], label[b])
-                np.minimum.at(label, label[a], low)
-                np.minimum.at(label, label[b], low)
-                label = label[label]
+            label = joined(label, a, b)
         names, hung = rows[member].to_numpy(), np.flatnonzero(label != np.arange(len(rows)))
         yield pd.DataFrame({"a": names[hung], "b": names[label[hung]]})
 
     return dealt.mapInPandas(tasks, f"a {kind}, b {kind}")
 
 
+def linked_sets(packed: Iterable[bytes], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of similar sets, by number, that connect all sets which similar pairs connect.
+
+    Goes from set to set: each is compared only with those that no earlier one has
+    reached, so a large family of near copies takes few comparisons for each member."""
+    hashes = [np.frombuffer(s, np.int64) for s in packed]
+    size = np.array([len(s) for s in hashes])
+    every = np.concatenate(hashes)
+    parts = np.repeat(np.arange(len(size)), size) * SKETCH + (every & (SKETCH - 1))
+    sketch = np.bincount(parts, minlength=len(size) * SKETCH).reshape(-1, SKETCH)
+    names, every = np.unique(every, return_inverse=True)
+    own = np.split(every, np.cumsum(size)[:-1])
+    marked, unreached, reached = np.zeros(len(names), bool), np.arange(len(size)), []
+    while len(unreached):
+        if not reached:
+            reached, unreached = [unreached[0]], unreached[1:]
+        i = reached.pop()
+        needed = percent * (size[i] + size[unreached])
+        possible = (100 + percent) * np.minimum(sketch[i], sketch[unreached]).sum(axis=1) >= needed
+        marked[own[i]] = True
+        overlap = np.array([np.count_nonzero(marked[own[j]]) for j in unreached[possible]], np.int64)
+        marked[own[i]] = False
+        found = np.flatnonzero(possible)[(100 + percent) * overlap >= needed[possible]]
+        if len(found):
+            yield np.full(len(found), i), unreached[found]
+            reached.extend(unreached[found])
+            unreached = np.delete(unreached, found)
+
+
 def similar_documents(documents: DataFrame, n: int = 3, percent: int = 90, most_common: int = 1_000_000) -> DataFrame:
     """Components of documents linked by a Jaccard similarity of at least ``percent`` / 100.
 
@@ -190,18 +215,7 @@ def similar_documents(documents: DataFrame, n: int = 3, percent: int = 90, most_
 
     def match(rows: pd.DataFrame, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for start, end in zip(starts, np.append(starts[1:], len(rows)), strict=True):
-            own = [np.frombuffer(s, np.int64) for s in rows["shingles"].iloc[start:end]]
-            size = np.array([len(s) for s in own])
-            names, every = np.unique(np.concatenate(own), return_inverse=True)
-            ends = np.cumsum(size)
-            marked = np.zeros(len(names), np.int64)
-            for i in range(len(own) - 1):
-                mine = every[ends[i] - size[i] : ends[i]]
-                marked[mine] = 1
-                overlap = np.add.reduceat(marked[every[ends[i] :]], ends[i:-1] - ends[i])
-                marked[mine] = 0
-                others = np.flatnonzero((100 + percent) * overlap >= percent * (size[i] + size[i + 1 :]))
-                yield np.full(len(others), start + i), start + i + 1 + others
+            yield from ((start + a, start + b) for a, b in linked_sets(rows["shingles"].iloc[start:end], percent))
 
     links = links_by_task(in_blocks(with_sizes(expanded, "component"), "component", "set_id"), "set_id", "binary", match)
     found = connected_components(links).withColumnRenamed("vertex", "set_id")
