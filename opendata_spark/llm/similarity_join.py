@@ -203,21 +203,30 @@ def similar_documents(documents: DataFrame, n: int = 3, percent: int = 90, most_
     clusters = connected_components(met.union(same.join(several.distinct().withColumnRenamed("a", "b"), "b", "left_semi").select("a", "b")))
     clusters = clusters.withColumnRenamed("vertex", "name")
 
-    # The members' whole sets, made from one text of each.
-    chosen = classes.select("key", vertex.alias("name")).join(clusters, "name").select("key", "component")
-    whole = texts.join(chosen, "key").select("component", "text")
+    # The members' whole sets, made from one text of each. The list of members is a written table, whose
+    # size Spark knows: it is broadcast if small enough, and texts are shuffled only if it is not.
+    chosen = classes.select("key", "set_id", vertex.alias("name")).join(clusters, "name").select("key", "set_id", "component")
+    chosen = written(with_sizes(chosen, "component"), "candidates")
+
+    def whole(rows: Iterator[tuple]) -> Iterator[tuple]:
+        seen = set()
+        for component, size, name, text in rows:
+            # Rows may repeat an id with its text.
+            if name not in seen:
+                seen.add(name)
+                yield component, size, name, shingle_set(text, n).tobytes()
+
     expanded = map_rows(
+        texts.join(chosen, "key").select("component", "size", "set_id", "text"),
         whole,
-        lambda rows: ((c, set_id(s), s.tobytes()) for c, s in ((c, shingle_set(t, n)) for c, t in rows)),
-        "component long, set_id binary, shingles binary",
+        "component long, size long, set_id binary, shingles binary",
     )
-    expanded = written(expanded.dropDuplicates(["set_id"]), "candidate-sets")
 
     def match(rows: pd.DataFrame, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for start, end in zip(starts, np.append(starts[1:], len(rows)), strict=True):
             yield from ((start + a, start + b) for a, b in linked_sets(rows["shingles"].iloc[start:end], percent))
 
-    links = links_by_task(in_blocks(with_sizes(expanded, "component"), "component", "set_id"), "set_id", "binary", match)
+    links = links_by_task(in_blocks(expanded, "component", "set_id"), "set_id", "binary", match)
     found = connected_components(links).withColumnRenamed("vertex", "set_id")
     located = sets.select("key", "doc_id", "n_shingles", "set_id").join(found, "set_id", "left")
     located = written(located.withColumn("component", F.coalesce("component", "set_id")), "similar-sets")
