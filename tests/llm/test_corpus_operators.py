@@ -183,3 +183,31 @@ def test_empty_tables(spark):
         personal_data.find_personal_data(empty),
     ):
         assert found.collect() == []
+
+
+def test_linked_sets_connect_what_all_pairs_connect():
+    rng = np.random.default_rng(3)
+    base = [rng.integers(-(2**62), 2**62, 60) for _ in range(4)]
+    sets = []
+    for i in range(80):
+        own = base[i % 4].copy()
+        own[rng.integers(0, 60, i % 5)] = rng.integers(-(2**62), 2**62, i % 5)
+        sets.append(np.unique(own))
+    sets.append(sets[0])
+
+    def groups(pairs):
+        label = list(range(len(sets)))
+        for a, b in pairs:
+            low, high = sorted((label[a], label[b]))
+            label = [low if x == high else x for x in label]
+        return label
+
+    similar = [
+        (a, b)
+        for a in range(len(sets))
+        for b in range(a)
+        if 100 * len(np.intersect1d(sets[a], sets[b])) >= 90 * len(np.union1d(sets[a], sets[b]))
+    ]
+    found = [(a, b) for one, other in similarity_join.linked_sets([s.tobytes() for s in sets], 90) for a, b in zip(one, other, strict=True)]
+    assert {tuple(sorted(p)) for p in found} <= {tuple(sorted(p)) for p in similar}
+    assert groups(found) == groups(similar)
