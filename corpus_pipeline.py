@@ -32,8 +32,8 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    found = similarity_join.similar_documents(docs)
+    """The document with the smallest id of each group of near copies, which share four fifths of their five-word runs."""
+    found = similarity_join.similar_documents(docs, n=5, percent=80)
     return keep_documents(docs, found.where(F.col("component_id").eqNullSafe(F.col("doc_id"))))
 
 

@@ -10,6 +10,7 @@ groups that remain connected are then expanded, and their members compared.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -203,28 +204,30 @@ def similar_documents(documents: DataFrame, n: int = 3, percent: int = 90, most_
     clusters = connected_components(met.union(same.join(several.distinct().withColumnRenamed("a", "b"), "b", "left_semi").select("a", "b")))
     clusters = clusters.withColumnRenamed("vertex", "name")
 
-    # The members' whole sets, made from one text of each. The list of members is a written table, whose
+    # The members' whole sets, made from one text of each where they are compared: a packed text takes far less disk and memory than its hashes. The list of members is a written table, whose
     # size Spark knows: it is broadcast if small enough, and texts are shuffled only if it is not.
     chosen = classes.select("key", "set_id", vertex.alias("name")).join(clusters, "name").select("key", "set_id", "component")
     chosen = written(with_sizes(chosen, "component"), "candidates")
 
-    def whole(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def one_of_each_set(rows: Iterator[tuple]) -> Iterator[tuple]:
         seen = set()
         for component, size, name, text in rows:
             # Rows may repeat an id with its text.
             if name not in seen:
                 seen.add(name)
-                yield component, size, name, shingle_set(text, n).tobytes()
+                yield component, size, name, zlib.compress(utf8(text), 1)
 
     expanded = map_rows(
         texts.join(chosen, "key").select("component", "size", "set_id", "text"),
-        whole,
-        "component long, size long, set_id binary, shingles binary",
+        one_of_each_set,
+        "component long, size long, set_id binary, packed binary",
     )
 
     def match(rows: pd.DataFrame, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for start, end in zip(starts, np.append(starts[1:], len(rows)), strict=True):
-            yield from ((start + a, start + b) for a, b in linked_sets(rows["shingles"].iloc[start:end], percent))
+            texts = (zlib.decompress(packed).decode("utf-8", "surrogatepass") for packed in rows["packed"].iloc[start:end])
+            shingles = [shingle_set(text, n).tobytes() for text in texts]
+            yield from ((start + a, start + b) for a, b in linked_sets(shingles, percent))
 
     links = links_by_task(in_blocks(expanded, "component", "set_id"), "set_id", "binary", match)
     found = connected_components(links).withColumnRenamed("vertex", "set_id")

@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from opendata_spark.llm import (
@@ -80,6 +81,13 @@ def test_similarity_matches_all_pairs(documents):
     assert {i: (found[i]["n_shingles"], found[i]["component_id"]) for i in sets} == {i: (len(s), label[i]) for i, s in sets.items()}
 
 
+def test_pipeline_drops_copies_with_a_seventh_of_text_added(spark):
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(words[:100]), " ".join(words[:115]), " ".join(words[:160]), " ".join(words[200:300])]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.one_of_each(spark, documents, "").collect()) == [0, 2, 3]
+
+
 def test_repeated_passages_match_brute_force(spark):
     texts = {i: (t or "").encode().split() for i, t in enumerate(made_up_texts())}
     counts = Counter(tuple(w[i : i + 35]) for w in texts.values() for i in range(len(w) - 34))
