@@ -3,7 +3,8 @@
 Multiple-instance learning: a document is toxic if any of its sentences is. Each
 sentence gets a probability from its words, and the document the noisy-or of
 them. Fitting that to document labels teaches the model which sentences offend,
-so it can point at them.
+so it can point at them. What a sentence without telling words would score counts
+once for a document, not for each sentence, so length alone makes no text toxic.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ class SentenceModel:
     bias: float
 
     def document(self, text: str | None) -> tuple[float, list[tuple[int, float]]]:
-        """The noisy-or of the sentences, and the place and score of those more toxic than not."""
+        """The noisy-or of the sentences, with one bias for all, and the place and score of those more toxic than not."""
         found, sentence = words_by_sentence(text)
         if not len(found):
             return 0.0, []
@@ -50,7 +51,8 @@ class SentenceModel:
         known = self.words[at] == found
         total = self.bias + np.bincount(sentence[known], self.weights[at[known]], sentence[-1] + 1)
         scores = 1 / (1 + np.exp(-np.clip(total, -30, 30)))
-        return float(1 - np.prod(1 - scores)), [(int(i), float(scores[i])) for i in np.flatnonzero(scores >= 0.5)]
+        clean = np.log1p(np.exp(self.bias)) * (len(total) - 1) - np.logaddexp(0, total).sum()
+        return float(-np.expm1(clean)), [(int(i), float(scores[i])) for i in np.flatnonzero(scores >= 0.5)]
 
 
 def telling_words(seen: list[np.ndarray], toxic: np.ndarray, least: float) -> np.ndarray:
@@ -66,7 +68,7 @@ def telling_words(seen: list[np.ndarray], toxic: np.ndarray, least: float) -> np
 def fit_sentences(sample: list, rounds: int = 1000, rate: float = 1.0, decay: float = 1e-5, least: float = 5.0) -> SentenceModel:
     """Fits word weights to document labels; ``sample`` has rows (text, label).
 
-    Only ``telling_words`` get a weight: the others would fit chance."""
+    Only ``telling_words`` get a weight, of 0 at least: the others would fit chance."""
     texts = [words_by_sentence(text) for text, _ in sample]
     kept = [i for i, (found, _) in enumerate(texts) if len(found)]
     texts, toxic = [texts[i] for i in kept], np.array([sample[i][1] for i in kept], float)
@@ -83,13 +85,16 @@ def fit_sentences(sample: list, rounds: int = 1000, rate: float = 1.0, decay: fl
     speed, bias_speed = np.full(len(words), 1e-8), 1e-8
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(bias + np.bincount(sentence, weights[at], len(document)), -30, 30)))
-        clean = np.exp(np.bincount(document, np.log1p(-np.minimum(p, 1 - 1e-9)), len(sizes)))
-        slope = np.where(toxic == 1, -clean / np.maximum(1 - clean, 1e-6), 1.0)[document] * p / len(sizes)
+        plain = 1 / (1 + np.exp(-bias))
+        clean = np.exp(np.bincount(document, np.log1p(-np.minimum(p, 1 - 1e-9)), len(sizes)) - (sizes - 1) * np.log1p(-plain))
+        pull = np.where(toxic == 1, -clean / np.maximum(1 - clean, 1e-6), 1.0) / len(sizes)
+        slope = pull[document] * p
         step = np.bincount(at, slope[sentence], len(words)) + decay * weights
         speed += step**2
-        weights -= rate * step / np.sqrt(speed)
-        bias_speed += slope.sum() ** 2
-        bias -= 0.1 * slope.sum() / np.sqrt(bias_speed)
+        weights = np.maximum(weights - rate * step / np.sqrt(speed), 0)
+        bias_step = slope.sum() - (pull * (sizes - 1)).sum() * plain
+        bias_speed += bias_step**2
+        bias -= 0.1 * bias_step / np.sqrt(bias_speed)
     return SentenceModel(words, weights, float(bias))
 
 

@@ -168,15 +168,16 @@ def test_classifiers_learn_from_document_labels(spark):
         text = ". ".join(" ".join(rng.choices(words, k=8)) for _ in range(6))
         rows.append((i, f"{text}. this is vileword text" if bad else text))
         labels.append((i, int(not bad), int(bad)))
-    rows += [(1000, None), (1001, "")]
+    rows += [(1000, None), (1001, ""), (1002, ". ".join(" ".join(rng.choices(words, k=8)) for _ in range(10_000)))]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     marks = spark.createDataFrame([*labels, (None, 1, 1), (5, None, None)], "doc_id long, quality int, toxic int")
     toxic = by_id(toxicity.score_toxicity(documents, marks))
     held_out = [i for i in range(400) if toxic[i]["held_out"]]
     assert sum((toxic[i]["score"] >= 0.3) == (i % 4 == 0) for i in held_out) >= 0.95 * len(held_out)
     assert [s["place"] for s in toxic[0]["sentences"]] == [6]
+    assert toxic[1002]["score"] < 0.3  # however long a clean text is
     scores = by_id(quality_classifier.score_quality(documents, marks))
-    assert all(0 <= r["score"] <= 1 for r in scores.values()) and len(scores) == 402
+    assert all(0 <= r["score"] <= 1 for r in scores.values()) and len(scores) == 403
 
 
 def test_empty_tables(spark):
