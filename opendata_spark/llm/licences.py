@@ -1,9 +1,9 @@
 """Licence notices in texts.
 
-A paragraph classifier, trained on the usual notices: multinomial logistic
-regression over hashed word n-grams, with a class for text that is no licence.
-Its probabilities are calibrated on notices held back from training. A notice
-counts only if the wording of its family's template confirms the prediction.
+A passage of a paragraph that holds most of a usual notice's wording, over however
+many lines, goes to a classifier trained on such notices: multinomial logistic
+regression over hashed word n-grams, with a class for text that is no licence. Its
+probabilities are calibrated on notices held back from training.
 """
 
 from __future__ import annotations
@@ -20,21 +20,43 @@ from opendata_spark.llm.words import gram_hashes, map_rows, utf8, word_hashes, w
 from opendata_spark.session import ship_package
 from opendata_spark.sources.tables import read_table
 
-#: Usual short notices of each licence family.
+#: Usual short notices and standard file headers of each licence family.
 TEMPLATES = {
-    "apache": ["Licensed under the Apache License, Version 2.0."],
+    "apache": [
+        "Licensed under the Apache License, Version 2.0.",
+        "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements.",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an"
+        ' "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
+    ],
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted.",
         "Use of this source code is governed by a BSD-style license.",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     ],
     "creative-commons": [
         "Licensed under CC BY-NC 4.0.",
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "To view a copy of this license, visit https://creativecommons.org/licenses/by/4.0/",
+    ],
+    "gpl": [
+        "This work is licensed under the GNU General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"
+        " as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty"
+        " of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.",
+        "You should have received a copy of the GNU General Public License along with this program.",
+    ],
+    "mit": [
+        "Released under the MIT License.",
+        "Licensed under the MIT License.",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy.",
+        "Use of this source code is governed by an MIT-style license.",
+    ],
+    "mpl": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     ],
-    "gpl": ["This work is licensed under the GNU General Public License, version 3."],
-    "mit": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy."],
-    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "proprietary": ["All rights reserved.", "Copyright. All rights reserved."],
 }
 FAMILIES = ["none", *TEMPLATES]
@@ -42,12 +64,20 @@ BITS = 16
 SEPARATORS = bytes(c if chr(c).isalnum() or c in b"\t\n\r" else 32 for c in range(128)) + bytes(range(128, 256))
 
 
-def grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of a text's words and pairs of words, in lower case, and the line of each; a pair lies in one line."""
-    data = utf8(text).lower().translate(SEPARATORS)
-    words, line = word_hashes(data), word_lines(data)
-    inside = line[1:] == line[:-1]
-    return np.concatenate([words, gram_hashes(words, 2)[inside]]), np.concatenate([line, line[1:][inside]])
+def plain_words(text: str | None) -> bytes:
+    return utf8(text).lower().translate(SEPARATORS)
+
+
+def grams(text: str | None) -> np.ndarray:
+    """Hashes of a text's words and pairs of words, in lower case."""
+    words = word_hashes(plain_words(text))
+    return np.concatenate([words, gram_hashes(words, 2)])
+
+
+def paragraphs(text: str | None) -> np.ndarray:
+    """The number of the paragraph, from 1, that each line of a text lies in; blank lines part paragraphs."""
+    filled = np.array([bool(line.strip()) for line in (text or "").split("\n")])
+    return np.cumsum(filled & ~np.append(False, filled[:-1]))
 
 
 def slots(found: np.ndarray) -> np.ndarray:
@@ -59,32 +89,91 @@ def softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
+@dataclass(frozen=True)
+class Template:
+    family: int
+    n_words: int
+    grams: np.ndarray
+
+
+def usual_notices() -> list[Template]:
+    return [
+        Template(FAMILIES.index(family), len(plain_words(text).split()), np.unique(grams(text)))
+        for family, notices in TEMPLATES.items()
+        for text in notices
+    ]
+
+
+def held(templates: list[Template], found: np.ndarray) -> np.ndarray:
+    """The share of each template's words and pairs that is in ``found``, or a little more: only parts of the hashes are compared."""
+    present = np.zeros(1 << BITS, bool)
+    present[slots(found)] = True
+    return np.array([present[slots(t.grams)].mean() for t in templates])
+
+
+def passages(template: Template, words: np.ndarray, ends: np.ndarray, agree: float) -> Iterator[tuple[int, int]]:
+    """First word and end of each passage that holds a share of at least ``agree`` of a template.
+
+    ``ends`` has the end of each word's paragraph. A passage may have half as many words again as the template, and four."""
+    pairs = np.append(gram_hashes(words, 2), np.uint64(0))
+    known, known_pairs = np.isin(words, template.grams), np.isin(pairs, template.grams)
+    total = np.append(0, np.cumsum(known.astype(np.int64) + known_pairs))
+    stops = np.minimum(np.arange(len(words)) + template.n_words * 3 // 2 + 4, ends)
+    # Repeated words count again here, so no passage is missed.
+    starts = np.flatnonzero(known & (total[stops] - total[:-1] >= agree * len(template.grams)))
+
+    def best_end(start: int) -> tuple[float, int, int]:
+        stop = stops[start]
+        here, first = np.unique(np.concatenate([words[start:stop], pairs[start : stop - 1]]), return_index=True)
+        first = first[np.isin(here, template.grams)]
+        last = np.where(first < stop - start, first, first - (stop - start) + 1)
+        return len(first) / len(template.grams), start, start + int(last.max()) + 1
+
+    i = 0
+    while i < len(starts):
+        share, start, end = best_end(starts[i])
+        if share < agree:
+            i += 1
+            continue
+        _, start, end = max(best_end(s) for s in starts[i : np.searchsorted(starts, end)])
+        yield int(start), int(end)
+        i = np.searchsorted(starts, end)
+
+
 @dataclass(frozen=True)
 class LicenceModel:
     weights: np.ndarray
     bias: np.ndarray
     temperature: float
-    templates: dict[str, list[np.ndarray]]
+    templates: list[Template]
+
+    def probability(self, words: np.ndarray, family: int) -> float:
+        own = np.unique(slots(np.concatenate([words, gram_hashes(words, 2)])))
+        return float(softmax((self.weights[own].sum(axis=0) / np.sqrt(len(own)) + self.bias) / self.temperature)[family])
 
-    def notices(self, text: str | None, least: float, agree: float) -> list[tuple[int, str, float]]:
-        """Line, family and probability of each licence notice in a text."""
-        found, line = grams(text)
-        if not len(found):
+    def notices(self, text: str | None, paragraph: np.ndarray, least: float, agree: float) -> list[tuple[int, str, float]]:
+        """First line, family and probability of each licence notice in a text, whose lines lie in ``paragraph``."""
+        data = plain_words(text)
+        words = word_hashes(data)
+        likely = np.flatnonzero(held(self.templates, np.concatenate([words, gram_hashes(words, 2)])) >= agree)
+        if not len(likely):
             return []
-        own = np.unique(line << BITS | slots(found))
-        lines, first = np.unique(own >> BITS, return_index=True)
-        scale = np.sqrt(np.diff(first, append=len(own)))[:, None]
-        z = np.add.reduceat(self.weights[own & ((1 << BITS) - 1)], first) / scale + self.bias
-        p = softmax(z / self.temperature)
-        best = p[:, 1:].argmax(axis=1) + 1
+        line = word_lines(data)
+        ends = np.searchsorted(paragraph[line], paragraph[line], side="right")
+        found = []
+        for template in (self.templates[i] for i in likely):
+            for start, end in passages(template, words, ends, agree):
+                p = self.probability(words[start:end], template.family)
+                if p >= least:
+                    found.append((template.family, start, end, p))
         out = []
-        for i in np.flatnonzero(p[np.arange(len(p)), best] >= least):
-            family = FAMILIES[best[i]]
-            here = found[line == lines[i]]
-            # The family's own wording must confirm the prediction.
-            if max(float(np.isin(t, here).mean()) for t in self.templates[family]) >= agree:
-                out.append((int(lines[i]), family, float(p[i, best[i]])))
-        return out
+        for family, start, end, p in sorted(found):
+            # Two templates of a family may find the same notice.
+            if out and out[-1][0] == family and start < out[-1][2]:
+                out[-1] = (family, out[-1][1], max(end, out[-1][2]), max(p, out[-1][3]))
+            else:
+                out.append((family, start, end, p))
+        return sorted((int(line[start]), FAMILIES[family], p) for family, start, _, p in out)
 
 
 def training_notices(background: list[str], copies: int, seed: int = 7) -> list[tuple[str, int]]:
@@ -106,10 +195,9 @@ def training_notices(background: list[str], copies: int, seed: int = 7) -> list[
 
 def fit_licences(background: list[str], copies: int = 150, rounds: int = 150, rate: float = 0.5) -> LicenceModel:
     """Trains on four fifths of the notices and calibrates on the rest."""
-    templates = {family: [np.unique(grams(t)[0]) for t in notices] for family, notices in TEMPLATES.items()}
-    known = np.unique(np.concatenate([gram for own in templates.values() for gram in own]))
-    plain = [t for t in background if np.isin(known, grams(t)[0]).sum() < 3]
-    rows = [(np.unique(slots(grams(text)[0])), label) for text, label in training_notices(plain, copies)]
+    templates = usual_notices()
+    plain = [t for t in background if held(templates, grams(t)).max() < 0.5]
+    rows = [(np.unique(slots(grams(text))), label) for text, label in training_notices(plain, copies)]
     rows = [r for r in rows if len(r[0])]
     cut = len(rows) * 4 // 5
 
@@ -140,8 +228,8 @@ def fit_licences(background: list[str], copies: int = 150, rounds: int = 150, ra
 def scan_licences(documents: DataFrame, sample_rows: int = 500, least: float = 0.5, agree: float = 0.7) -> DataFrame:
     """Licence notices in each row of ``documents``: ``doc_id``, ``n_paragraphs`` and ``notices``.
 
-    A paragraph is a line with a word. ``notices`` has the place of each one among the
-    text's lines, its family and probability. Plain text for training comes from
+    Blank lines part paragraphs. ``notices`` has the line that each one starts in, its
+    family and probability. Plain text for training comes from
     ``sample_rows`` rows. Null and empty texts have no paragraphs."""
     spark = documents.sparkSession
     ship_package(spark)
@@ -150,9 +238,9 @@ def scan_licences(documents: DataFrame, sample_rows: int = 500, least: float = 0
 
     def scanned(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
-            found = model.value.notices(text, least, agree)
-            paragraphs = sum(1 for line in (text or "").split("\n") if line.strip())
-            yield doc_id, paragraphs, [{"line": i, "family": f, "probability": p} for i, f, p in found]
+            paragraph = paragraphs(text)
+            found = model.value.notices(text, paragraph, least, agree)
+            yield doc_id, int(paragraph[-1]), [{"line": i, "family": f, "probability": p} for i, f, p in found]
 
     schema = "doc_id string, n_paragraphs long, notices array<struct<line:int,family:string,probability:double>>"
     found = map_rows(documents.select(F.col("doc_id").cast("string"), "text"), scanned, schema)

@@ -159,6 +159,20 @@ def test_licence_notices(spark):
     assert not found[2]["notices"] and found[3]["n_paragraphs"] == 0
 
 
+def test_licence_notices_over_several_lines(spark):
+    header = """some words
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    two = "Released under\nthe MIT License.\nLicensed under the Apache\nLicense, Version 2.0."
+    rows = [(1, header), (2, f"{'plain words. ' * 300}\n{two}\nmore"), (3, "Released under\n \nthe MIT License.")]
+    found = by_id(licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")))
+    notices = {i: [(n["line"], n["family"]) for n in found[i]["notices"]] for i in found}
+    assert notices == {1: [(1, "gpl")], 2: [(1, "mit"), (3, "apache")], 3: []}
+    assert [found[i]["n_paragraphs"] for i in (1, 2, 3)] == [1, 1, 2]
+
+
 def test_classifiers_learn_from_document_labels(spark):
     rng = random.Random(3)
     words = [f"w{c}" for c in "abcdefghijklmnopqrstuvwxyz"]
