@@ -18,9 +18,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable:
     are longer than ``most_chars`` are left out here, to bound the size of the sample."""
     marked = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(F.col("label").isin(0, 1))
     marked = marked.where(usable).groupBy("doc_id").agg(F.max("label").alias("label"))
-    chosen = marked.join(
-        documents.select("doc_id", "text").where((F.length("text") > 0) & (F.length("text") <= most_chars)), "doc_id"
-    )
+    texts = documents.select("doc_id", "text").where((F.length("text") > 0) & (F.length("text") <= most_chars))
     order = F.xxhash64("doc_id")
-    ids = chosen.select("doc_id").orderBy(order, "doc_id").limit(most)
-    return chosen.join(F.broadcast(ids.distinct()), "doc_id").orderBy(order, "doc_id", "text").limit(most).select("text", "label").collect()
+    # Only ids are shuffled to find the sample; its texts are then picked out of a scan.
+    chosen = texts.select("doc_id").distinct().join(marked, "doc_id").orderBy(order, "doc_id").limit(most)
+    return texts.join(F.broadcast(chosen), "doc_id").orderBy(order, "doc_id", "text").limit(most).select("text", "label").collect()
