@@ -1,8 +1,8 @@
-"""Connected components of a graph given as a table of edges."""
+"""Comparing the members of groups in tasks of bounded size, and connecting what is linked."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -11,6 +11,40 @@ from pyspark.sql import functions as F
 
 from opendata_spark.llm.columns import written
 
+BLOCK = 1000  # members of one group that a task compares with each other
+
+
+def in_blocks(members: DataFrame, group: str, member: str, block: int = BLOCK) -> DataFrame:
+    """Deals ``members`` (with the ``size`` of their group) out so that any two of a group meet in a task.
+
+    A group is cut into blocks, and each pair of blocks is a task of its own; a
+    group of at most ``block`` members is one block."""
+    blocks = F.ceil(F.col("size") / block).cast("int")
+    cut = members.withColumn("own", F.pmod(F.xxhash64(member), blocks).cast("int"))
+    dealt = cut.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    dealt = dealt.withColumn("task", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")))
+    return dealt.drop("size", "own", "other", group).repartition("task").sortWithinPartitions("task")
+
+
+def whole_tasks(dealt: DataFrame, each: Callable[[pd.DataFrame, np.ndarray], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
+    """Runs ``each`` over rows sorted by ``task``; it takes rows of whole tasks and where each task starts."""
+
+    def tasks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for frame in frames:
+            frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
+            last = frame["task"].to_numpy() == frame["task"].iloc[-1] if len(frame) else np.zeros(0, bool)
+            yield from found(frame[~last])
+            rest = frame[last]
+        if rest is not None:
+            yield from found(rest)
+
+    def found(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        if len(rows) > 1:
+            yield from each(rows, np.flatnonzero(np.diff(rows["task"].to_numpy(), prepend=rows["task"].iloc[0] - 1)))
+
+    return dealt.mapInPandas(tasks, schema)
+
 
 def joined(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """``label`` (for each item the number of one it is joined with) after joining ``a`` and ``b`` pair by pair."""

@@ -2,31 +2,30 @@
 
 A grouped prefix join. Similar sets share one of their first few n-grams when all
 sets are in one order, rare n-grams first. Equal sets count once, and sets with
-the same prefix and size form one group. Groups that meet in an n-gram are
-filtered by size, place and a sketch whose bound never drops a similar pair. The
-groups that remain connected are then expanded, and their members compared.
+the same prefix and size form one group. Groups that meet in an n-gram are paired
+twice: first each with the most typical group it meets, which connects most
+families of copies; then all that are still apart. Pairs are filtered by size, by
+place in the order and by sketches whose bound never drops a similar pair; the
+members of the remaining ones are compared in full.
 """
 
 from __future__ import annotations
 
 import hashlib
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opendata_spark.llm.columns import texts_of, written
-from opendata_spark.llm.components import connected_components, joined
+from opendata_spark.llm.components import connected_components, in_blocks, whole_tasks
 from opendata_spark.llm.words import gram_hashes, map_rows, utf8, word_hashes
 from opendata_spark.session import ship_package
 from opendata_spark.sources.tables import read_table
 
-SKETCH = 32
-BLOCK = 1000  # members of one group that a task compares with each other
-
 
 def shingle_set(text: str | None, n: int) -> np.ndarray:
     """The sorted hashes of a text's word n-grams; a text of fewer words has one, of all its words."""
@@ -38,16 +37,37 @@ def set_id(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """How many of the hashes fall in each part of their range, with about four in a part."""
+    parts = 1 << max(4, (len(shingles) // 4).bit_length())
+    return np.minimum(np.bincount(shingles & (parts - 1), minlength=parts), 255).astype(np.uint8).tobytes()
+
+
+def most_shared(a: bytes, b: bytes) -> float:
+    """A bound on the number of hashes that two sets share, from their sketches."""
+    short, long = sorted((np.frombuffer(x, np.uint8).astype(np.int64) for x in (a, b)), key=len)
+    if short.max() == 255 or long.max() == 255:
+        return np.inf  # a full part may hold any number
+    return np.minimum(short, long.reshape(-1, len(short)).sum(axis=0)).sum()
+
+
 def common_shingles(texts: DataFrame, n: int, most: int) -> pd.DataFrame:
     """The n-grams that many documents share, with their counts: at most ``most`` of them.
 
     They only decide the order of n-grams, which must be the same for all sets but
-    may be any. A batch reports those it holds three times or more."""
+    may be any. A task adds up its batches, keeps the ``most`` frequent n-grams
+    between them, and reports those it saw three times or more."""
 
     def repeated(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = pd.Series(dtype=np.int64)
         for frame in frames:
-            found, counts = np.unique(np.concatenate([shingle_set(t, n) for t in frame["text"]]), return_counts=True)
-            yield pd.DataFrame({"shingle": found[counts > 2], "n": counts[counts > 2].astype(np.int64)})
+            sets = [shingle_set(t, n) for t in frame["text"]]
+            if sets:
+                found, counts = np.unique(np.concatenate(sets), return_counts=True)
+                total = total.add(pd.Series(counts, found), fill_value=0) if len(total) else pd.Series(counts, found)
+                total = total.nlargest(most) if len(total) > most else total
+        total = total[total > 2]
+        yield pd.DataFrame({"shingle": total.index.to_numpy(np.int64), "n": total.to_numpy(np.int64)})
 
     counts = texts.select("text").mapInPandas(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     return counts.orderBy(F.desc("n"), "shingle").limit(most).toPandas()
@@ -55,7 +75,7 @@ def common_shingles(texts: DataFrame, n: int, most: int) -> pd.DataFrame:
 
 def prefix_sets(texts: DataFrame, n: int, percent: int, most_common: int) -> DataFrame:
     """For each row: ``n_shingles``, the ``set_id``, and for sets that can resemble others
-    their ``prefix`` and ``sketch`` (number of n-grams in each part of the hash range)."""
+    their ``prefix`` and ``sketch``."""
     common = common_shingles(texts, n, most_common).sort_values("shingle")
     known = texts.sparkSession.sparkContext.broadcast((common["shingle"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
 
@@ -73,88 +93,132 @@ def prefix_sets(texts: DataFrame, n: int, percent: int, most_common: int) -> Dat
                 at = np.minimum(np.searchsorted(shingles, own), len(shingles) - 1)
                 rank = np.where(shingles[at] == own, counts[at], 0)
             prefix = own[np.lexsort((own, rank))[: size + (-percent * size // 100) + 1]]
-            yield doc_id, text_hash, size, set_id(own), prefix, np.minimum(np.bincount(own & (SKETCH - 1), minlength=SKETCH), 32767).astype(np.int16)
+            yield doc_id, text_hash, size, set_id(own), prefix, sketch(own)
 
     flat = texts.select(F.col("doc_id").cast("string"), "key.text_hash", "text")
-    schema = "doc_id string, text_hash long, n_shingles long, set_id binary, prefix array<long>, sketch array<smallint>"
+    schema = "doc_id string, text_hash long, n_shingles long, set_id binary, prefix array<long>, sketch binary"
     found = map_rows(flat, sets, schema).withColumn("doc_id", F.col("doc_id").cast(texts.schema["doc_id"].dataType))
     return found.withColumn("key", F.struct("doc_id", "text_hash"))
 
 
-def in_blocks(members: DataFrame, group: str, member: str, block: int = BLOCK) -> DataFrame:
-    """Deals ``members`` (with the ``size`` of their group) out so that any two of a group meet in a task.
+def meetings(sets: DataFrame) -> DataFrame:
+    """Where groups of sets meet: ``shingle``, ``group``, its ``n_shingles`` and the ``place`` of the shingle in its prefix.
+
+    Most shingles belong to one group and are dropped after one shuffle. Rows are
+    dealt out in the order of shingle and group, so a very common shingle is spread
+    over tasks; the first and last row of a batch may stay without need."""
+    own = sets.select("group", F.col("n_shingles").cast("int"), F.posexplode("prefix").alias("place", "shingle"))
+
+    def shared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            frame = frame.drop_duplicates(["shingle", "group"])
+            same = np.diff(frame["shingle"].to_numpy()) == 0
+            yield frame[np.append(True, same) | np.append(same, True)] if len(frame) else frame
+
+    dealt = own.repartitionByRange("shingle", "group").sortWithinPartitions("shingle", "group")
+    return written(dealt.mapInPandas(shared, dealt.schema), "meetings")
+
+
+def may_match(a: Column, b: Column, percent: int) -> Column:
+    """Whether sizes and places allow two sets that share a shingle to be similar; both are structs."""
+    rest = F.least(a["n_shingles"] - a["place"], b["n_shingles"] - b["place"])
+    shared = F.least(a["n_shingles"], b["n_shingles"], F.least(a["place"], b["place"]) + rest)
+    return (100 + percent) * shared >= percent * (a["n_shingles"] + b["n_shingles"])
+
+
+def typical_pairs(met: DataFrame, percent: int) -> DataFrame:
+    """Pairs of groups ``a``, ``b``: each group with the most typical one for every shingle that it shares.
+
+    The more of its shingles a group shares, the more typical it is: an original
+    shares more with its copies than they do with each other."""
+    shared = met.groupBy("group").agg(F.count(F.lit(1)).alias("shared"), F.first("n_shingles").alias("n"))
+    shared = shared.select("group", (F.col("shared") / F.col("n")).alias("share"))
+    own = F.struct("share", "group", "n_shingles", "place")
+    met = written(met.join(shared, "group").select("shingle", own.alias("own")), "typical")
+    pairs = met.join(met.groupBy("shingle").agg(F.max("own").alias("top")), "shingle")
+    pairs = pairs.where((F.col("own.group") != F.col("top.group")) & may_match(F.col("own"), F.col("top"), percent))
+    return pairs.select(F.col("top.group").alias("a"), F.col("own.group").alias("b")).distinct()
+
+
+def pairs_apart(met: DataFrame, classes: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets ``a``, ``b`` that meet and are in different components.
+
+    ``members`` has the ``set_id``, ``group`` and ``component`` of each set. Where
+    all sets that meet are in one component, there is nothing left to compare."""
+    several = members.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("sets"))
+    # Members of one group meet as well, as if in a shingle of their own.
+    own = several.where("low != high").join(classes.groupBy("group").agg(F.first("n_shingles").cast("int").alias("n_shingles")), "group")
+    met = met.union(own.select("group", "n_shingles", F.lit(0).alias("place"), F.xxhash64(F.lit("group"), "group").alias("shingle")))
+    spread = met.join(several, "group").groupBy("shingle")
+    spread = spread.agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("sets").alias("size"))
+    open_ones = written(spread.where("low != high").select("shingle", "size"), "open-shingles")
+    rows = met.join(open_ones, "shingle").join(members, "group")
+
+    def apart(rows: pd.DataFrame, starts: np.ndarray) -> Iterator[pd.DataFrame]:
+        size, place, names = rows["n_shingles"].to_numpy(), rows["place"].to_numpy(), rows["set_id"].to_numpy()
+        component = pd.factorize(rows["component"])[0]
+        ends = np.repeat(np.append(starts[1:], len(rows)), np.diff(starts, append=len(rows)))
+        # Each row with the next of its task, then with the one after it, and so on.
+        row, ahead, found = np.arange(len(rows)), 1, []
+        while len(row := row[row + ahead < ends[row]]):
+            near = row[component[row] != component[row + ahead]]
+            a, b = near, near + ahead
+            shared = np.minimum(np.minimum(place[a], place[b]) + np.minimum(size[a] - place[a], size[b] - place[b]), np.minimum(size[a], size[b]))
+            fits = (100 + percent) * shared >= percent * (size[a] + size[b])
+            found.append(np.stack([a[fits], b[fits]]))
+            ahead += 1
+            if sum(map(np.size, found)) > 1_000_000:
+                yield pairs(names, found)
+                found = []
+        yield pairs(names, found)
 
-    A group is cut into blocks, and each pair of blocks is a task of its own; a
-    group of at most ``block`` members is one block."""
-    blocks = F.ceil(F.col("size") / block).cast("int")
-    cut = members.withColumn("own", F.pmod(F.xxhash64(member), blocks).cast("int"))
-    dealt = cut.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    dealt = dealt.withColumn("task", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")))
-    return dealt.drop("size", "own", "other", group).repartition("task").sortWithinPartitions("task")
+    def pairs(names: np.ndarray, found: list[np.ndarray]) -> pd.DataFrame:
+        a, b = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
+        swap = names[a] > names[b]
+        return pd.DataFrame({"a": names[np.where(swap, b, a)], "b": names[np.where(swap, a, b)]}).drop_duplicates()
 
+    return whole_tasks(in_blocks(rows, "shingle", "set_id"), apart, "a binary, b binary").distinct()
 
-def with_sizes(members: DataFrame, group: str) -> DataFrame:
-    """``members`` of groups of at least two, with the ``size`` of their group."""
-    return members.join(members.groupBy(group).agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1), group)
 
+def similar_pairs(pairs: DataFrame, classes: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose sets are similar: first by their sketches, then by their texts.
 
-def links_by_task(
-    dealt: DataFrame, member: str, kind: str, linked: Callable[[pd.DataFrame, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
-) -> DataFrame:
-    """Edges ``a``, ``b`` that connect what ``linked`` finds connected, at most one for each row.
+    ``classes`` has the ``set_id``, ``n_shingles`` and ``sketch`` of each set and the ``key`` of one text."""
 
-    ``linked`` takes rows of whole tasks and where each task starts, and gives the
-    row numbers of linked pairs."""
+    def with_both(pairs: DataFrame, facts: DataFrame, of: str) -> DataFrame:
+        a = facts.select(F.col("set_id").alias("a"), F.col(of).alias("of_a"))
+        b = facts.select(F.col("set_id").alias("b"), F.col(of).alias("of_b"))
+        return pairs.join(b, "b").join(a, "a").select("a", "b", "of_a", "of_b")
 
-    def tasks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
-        for frame in frames:
-            frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
-            last = frame["task"].to_numpy() == frame["task"].iloc[-1] if len(frame) else np.zeros(0, bool)
-            yield from edges(frame[~last])
-            rest = frame[last]
-        if rest is not None:
-            yield from edges(rest)
-
-    def edges(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        if len(rows) < 2:
-            return
-        label = np.arange(len(rows))
-        for a, b in linked(rows, np.flatnonzero(np.diff(rows["task"].to_numpy(), prepend=rows["task"].iloc[0] - 1))):
-            label = joined(label, a, b)
-        names, hung = rows[member].to_numpy(), np.flatnonzero(label != np.arange(len(rows)))
-        yield pd.DataFrame({"a": names[hung], "b": names[label[hung]]})
-
-    return dealt.mapInPandas(tasks, f"a {kind}, b {kind}")
-
-
-def linked_sets(packed: Iterable[bytes], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of similar sets, by number, that connect all sets which similar pairs connect.
-
-    Goes from set to set: each is compared only with those that no earlier one has
-    reached, so a large family of near copies takes few comparisons for each member."""
-    hashes = [np.frombuffer(s, np.int64) for s in packed]
-    size = np.array([len(s) for s in hashes])
-    every = np.concatenate(hashes)
-    parts = np.repeat(np.arange(len(size)), size) * SKETCH + (every & (SKETCH - 1))
-    sketch = np.bincount(parts, minlength=len(size) * SKETCH).reshape(-1, SKETCH)
-    names, every = np.unique(every, return_inverse=True)
-    own = np.split(every, np.cumsum(size)[:-1])
-    marked, unreached, reached = np.zeros(len(names), bool), np.arange(len(size)), []
-    while len(unreached):
-        if not reached:
-            reached, unreached = [unreached[0]], unreached[1:]
-        i = reached.pop()
-        needed = percent * (size[i] + size[unreached])
-        possible = (100 + percent) * np.minimum(sketch[i], sketch[unreached]).sum(axis=1) >= needed
-        marked[own[i]] = True
-        overlap = np.array([np.count_nonzero(marked[own[j]]) for j in unreached[possible]], np.int64)
-        marked[own[i]] = False
-        found = np.flatnonzero(possible)[(100 + percent) * overlap >= needed[possible]]
-        if len(found):
-            yield np.full(len(found), i), unreached[found]
-            reached.extend(unreached[found])
-            unreached = np.delete(unreached, found)
+    def possible(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for a, b, of_a, of_b in rows:
+            if (100 + percent) * most_shared(of_a["sketch"], of_b["sketch"]) >= percent * (of_a["n_shingles"] + of_b["n_shingles"]):
+                yield a, b
+
+    sized = classes.select("set_id", F.struct("n_shingles", "sketch").alias("sized"))
+    near = written(map_rows(with_both(pairs, sized, "sized"), possible, "a binary, b binary"), "possible-pairs")
+
+    # The list of texts is a written table, whose size Spark knows: it is broadcast if small, and texts are shuffled only if it is not.
+    wanted = near.select(F.col("a").alias("set_id")).union(near.select("b")).distinct().join(classes.select("set_id", "key"), "set_id")
+    packed = map_rows(
+        texts.join(written(wanted, "wanted-texts"), "key").select("set_id", "text"),
+        lambda rows: ((name, zlib.compress(utf8(text), 1)) for name, text in rows),
+        "set_id binary, packed binary",
+    )
+    # Rows may repeat an id with its text.
+    packed = written(packed.groupBy("set_id").agg(F.first("packed").alias("packed")), "packed-texts")
+
+    def similar(rows: Iterator[tuple]) -> Iterator[tuple]:
+        last, left = None, None
+        for a, b, of_a, of_b in rows:
+            # Neighbouring pairs often have the same first set.
+            if a != last:
+                last, left = a, shingle_set(zlib.decompress(of_a).decode("utf-8", "surrogatepass"), n)
+            right = shingle_set(zlib.decompress(of_b).decode("utf-8", "surrogatepass"), n)
+            if (100 + percent) * len(np.intersect1d(left, right, assume_unique=True)) >= percent * (len(left) + len(right)):
+                yield a, b
+
+    return map_rows(with_both(near, packed, "packed"), similar, "a binary, b binary")
 
 
 def similar_documents(documents: DataFrame, n: int = 3, percent: int = 90, most_common: int = 1_000_000) -> DataFrame:
@@ -167,69 +231,28 @@ def similar_documents(documents: DataFrame, n: int = 3, percent: int = 90, most_
     repeat a text are linked like any others."""
     ship_package(documents.sparkSession)
     texts = texts_of(documents)
-    sets = written(prefix_sets(texts, n, percent, most_common), "shingle-sets")
-    classes = sets.where(F.col("prefix").isNotNull()).dropDuplicates(["set_id"])
-
-    # Sets with the same prefix and size form a group; its sketch bounds those of all members. In this
-    # step 64 bits name a set or group: should two share a name, that adds a comparison and changes no result.
-    ceiling = F.array(*[F.max(F.get("sketch", F.lit(i))) for i in range(SKETCH)])
-    member = classes.select("set_id", "n_shingles", "prefix", "sketch", F.xxhash64("prefix", "n_shingles").alias("group"))
-    groups = member.groupBy("group").agg(
-        F.first("n_shingles").alias("n_shingles"), F.first("prefix").alias("prefix"), ceiling.alias("sketch")
-    )
-    groups = written(groups, "prefix-groups")
-    postings = with_sizes(groups.select("group", F.explode("prefix").alias("shingle")), "shingle")
-    postings = postings.join(groups.select("group", "n_shingles", "sketch"), "group")
-
-    def may_match(rows: pd.DataFrame, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        size, sketch = rows["n_shingles"].to_numpy(), np.stack(rows["sketch"].to_numpy())
-        ends = np.repeat(np.append(starts[1:], len(rows)), np.diff(starts, append=len(rows)))
-        # Each row with the next of its task, then with the one after it, and so on.
-        row, ahead = np.arange(len(rows)), 1
-        while len(row := row[row + ahead < ends[row]]):
-            needed = percent * (size[row] + size[row + ahead])
-            near = row[(100 + percent) * np.minimum(size[row], size[row + ahead]) >= needed]
-            bound = np.minimum(sketch[near], sketch[near + ahead]).sum(axis=1, dtype=np.int64)
-            # A sketch counts up to 32,767 in each part; sets beyond that are always compared.
-            full = sketch[near].max(axis=1, initial=0) == 32767
-            near = near[full | ((100 + percent) * bound >= percent * (size[near] + size[near + ahead]))]
-            yield near, near + ahead
-            ahead += 1
-
-    met = links_by_task(in_blocks(postings, "shingle", "group"), "group", "long", may_match)
-    vertex = F.xxhash64(F.lit("set"), "set_id")
-    same = member.select(vertex.alias("a"), F.col("group").alias("b"))
-    met = written(met, "group-links")
-    several = met.select("a").union(met.select("b")).union(member.groupBy("group").count().where("count > 1").select("group"))
-    clusters = connected_components(met.union(same.join(several.distinct().withColumnRenamed("a", "b"), "b", "left_semi").select("a", "b")))
-    clusters = clusters.withColumnRenamed("vertex", "name")
-
-    # The members' whole sets, made from one text of each where they are compared: a packed text takes far less disk and memory than its hashes. The list of members is a written table, whose
-    # size Spark knows: it is broadcast if small enough, and texts are shuffled only if it is not.
-    chosen = classes.select("key", "set_id", vertex.alias("name")).join(clusters, "name").select("key", "set_id", "component")
-    chosen = written(with_sizes(chosen, "component"), "candidates")
-
-    def one_of_each_set(rows: Iterator[tuple]) -> Iterator[tuple]:
-        seen = set()
-        for component, size, name, text in rows:
-            # Rows may repeat an id with its text.
-            if name not in seen:
-                seen.add(name)
-                yield component, size, name, zlib.compress(utf8(text), 1)
-
-    expanded = map_rows(
-        texts.join(chosen, "key").select("component", "size", "set_id", "text"),
-        one_of_each_set,
-        "component long, size long, set_id binary, packed binary",
-    )
-
-    def match(rows: pd.DataFrame, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for start, end in zip(starts, np.append(starts[1:], len(rows)), strict=True):
-            texts = (zlib.decompress(packed).decode("utf-8", "surrogatepass") for packed in rows["packed"].iloc[start:end])
-            shingles = [shingle_set(text, n).tobytes() for text in texts]
-            yield from ((start + a, start + b) for a, b in linked_sets(shingles, percent))
+    sets = prefix_sets(texts, n, percent, most_common)
+    sets = written(sets.withColumn("group", F.when(F.col("prefix").isNotNull(), F.xxhash64("prefix", "n_shingles"))), "shingle-sets")
+    grouped = sets.where(F.col("group").isNotNull())
+    facts = F.min_by(F.struct("key", "group", "n_shingles", "sketch"), F.struct("key"))
+    classes = written(grouped.groupBy("set_id").agg(facts.alias("facts")).select("set_id", "facts.*"), "set-classes")
+    met = meetings(grouped)
+
+    # One member stands for its group: the others are compared with it.
+    first = classes.groupBy("group").agg(F.min("set_id").alias("first"))
+    inside = classes.join(first, "group").where(F.col("set_id") != F.col("first")).select(F.col("first").alias("a"), F.col("set_id").alias("b"))
+    between = typical_pairs(met, percent)
+    for side in ("a", "b"):
+        between = between.join(first.select(F.col("group").alias(side), F.col("first").alias(f"first_{side}")), side)
+    between = between.select(F.col("first_a").alias("a"), F.col("first_b").alias("b"))
+    links = written(similar_pairs(written(inside.union(between), "typical-pairs"), classes, texts, n, percent), "links")
+
+    linked = connected_components(links).withColumnRenamed("vertex", "set_id")
+    members = classes.select("set_id", "group").join(linked, "set_id", "left")
+    members = written(members.withColumn("component", F.coalesce("component", "set_id")), "members")
+    apart = written(pairs_apart(met, classes, members, percent), "pairs-apart")
+    links = links.union(similar_pairs(apart, classes, texts, n, percent))
 
-    links = links_by_task(in_blocks(expanded, "component", "set_id"), "set_id", "binary", match)
     found = connected_components(links).withColumnRenamed("vertex", "set_id")
     located = sets.select("key", "doc_id", "n_shingles", "set_id").join(found, "set_id", "left")
     located = written(located.withColumn("component", F.coalesce("component", "set_id")), "similar-sets")
