@@ -26,6 +26,8 @@ from opendata_spark.llm.words import gram_hashes, map_rows, utf8, word_hashes
 from opendata_spark.session import ship_package
 from opendata_spark.sources.tables import read_table
 
+OUTLINE = 64  # parts of the short sketch that travels with every shingle
+
 
 def shingle_set(text: str | None, n: int) -> np.ndarray:
     """The sorted hashes of a text's word n-grams; a text of fewer words has one, of all its words."""
@@ -37,9 +39,9 @@ def set_id(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def sketch(shingles: np.ndarray) -> bytes:
-    """How many of the hashes fall in each part of their range, with about four in a part."""
-    parts = 1 << max(4, (len(shingles) // 4).bit_length())
+def sketch(shingles: np.ndarray, parts: int | None = None) -> bytes:
+    """How many of the hashes fall in each part of their range, by default with about four in a part."""
+    parts = parts or 1 << max(4, (len(shingles) // 4).bit_length())
     return np.minimum(np.bincount(shingles & (parts - 1), minlength=parts), 255).astype(np.uint8).tobytes()
 
 
@@ -56,7 +58,7 @@ def common_shingles(texts: DataFrame, n: int, most: int) -> pd.DataFrame:
 
     They only decide the order of n-grams, which must be the same for all sets but
     may be any. A task adds up its batches, keeps the ``most`` frequent n-grams
-    between them, and reports those it saw three times or more."""
+    between them, and reports those it saw twice or more."""
 
     def repeated(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = pd.Series(dtype=np.int64)
@@ -66,7 +68,7 @@ def common_shingles(texts: DataFrame, n: int, most: int) -> pd.DataFrame:
                 found, counts = np.unique(np.concatenate(sets), return_counts=True)
                 total = total.add(pd.Series(counts, found), fill_value=0) if len(total) else pd.Series(counts, found)
                 total = total.nlargest(most) if len(total) > most else total
-        total = total[total > 2]
+        total = total[total > 1]
         yield pd.DataFrame({"shingle": total.index.to_numpy(np.int64), "n": total.to_numpy(np.int64)})
 
     counts = texts.select("text").mapInPandas(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
@@ -75,7 +77,7 @@ def common_shingles(texts: DataFrame, n: int, most: int) -> pd.DataFrame:
 
 def prefix_sets(texts: DataFrame, n: int, percent: int, most_common: int) -> DataFrame:
     """For each row: ``n_shingles``, the ``set_id``, and for sets that can resemble others
-    their ``prefix`` and ``sketch``."""
+    their ``prefix``, ``sketch`` and ``outline``, a sketch of the same length for all."""
     common = common_shingles(texts, n, most_common).sort_values("shingle")
     known = texts.sparkSession.sparkContext.broadcast((common["shingle"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
 
@@ -86,17 +88,17 @@ def prefix_sets(texts: DataFrame, n: int, percent: int, most_common: int) -> Dat
             size = len(own)
             # Smaller sets that differ at all are less similar than asked for.
             if size < percent / (100 - percent):
-                yield doc_id, text_hash, size, set_id(own) if size else None, None, None
+                yield doc_id, text_hash, size, set_id(own) if size else None, None, None, None
                 continue
             rank = np.zeros(size, np.int64)
             if len(shingles):
                 at = np.minimum(np.searchsorted(shingles, own), len(shingles) - 1)
                 rank = np.where(shingles[at] == own, counts[at], 0)
             prefix = own[np.lexsort((own, rank))[: size + (-percent * size // 100) + 1]]
-            yield doc_id, text_hash, size, set_id(own), prefix, sketch(own)
+            yield doc_id, text_hash, size, set_id(own), prefix, sketch(own), sketch(own, OUTLINE)
 
     flat = texts.select(F.col("doc_id").cast("string"), "key.text_hash", "text")
-    schema = "doc_id string, text_hash long, n_shingles long, set_id binary, prefix array<long>, sketch binary"
+    schema = "doc_id string, text_hash long, n_shingles long, set_id binary, prefix array<long>, sketch binary, outline binary"
     found = map_rows(flat, sets, schema).withColumn("doc_id", F.col("doc_id").cast(texts.schema["doc_id"].dataType))
     return found.withColumn("key", F.struct("doc_id", "text_hash"))
 
@@ -127,23 +129,25 @@ def may_match(a: Column, b: Column, percent: int) -> Column:
 
 
 def typical_pairs(met: DataFrame, percent: int) -> DataFrame:
-    """Pairs of groups ``a``, ``b``: each group with the most typical one for every shingle that it shares.
+    """One pair of groups ``a``, ``b`` for each ``b`` that may have a more typical partner.
 
     The more of its shingles a group shares, the more typical it is: an original
-    shares more with its copies than they do with each other."""
+    shares more with its copies than they do with each other. Of the most typical
+    groups for its shingles, each group takes the one that it meets most often."""
     shared = met.groupBy("group").agg(F.count(F.lit(1)).alias("shared"), F.first("n_shingles").alias("n"))
     shared = shared.select("group", (F.col("shared") / F.col("n")).alias("share"))
     own = F.struct("share", "group", "n_shingles", "place")
     met = written(met.join(shared, "group").select("shingle", own.alias("own")), "typical")
     pairs = met.join(met.groupBy("shingle").agg(F.max("own").alias("top")), "shingle")
     pairs = pairs.where((F.col("own.group") != F.col("top.group")) & may_match(F.col("own"), F.col("top"), percent))
-    return pairs.select(F.col("top.group").alias("a"), F.col("own.group").alias("b")).distinct()
+    counted = pairs.groupBy(F.col("own.group").alias("b"), F.col("top.group").alias("a")).agg(F.count(F.lit(1)).alias("times"), F.max("top.share").alias("share"))
+    return counted.groupBy("b").agg(F.max_by("a", F.struct("times", "share", "a")).alias("a")).select("a", "b")
 
 
 def pairs_apart(met: DataFrame, classes: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets ``a``, ``b`` that meet and are in different components.
 
-    ``members`` has the ``set_id``, ``group`` and ``component`` of each set. Where
+    ``members`` has the ``set_id``, ``group``, ``outline`` and ``component`` of each set. Where
     all sets that meet are in one component, there is nothing left to compare."""
     several = members.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("sets"))
     # Members of one group meet as well, as if in a shingle of their own.
@@ -157,6 +161,7 @@ def pairs_apart(met: DataFrame, classes: DataFrame, members: DataFrame, percent:
     def apart(rows: pd.DataFrame, starts: np.ndarray) -> Iterator[pd.DataFrame]:
         size, place, names = rows["n_shingles"].to_numpy(), rows["place"].to_numpy(), rows["set_id"].to_numpy()
         component = pd.factorize(rows["component"])[0]
+        outline = np.frombuffer(b"".join(rows["outline"]), np.uint8).reshape(-1, OUTLINE)
         ends = np.repeat(np.append(starts[1:], len(rows)), np.diff(starts, append=len(rows)))
         # Each row with the next of its task, then with the one after it, and so on.
         row, ahead, found = np.arange(len(rows)), 1, []
@@ -164,7 +169,11 @@ def pairs_apart(met: DataFrame, classes: DataFrame, members: DataFrame, percent:
             near = row[component[row] != component[row + ahead]]
             a, b = near, near + ahead
             shared = np.minimum(np.minimum(place[a], place[b]) + np.minimum(size[a] - place[a], size[b] - place[b]), np.minimum(size[a], size[b]))
-            fits = (100 + percent) * shared >= percent * (size[a] + size[b])
+            needed = percent * (size[a] + size[b])
+            a, b, needed = (x[(100 + percent) * shared >= needed] for x in (a, b, needed))
+            shared = np.minimum(outline[a], outline[b]).sum(axis=1, dtype=np.int64)
+            full = np.maximum(outline[a], outline[b]).max(axis=1, initial=0) == 255  # such a part may hold any number
+            fits = full | ((100 + percent) * shared >= needed)
             found.append(np.stack([a[fits], b[fits]]))
             ahead += 1
             if sum(map(np.size, found)) > 1_000_000:
@@ -234,7 +243,7 @@ def similar_documents(documents: DataFrame, n: int = 3, percent: int = 90, most_
     sets = prefix_sets(texts, n, percent, most_common)
     sets = written(sets.withColumn("group", F.when(F.col("prefix").isNotNull(), F.xxhash64("prefix", "n_shingles"))), "shingle-sets")
     grouped = sets.where(F.col("group").isNotNull())
-    facts = F.min_by(F.struct("key", "group", "n_shingles", "sketch"), F.struct("key"))
+    facts = F.min_by(F.struct("key", "group", "n_shingles", "sketch", "outline"), F.struct("key"))
     classes = written(grouped.groupBy("set_id").agg(facts.alias("facts")).select("set_id", "facts.*"), "set-classes")
     met = meetings(grouped)
 
@@ -248,7 +257,7 @@ def similar_documents(documents: DataFrame, n: int = 3, percent: int = 90, most_
     links = written(similar_pairs(written(inside.union(between), "typical-pairs"), classes, texts, n, percent), "links")
 
     linked = connected_components(links).withColumnRenamed("vertex", "set_id")
-    members = classes.select("set_id", "group").join(linked, "set_id", "left")
+    members = classes.select("set_id", "group", "outline").join(linked, "set_id", "left")
     members = written(members.withColumn("component", F.coalesce("component", "set_id")), "members")
     apart = written(pairs_apart(met, classes, members, percent), "pairs-apart")
     links = links.union(similar_pairs(apart, classes, texts, n, percent))
