@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opendata_spark.session import run_folder
@@ -40,6 +40,34 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def in_order(rows: DataFrame, group: str, order: list[Column]) -> DataFrame:
+    """``rows`` with the ``place`` of each in its ``group``, from 0 by ``order``, and the number ``n`` of rows in it.
+
+    Rows are dealt to tasks in ranges, so a group of any size is spread over them; a
+    place is then a row's number in its task plus the sizes of the parts before."""
+    dealt = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    dealt = written(dealt.withColumn("row", F.monotonically_increasing_id()), "in-order")
+    part = F.shiftright("row", 33).alias("part")
+    parts = dealt.groupBy(group, part).agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("own"))
+    whole = Window.partitionBy(group)
+    shift = F.sum("own").over(whole.orderBy("part")) - F.col("own") - F.col("first")
+    # One row for each group and task, as a written table: joined without a shuffle of the rows if small.
+    before = written(parts.select(group, "part", shift.alias("shift"), F.sum("own").over(whole).alias("n")), "order-parts")
+    placed = dealt.select("*", part).join(before, [group, "part"])
+    return placed.withColumn("place", F.col("row") + F.col("shift")).drop("row", "part", "shift")
+
+
+def with_facts(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the other columns of ``facts``, which has one row for each ``key`` and the number ``held`` of its rows.
+
+    At most a thousand keys can hold more than a thousandth of all rows each. Their
+    facts are broadcast, so that no task gets all rows of such a key."""
+    common = F.col("held") * 1000 > (facts.agg(F.sum("held")).first()[0] or 0)
+    hot, others = facts.where(common).drop("held"), facts.where(~common).drop("held")
+    rest = rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(others, key)
+    return rows.join(F.broadcast(hot), key).unionByName(rest)
+
+
 def keep_documents(documents: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``documents``, with all their columns, whose key is in ``kept`` (``key``)."""
     packed = documents.select(

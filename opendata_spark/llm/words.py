@@ -6,6 +6,7 @@ space and ASCII letters only, which is how these operators define words.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 IS_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+SPACE = re.compile(rb"[ \t-\r]")
 BLOCK = 1 << 22  # bytes hashed at once, which bounds the memory that a very long text needs
 
 
@@ -58,6 +60,25 @@ def word_hashes(data: bytes) -> np.ndarray:
     return np.concatenate(parts)
 
 
+def word_runs(data: bytes, shortest: int, longest: int) -> Iterator[tuple[int, list[bytes]]]:
+    """All runs of ``shortest`` to ``longest`` words, joined by a space, in lists of bounded size.
+
+    With each list comes the number of words that are new in it."""
+    at, before = 0, []
+    while at < len(data):
+        end = SPACE.search(data, at + BLOCK)
+        end = end.start() if end else len(data)
+        new = data[at:end].split()
+        words = before + new
+        runs = []
+        for n in range(shortest, longest + 1):
+            # Runs that end among the new words.
+            part = words[max(0, len(before) - n + 1) :]
+            runs += part if n == 1 else map(b" ".join, zip(*(part[i:] for i in range(n)), strict=False))
+        yield len(new), runs
+        at, before = end, words[len(words) - longest + 1 :] if len(words) >= longest else words
+
+
 def word_lines(data: bytes) -> np.ndarray:
     """The number of the line, from 0, that holds each of the words of ``word_hashes``."""
     codes = np.frombuffer(data, np.uint8)
