@@ -68,9 +68,15 @@ def with_facts(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(hot), key).unionByName(rest)
 
 
-def keep_documents(documents: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``documents``, with all their columns, whose key is in ``kept`` (``key``)."""
-    packed = documents.select(
-        document_key(F.coalesce("text", F.lit(""))).alias("key"), F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document")
-    )
-    return packed.join(kept.select("key").distinct(), "key", "left_semi").select("document.*")
+def packed_documents(documents: DataFrame) -> DataFrame:
+    """The ``key`` of each row and the whole row as ``document``."""
+    whole = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document")
+    return documents.select(document_key(F.coalesce("text", F.lit(""))).alias("key"), whole)
+
+
+def drop_documents(documents: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``documents``, with all their columns, whose key is not in ``dropped`` (``key``).
+
+    The keys are written first, so that Spark knows their size: if they are few, no document is shuffled."""
+    gone = written(dropped.select("key").distinct(), "dropped-documents")
+    return packed_documents(documents).join(gone, "key", "left_anti").select("document.*")

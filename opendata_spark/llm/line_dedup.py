@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opendata_spark.llm.columns import WHITESPACE, ascii_lower, texts_of, written
+from opendata_spark.llm.columns import WHITESPACE, ascii_lower, packed_documents, texts_of, written
 from opendata_spark.sources.tables import read_table
 
 
@@ -61,6 +61,23 @@ def without_lines(text: Column, dropped: Column) -> Column:
     return F.array_join(F.transform(kept, lambda e: e["line"]), "\n")
 
 
+def dropped_positions(texts: DataFrame, min_documents: int, min_length: int) -> DataFrame:
+    """For each ``key`` that loses lines, their sorted positions as ``dropped``."""
+    lines = shared_lines(texts, min_documents, min_length)
+    return lines.groupBy("key").agg(F.array_sort(F.collect_set("position")).alias("dropped"))
+
+
+def clean_documents(documents: DataFrame, min_documents: int = 2, min_length: int = 10) -> DataFrame:
+    """``documents`` with all their columns, and without the lines that ``drop_shared_lines`` drops.
+
+    Documents that lose all their words go: of exact copies, one stays."""
+    joined = packed_documents(documents).join(dropped_positions(texts_of(documents), min_documents, min_length), "key", "left")
+    left = F.when(F.col("dropped").isNull(), F.col("document.text")).otherwise(without_lines(F.col("document.text"), F.col("dropped")))
+    joined = joined.select("document", "dropped", left.alias("left"))
+    joined = joined.where(F.col("dropped").isNull() | (F.btrim("left", F.lit(WHITESPACE)) != ""))
+    return joined.select(*[F.col("left").alias(c) if c == "text" else F.col(f"document.`{c}`").alias(c) for c in documents.columns])
+
+
 def drop_shared_lines(documents: DataFrame, min_documents: int = 2, min_length: int = 10) -> DataFrame:
     """Texts without the lines that at least ``min_documents`` documents share.
 
@@ -72,11 +89,7 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = 2, min_length:
     is one empty line. Rows that repeat an id count as one document; if null ids
     alone hold a line, they keep it."""
     texts = texts_of(documents)
-    dropped = (
-        shared_lines(texts, min_documents, min_length)
-        .groupBy("key")
-        .agg(F.array_sort(F.collect_set("position")).alias("dropped"))
-    )
+    dropped = dropped_positions(texts, min_documents, min_length)
     joined = texts.join(dropped, "key", "left")
     return joined.select(
         "key",

@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import bisect
 import os
+import re
 import struct
 import zlib
 from collections import defaultdict
@@ -30,6 +31,8 @@ CAPACITY = 1024
 END = (2).to_bytes(4, "little")  # the id that closes every document
 #: How this kind of vocabulary cuts text before it merges bytes.
 PIECES = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+#: White space beyond what the regular expression engine can take in one match.
+LONG_GAP = re.compile(r"[^\S\x1c-\x1f]{100000,}")
 Bin = tuple[int, ...]
 
 
@@ -49,10 +52,21 @@ class Encoder(dict):
         )
         self.keep = keep
 
-    def encoded(self, text: str) -> bytes:
+    def plain(self, text: str) -> bytes:
         ids = self.encoding.encode(text, allowed_special="all") if "<|" in text else self.encoding.encode_ordinary(text)
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def encoded(self, text: str) -> bytes:
+        out, at = [], 0
+        for gap in LONG_GAP.finditer(text):
+            # Such a run is one piece, but for the last space before a word.
+            ends = gap.end() == len(text) or text.startswith("<|endoftext|>", gap.end())
+            end = gap.end() - (not ends)
+            ids = self.encoding._encode_single_piece(text[gap.start() : end])
+            out += [self.plain(text[at : gap.start()]), struct.pack(f"<{len(ids)}I", *ids)]
+            at = end
+        return b"".join([*out, self.plain(text[at:])])
+
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise Uneven

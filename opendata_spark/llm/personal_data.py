@@ -80,6 +80,8 @@ def matches(texts: DataFrame, kind: str, pattern: str) -> DataFrame:
     between = F.transform(F.split("text", pattern), lambda part: F.struct(F.length(part).alias("length"), F.right(part, F.lit(30)).alias("before")))
     rows = found.select("key", F.posexplode(F.arrays_zip(between.alias("part"), F.col("values").alias("value"))).alias("place", "match"))
     rows = rows.where("match.value is not null").select("key", "place", "match.part.length", "match.part.before", "match.value")
+    # A row given twice has its matches once.
+    rows = rows.repartition("key").dropDuplicates(["key", "place"])
     # A card pattern takes any number; the short ones only move the places of the others.
     end = F.sum(F.col("length") + F.length("value")).over(Window.partitionBy("key").orderBy("place"))
     rows = rows.withColumn("end", end.cast("long"))

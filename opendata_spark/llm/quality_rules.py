@@ -13,10 +13,11 @@ import time
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opendata_spark.llm.columns import keep_documents, texts_of
+from opendata_spark.llm.columns import texts_of
 from opendata_spark.llm.words import IS_SPACE, gram_hashes, map_rows, utf8, word_hashes
 from opendata_spark.session import ship_package
 from opendata_spark.sources.tables import read_table
@@ -132,9 +133,24 @@ def judge_quality(
     return found.withColumn("key", F.struct("doc_id", "text_hash")).drop("text_hash")
 
 
-def keep_good(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents``, with all their columns, that no rule rejects."""
-    return keep_documents(documents, judge_quality(documents).where(F.col("rejected_by").isNull()))
+def keep_good(documents: DataFrame, rules: dict[str, Callable[[bytes], bool]] | None = None, sample_rows: int = 1000) -> DataFrame:
+    """The rows of ``documents``, with all their columns, that no rule rejects.
+
+    Each text leaves the cascade at the first rule that rejects it; nothing is shuffled."""
+    rules = RULES if rules is None else rules
+    ship_package(documents.sparkSession)
+    order = [rules[name] for name in cascade_order(texts_of(documents), rules, sample_rows)]
+    names = documents.columns
+    place = names.index("text")
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = (utf8(text) for text in batch.column(place).to_pylist())
+            good = batch.filter(pa.array([not any(rejects(data) for rejects in order) for data in texts], pa.bool_()))
+            yield pa.RecordBatch.from_arrays(good.columns, names)
+
+    # Numbers as names on the way in: mapInArrow cannot take a name with a dot.
+    return documents.toDF(*map(str, range(len(names)))).mapInArrow(kept, documents.schema)
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,6 +81,23 @@ def test_similarity_matches_all_pairs(documents):
     assert {i: (found[i]["n_shingles"], found[i]["component_id"]) for i in sets} == {i: (len(s), label[i]) for i, s in sets.items()}
 
 
+def test_spans_of_repeated_rows_keep_their_places(spark):
+    # Made-up addresses.
+    rows = spark.createDataFrame([(1, "mail a.person@example.org now and b@example.org")] * 2, "doc_id long, text string")
+    found = personal_data.find_personal_data(rows).where("strict")
+    assert sorted((r["start"], r["end"]) for r in found.collect()) == [(5, 25), (34, 47)]
+
+
+def test_pipeline_keeps_one_of_exact_copies(spark):
+    text = "\n".join(f"line {i} of a text that holds nothing odd and has words enough to stay {i * i}" for i in range(12))
+    rows = [(i, text, i, None) for i in range(3)] + [(9, None, 0, None), (10, "", 0, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `a.b` int, key string")
+    for stage in (corpus_pipeline.good_quality, corpus_pipeline.without_shared_lines, corpus_pipeline.one_of_each):
+        docs = stage(spark, docs, "")
+        assert docs.columns == ["doc_id", "text", "a.b", "key"]
+    assert [(r["doc_id"], r["text"], r["a.b"]) for r in docs.collect()] == [(0, text, 0)]
+
+
 def test_pipeline_drops_copies_with_a_seventh_of_text_added(spark):
     words = [f"w{i}" for i in range(400)]
     texts = [" ".join(words[:100]), " ".join(words[:115]), " ".join(words[:160]), " ".join(words[200:300])]
@@ -124,6 +141,7 @@ def test_token_ids_equal_those_of_the_tokenizer():
     ranks = packing.read_ranks(f"{folder}/byte_bpe_50k.tiktoken")
     encoder, whole = packing.Encoder(ranks, len(ranks), keep=50), Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
     spaced = [" a b", "a  b", "a\n b", "a \nb", "a ", "\n", "\na b\n", "\u00a0 a", "a <|endoftext|> b", "it's 12%%% é"]
+    spaced += [f"a{gap * 1_000_000}{end}" for gap in (" ", "\n") for end in ("b", "", "<|endoftext|>b")]
     for text in [*(t or "" for t in made_up_texts()), *spaced]:
         assert np.frombuffer(encoder.ids(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
