@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opendata_spark.llm import decontamination, line_dedup, packing, quality_rules, similarity_join
-from opendata_spark.llm.columns import document_key, keep_documents, written
+from opendata_spark.llm.columns import drop_documents, written
 from opendata_spark.sources.tables import read_table
 
 
@@ -23,24 +23,21 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that others hold already."""
-    left = line_dedup.drop_shared_lines(docs).select("key", F.col("text").alias("left")).dropDuplicates(["key"])
-    packed = docs.select(document_key(F.coalesce("text", F.lit(""))).alias("key"), F.struct(*docs.columns).alias("document"))
-    columns = [F.col("left").alias(c) if c == "text" else F.col(f"document.`{c}`").alias(c) for c in docs.columns]
-    columns = [F.length("left").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else x for c, x in zip(docs.columns, columns, strict=True)]
-    return packed.join(left, "key").select(*columns)
+    """Documents without the lines that others hold already; those that have no others go."""
+    docs = line_dedup.clean_documents(docs)
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies, which share four fifths of their five-word runs."""
     found = similarity_join.similar_documents(docs, n=5, percent=80)
-    return keep_documents(docs, found.where(F.col("component_id").eqNullSafe(F.col("doc_id"))))
+    return drop_documents(docs, found.where(~F.col("component_id").eqNullSafe(F.col("doc_id"))))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that benchmark passages do not contaminate."""
     found = decontamination.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return keep_documents(docs, found.where(~F.col("contaminated")))
+    return drop_documents(docs, found.where("contaminated"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
