@@ -89,7 +89,7 @@ def test_spans_of_repeated_rows_keep_their_places(spark):
 
 
 def test_pipeline_keeps_one_of_exact_copies(spark):
-    text = "\n".join(f"line {i} of a text that holds nothing odd and has words enough to stay {i * i}" for i in range(12))
+    text = "\n".join(" ".join(f"{chr(97 + (i * j) % 26)}word{i * j}" for j in range(3, 12)) for i in range(10, 22))
     rows = [(i, text, i, None) for i in range(3)] + [(9, None, 0, None), (10, "", 0, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, `a.b` int, key string")
     for stage in (corpus_pipeline.good_quality, corpus_pipeline.without_shared_lines, corpus_pipeline.one_of_each):
