@@ -26,6 +26,7 @@ from opendata_spark.llm.words import gram_hashes, map_rows, utf8, word_hashes
 from opendata_spark.session import ship_package
 from opendata_spark.sources.tables import read_table
 
+SLICE = 1000  # texts whose n-grams are held at once
 OUTLINE = 64  # parts of the short sketch that travels with every shingle
 
 
@@ -61,15 +62,23 @@ def common_shingles(texts: DataFrame, n: int, most: int) -> pd.DataFrame:
     between them, and reports those it saw twice or more."""
 
     def repeated(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = pd.Series(dtype=np.int64)
+        names, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for frame in frames:
-            sets = [shingle_set(t, n) for t in frame["text"]]
-            if sets:
-                found, counts = np.unique(np.concatenate(sets), return_counts=True)
-                total = total.add(pd.Series(counts, found), fill_value=0) if len(total) else pd.Series(counts, found)
-                total = total.nlargest(most) if len(total) > most else total
-        total = total[total > 1]
-        yield pd.DataFrame({"shingle": total.index.to_numpy(np.int64), "n": total.to_numpy(np.int64)})
+            for i in range(0, len(frame), SLICE):
+                found = [shingle_set(t, n) for t in frame["text"].iloc[i : i + SLICE]]
+                names, times = np.concatenate([names, *found]), np.append(times, np.ones(sum(map(len, found)), np.int64))
+                if len(names) > 4 * most:
+                    names, times = frequent(names, times)
+        names, times = frequent(names, times)
+        yield pd.DataFrame({"shingle": names[times > 1], "n": times[times > 1]})
+
+    def frequent(names: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(names)
+        names, times = names[order], times[order]
+        first = np.flatnonzero(np.diff(names, prepend=names[:1] - 1))
+        names, times = names[first], np.add.reduceat(times, first) if len(first) else times
+        top = np.argpartition(-times, most)[:most] if len(names) > most else slice(None)
+        return names[top], times[top]
 
     counts = texts.select("text").mapInPandas(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     return counts.orderBy(F.desc("n"), "shingle").limit(most).toPandas()

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -103,7 +104,9 @@ def map_rows(df: DataFrame, each: Callable[[Iterator[tuple]], Iterator[tuple]],
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = list(each(frame.itertuples(index=False, name=None)))
-            yield pd.DataFrame(rows, columns=names) if rows else pd.DataFrame({n: [] for n in names})
+            rows = each(frame.itertuples(index=False, name=None))
+            # Results go out in small parts, since a row may hold much.
+            while part := list(islice(rows, 1000)):
+                yield pd.DataFrame(part, columns=names)
 
     return df.mapInPandas(batches, schema)
