@@ -45,7 +45,8 @@ def test_canton_rate_ranking(spark, tables_dir):
     num = num.reindex(sorted(set(df.abbr)))
     pop = pq.read_table(f"{tables_dir}/population.parquet").to_pandas()
     pop = pop[pop.jahr == 2024]
-    per_town = pop.groupby(["bfs_nr", "jahr", "kanton"]).population.max().reset_index()
+    # The largest revision of a municipality counts, with the canton it names.
+    per_town = pop.sort_values(["population", "kanton"], na_position="first").groupby("bfs_nr").tail(1)
     den = per_town.groupby("kanton").population.sum(min_count=1)
     rows = []
     for a in num.index:

@@ -6,6 +6,7 @@ import csv
 import hashlib
 import io
 import json
+import re
 import os
 import tempfile
 
@@ -33,6 +34,9 @@ def expected_status(path, hint, content):
         header = text.split("\n")[0].rstrip("\r")
         counts = [header.count(s) for s in (",", ";", "\t", "|")]
         sep = (",", ";", "\t", "|")[counts.index(max(counts))]
+        # Outside quoted fields there must be no quote.
+        if '"' in re.sub(rf'(?:^|(?<=[\n{re.escape(sep)}]))"(?:[^"]|"")*"(?=[\r\n{re.escape(sep)}]|\Z)', "", text):
+            return fmt, "failed", None, None
         try:
             rows = [r for r in csv.reader(io.StringIO(text, newline=""), delimiter=sep, strict=True) if r]
         except csv.Error:
