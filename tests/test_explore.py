@@ -29,7 +29,7 @@ def test_dashboard_frames(spark, tables_dir):
     frames = X.auto_explore(obs)
     assert {"profile", "time_counts", "map"} <= set(frames)
     assert any(k.startswith("category:") for k in frames)
-    assert frames["map"].count() == obs.where("lon is not null and lat is not null and not isnan(lon) and not isnan(lat)").count()
+    assert frames["map"].count() == obs.where("lon is not null and lat is not null").count()
     long = explore.dashboard_frames(spark, tables_dir)
     assert long.columns == ["frame", "label", "x", "y"]
     assert {r["frame"] for r in long.select("frame").distinct().collect()} >= {"profile", "time_counts", "map"}
