@@ -223,9 +223,14 @@ def _top_values(df: DataFrame, counts: DataFrame, k: int) -> DataFrame:
 def top_values(df: DataFrame, k: int = 10) -> DataFrame:
     """Most frequent text values of low-cardinality non-numeric columns:
     column_name, rank, value, count."""
-    # Only text-like columns can get top values, so only they are counted; the
-    # counts feed both the candidate test and the top-k, computed once.
+    # Only text-like columns can get top values. Sketches (one row per column) rule
+    # out those far beyond the limit, ten standard errors or more, so links and keys
+    # are never shuffled; the counts of the others feed the exact test and the top-k.
     text_columns = [f.name for f in df.schema.fields if not is_numeric_type(f.dataType)]
+    if text_columns:
+        sketched = approx_distinct_counts(df.select(*[col_of(c) for c in text_columns]), rsd=0.02)
+        near = sketched.filter(F.col("approx_distinct") <= 1.2 * F.greatest(F.lit(100.0), F.col("rows") * 0.5))
+        text_columns = [r["column_name"] for r in near.collect()]
     if not text_columns:
         return df.sparkSession.createDataFrame([], "column_name string, rank int, value string, count bigint")
     counts = materialize(value_counts(df, text_columns))

@@ -6,33 +6,35 @@ from opendata_spark.operators import explore as X
 from opendata_spark.plans import explore
 
 
-def test_group_inferred_from_question_words(spark, tables_dir):
+def test_question_words_choose_the_group(spark, tables_dir):
     obs = spark.read.parquet(f"{tables_dir}/observations.parquet")
-    assert X.infer_group(obs, "How many finds per canton?") == "canton"
-    assert X.infer_group(obs, "Welche Gemeinde hat am meisten?") == "gemeinde"
-    assert X.infer_group(obs, "trend by year") == "year"
-    assert X.infer_group(obs, "which epoche type") == "epoche"
-    assert X.infer_group(obs, "anything") == "canton"
+    assert X.asked_group(obs, "How many finds per canton?") == "canton"
+    assert X.asked_group(obs, "Welche Gemeinde hat am meisten?") == "gemeinde"
+    assert X.asked_group(obs, "trend by year") == "year"
+    assert X.asked_group(obs, "rows of each epoche") == "epoche"
+    assert X.asked_group(obs, "anything") == "canton"
     sums = X.answer(obs, "total value per year", value="value", agg="sum", limit=5)
     assert sums.columns == ["rank", "year", "sum_value"] and sums.count() == 5
 
 
-def test_recommendations_cover_the_table(spark, tables_dir):
-    kinds = [r["kind"] for r in explore.chart_recommendations(spark, tables_dir).collect()]
-    assert kinds[:3] == ["map", "time_series", "canton_bar"]
-    assert "category_bar" in kinds and "scatter" in kinds
-    assert len(kinds) <= 8
+def test_recommendations_of_a_table_without_places_or_times(spark):
+    readings = spark.createDataFrame([("wet", 3.5), ("dry", None), (" ", 1.0), ("wet", 2.0)], "soil string, depth double")
+    rows = [(r["position"], r["kind"], r["columns"], r["usable_rows"]) for r in X.recommend(readings).collect()]
+    assert rows == [(1, "category_bar", ["soil"], 3)]
+    assert X.recommend(readings.select("depth")).count() == 0
 
 
-def test_dashboard_frames(spark, tables_dir):
-    obs = spark.read.parquet(f"{tables_dir}/observations.parquet")
-    frames = X.auto_explore(obs)
-    assert {"profile", "time_counts", "map"} <= set(frames)
-    assert any(k.startswith("category:") for k in frames)
-    assert frames["map"].count() == obs.where("lon is not null and lat is not null").count()
-    long = explore.dashboard_frames(spark, tables_dir)
-    assert long.columns == ["frame", "label", "x", "y"]
-    assert {r["frame"] for r in long.select("frame").distinct().collect()} >= {"profile", "time_counts", "map"}
+def test_first_look_counts_labels_of_split_texts(spark):
+    # Made-up rows: one text names a label twice, one label differs in case only.
+    notes = spark.createDataFrame([("bog, fen,bog",), ("fen",), ("Fen",), (None,), (",",)], "habitat string")
+    rows = {(r["frame"], r["label"]): r["y"] for r in X.first_look(notes).collect()}
+    assert rows == {("profile", "rows"): 5, ("profile", "columns"): 1, ("category:habitat", "bog"): 2,
+                    ("category:habitat", "fen"): 2, ("category:habitat", "Fen"): 1}
+
+
+def test_dashboard_adds_missing_shares(spark, tables_dir):
+    frames = explore.dashboard_frames(spark, tables_dir).where("frame = 'missing'")
+    assert frames.count() == 19
 
 
 def test_command_line_runner(tmp_path):
