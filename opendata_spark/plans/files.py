@@ -10,6 +10,7 @@ from opendata_spark.sources import export as E
 from opendata_spark.sources import files as FS
 from opendata_spark.sources import manifest as M
 from opendata_spark.sources import registry as REG
+from opendata_spark.sources import typed as TY
 from opendata_spark.sources.tables import read_table
 
 
@@ -24,6 +25,11 @@ def load_resource_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return manifest.select("file_id", "path", "format", "status", "row_count", "columns", "sha256")
 
 
+def load_typed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fetched file as a table with typed columns; type, missing values and range of each column."""
+    return TY.load_typed(read_table(spark, tables_dir, "landing_files"), run_folder(spark, "load_typed_tables"))
+
+
 VERIFY_FILE_MANIFEST_SQL = """
 WITH r AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY path ORDER BY received_at DESC, size_bytes DESC, sha256 DESC) AS rn
                           FROM file_receipts) WHERE rn = 1),

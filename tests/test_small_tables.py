@@ -23,14 +23,14 @@ from opendata_spark.sources import files as FS
 
 @pytest.fixture
 def sample(spark):
-    rows = [(2023, "TG", "Eschenz", "Roman", 8.9, 47.6, 10), (2024, "TG", "Eschenz", "Bronze", 8.91, 47.61, 14),
-            (2024, "TG", "Arbon", "Roman", 9.4, 47.5, 5)]
+    rows = [(2011, "GR", "Trins", "iron", 9.36, 46.84, 7), (2015, "GR", "Flims", "stone", 9.28, 46.83, 2),
+            (2015, "GR", "Trins", "stone", 9.37, 46.85, 12), (2015, "VS", "Visp", "iron", 7.88, 46.29, 3)]
     return spark.createDataFrame(rows, "year int, canton string, gemeinde string, epoche string, lon double, lat double, value int")
 
 
 @pytest.fixture
 def population(spark):
-    return spark.createDataFrame([(2025, "TG", "Eschenz", 1800), (2025, "TG", "Arbon", 15000)],
+    return spark.createDataFrame([(2019, "GR", "Trins", 1400), (2019, "GR", "Flims", 2800), (2019, "VS", "Visp", 8000)],
                                  "year int, canton string, gemeinde string, population int")
 
 
@@ -38,21 +38,21 @@ def test_sample_roles_and_coordinates(sample):
     primary = R.primary(sample.schema)
     assert (primary["time"], primary["municipality"], primary["metric"]) == ("year", "gemeinde", "lon")
     cov = A.spatial_summary(sample).first()
-    assert cov["rows_with_coordinates"] == 3
-    assert (cov["min_lat"], cov["max_lat"], cov["min_lon"], cov["max_lon"]) == (47.5, 47.61, 8.9, 9.4)
+    assert cov["rows_with_coordinates"] == 4
+    assert (cov["min_lat"], cov["max_lat"], cov["min_lon"], cov["max_lon"]) == (46.29, 46.85, 7.88, 9.37)
 
 
 def test_sample_statistics(sample):
-    assert S.correlation(sample, "lon", "value").first()["rows"] == 3
+    assert S.correlation(sample, "lon", "value").first()["rows"] == 4
     out = S.outlier_rows(sample, "value", "gemeinde", threshold=1.0).collect()
-    assert sorted(round(r["z_score"], 4) for r in out) == [-1.2675, 1.177]
+    assert sorted(round(r["z_score"], 4) for r in out) == [-1.016, 1.524]
     assert S.correlation_matrix(sample, ["lon", "lat", "value"]).count() == 9
 
 
 def test_sample_time_counts_and_grain(sample):
     rows = A.series_change(sample, "year").collect()
     assert [(r["year"], r["record_count"], r["absolute_change"], r["percent_change"]) for r in rows] == [
-        (2023, 1, None, None), (2024, 2, 1, 100.0)]
+        (2011, 1, None, None), (2015, 3, 2, 200.0)]
     grain = P.grain(sample, ["gemeinde"]).first()
     assert (grain["key_unique"], grain["duplicate_groups"]) == (False, 1)
 
@@ -60,37 +60,38 @@ def test_sample_time_counts_and_grain(sample):
 def test_sample_canton_codes(sample):
     out = K.normalise_cantons(sample, "canton").select(*[c for c in sample.columns] + [
         "normalized_code", "normalized_abbreviation", "normalized_name"]).collect()
-    assert {(r["normalized_code"], r["normalized_abbreviation"], r["normalized_name"]) for r in out} == {("20", "TG", "Thurgau")}
+    assert {(r["normalized_code"], r["normalized_abbreviation"], r["normalized_name"]) for r in out} == {
+        ("18", "GR", "Graubunden"), ("23", "VS", "Valais")}
     report = K.match_report(K.canton_value_summary(sample, "canton")).first()
-    assert (report["matched_rows"], report["match_percent"]) == (3, 100.0)
+    assert (report["matched_rows"], report["match_percent"]) == (4, 100.0)
 
 
 def test_sample_with_population(sample, population):
     keys = [(r["left_column"], r["right_column"]) for r in J.suggest_keys(sample, population).collect()]
     assert ("gemeinde", "gemeinde") in keys
     ready = J.readiness(sample, population, "gemeinde", "gemeinde", "value", "population", "year", "year").first()
-    assert (ready["joined_rows"], ready["can_correlate"], ready["latest_differs"], ready["ranges_overlap"]) == (3, True, True, False)
+    assert (ready["joined_rows"], ready["can_correlate"], ready["latest_differs"], ready["ranges_overlap"]) == (4, True, True, False)
     assert ready["warnings"][0].startswith("cross-year comparison") and len(ready["warnings"]) == 2
     rates = {r["gemeinde"]: r["rate"] for r in J.rate_join(sample, population, "gemeinde", "gemeinde", "value", "population").collect()}
-    assert {k: round(v, 4) for k, v in rates.items()} == {"Eschenz": 1333.3333, "Arbon": 33.3333}
+    assert {k: round(v, 4) for k, v in rates.items()} == {"Trins": 1357.1429, "Flims": 71.4286, "Visp": 37.5}
 
 
 def test_change_between_two_years(spark):
-    df = spark.createDataFrame([(2000, "Zurich", 10), (2024, "Zurich", 20), (2000, "Bern", 10), (2024, "Bern", 5)],
+    df = spark.createDataFrame([(1990, "Uri", 40), (2010, "Uri", 50), (1990, "Jura", 8), (2010, "Jura", 2)],
                                "year int, canton string, value int")
-    rows = A.change_between(df, "canton", "year", "value", 2000, 2024).collect()
-    assert [(r["canton"], r["absolute_change"], r["percent_change"]) for r in rows] == [("Zurich", 10, 100.0), ("Bern", -5, -50.0)]
+    rows = A.change_between(df, "canton", "year", "value", 1990, 2010).collect()
+    assert [(r["canton"], r["absolute_change"], r["percent_change"]) for r in rows] == [("Uri", 10, 25.0), ("Jura", -6, -75.0)]
 
 
 def test_small_loads(spark, tmp_path):
     csv = tmp_path / "a.csv"
-    csv.write_text("year,canton,value\n2023,TG,1\n2024,TG,2\n")
+    csv.write_text("station,river,level\n7,Inn,31\n8,Inn,29\n9,Rhein,44\n")
     dat = tmp_path / "b.dat"
-    dat.write_text("year,canton,value\n2023,TG,1\n")
+    dat.write_text("station,river,level\n7,Inn,31\n")
     a = FS.read_file(spark, str(csv))
     b = FS.read_file(spark, str(dat), format_hint="CSV")
-    assert (a.count(), b.count()) == (2, 1)
-    assert a.columns == ["year", "canton", "value"] and dict(a.dtypes)["value"] in ("int", "bigint")
+    assert (a.count(), b.count()) == (3, 1)
+    assert a.columns == ["station", "river", "level"] and dict(a.dtypes)["level"] in ("int", "bigint")
 
 
 def test_null_filters_and_paging_on_odd_column_name(spark):
@@ -139,25 +140,25 @@ def test_unsafe_table_names(spark):
 
 
 def test_heatmap_from_long_rows(spark):
-    df = spark.createDataFrame([("Total", "Total", 1.0), ("Total", "Bicycle", 0.82), ("Bicycle", "Total", 0.82),
-                                ("Bicycle", "Bicycle", 1.0)], "metric_x string, metric_y string, correlation double")
-    grid = CH.heatmap(df, "metric_x", "metric_y", "correlation", ["Total", "Bicycle"]).collect()
-    assert len(grid) == 2 and all(len(r) == 3 for r in grid)
+    df = spark.createDataFrame([("rain", "rain", 3.0), ("rain", "snow", 0.5), ("snow", "rain", 0.25), ("rain", "snow", 0.75)],
+                               "cause string, effect string, weight double")
+    grid = CH.heatmap(df, "cause", "effect", "weight", ["rain", "snow"]).collect()
+    assert [tuple(r) for r in grid] == [("rain", 3.0, 0.25), ("snow", 0.75, None)]
 
 
 def test_coded_labels(spark):
-    df = spark.createDataFrame([("Y30T34", 31000), ("Y35T39", 22000)], "AGE_MOTHER string, OBS_VALUE int")
-    assert [r[0] for r in df.select(L.decode("AGE_MOTHER", L.age_band_labels())).collect()] == ["30-34 years", "35-39 years"]
+    df = spark.createDataFrame([("Y20T24", 310), ("Y40T44", 95)], "AGE_MOTHER string, OBS_VALUE int")
+    assert [r[0] for r in df.select(L.decode("AGE_MOTHER", L.age_band_labels())).collect()] == ["20-24 years", "40-44 years"]
 
 
 def test_catalogue_text(spark):
     df = spark.createDataFrame(
-        [({"de": "Bevoelkerung", "en": "Population"}, "<p>Hello&nbsp; Swiss   data</p>", [("population", None), (None, "births")])],
+        [({"de": "Pegel", "en": "Water levels"}, "<b>Lake</b>&amp;river<br/>  gauges", [("lakes", None), (None, "rivers")])],
         "title map<string,string>, html string, kw array<struct<display_name:string,name:string>>",
     )
     row = df.select(T.localized("title", "de").alias("de"), T.localized("title", "en").alias("en"),
                     T.clean_text("html").alias("c"), T.label_list("kw").alias("k")).first()
-    assert (row["de"], row["en"], row["c"], list(row["k"])) == ("Bevoelkerung", "Population", "Hello Swiss data", ["population", "births"])
+    assert (row["de"], row["en"], row["c"], list(row["k"])) == ("Pegel", "Water levels", "Lake &river gauges", ["lakes", "rivers"])
     res = spark.createDataFrame([("PARQUET", "https://x.example/data.parquet"), ("WMS", "https://x.example/wms?service=WMS")],
                                 "format string, best_url string")
     score, _ = U.resource_score("format", "best_url")
@@ -177,7 +178,7 @@ def test_analyze_table(sample):
     assert out["text_columns"] == ["canton", "gemeinde", "epoche"]
     assert out["preview"].count() == 2
     groups = out["grouped_summary"].collect()
-    assert [(r["canton"], r["row_count"]) for r in groups] == [("TG", 3)]
+    assert [(r["canton"], r["row_count"]) for r in groups] == [("GR", 3), ("VS", 1)]
 
 
 def test_register_tables_for_sql(spark):
@@ -196,7 +197,7 @@ def test_join_key_reasons(sample, population):
 
 def test_chart_frame_with_series(spark, sample):
     rows = CH.chart_frame(sample, "year", ["value"], tiebreak=["gemeinde"], limit=2, series="epoche").collect()
-    assert [(r["x"], r["value"], r["series"]) for r in rows] == [(2023, 10, "Roman"), (2024, 5, "Roman")]
+    assert [(r["x"], r["value"], r["series"]) for r in rows] == [(2011, 7, "iron"), (2015, 2, "stone")]
 
 
 def test_series_split_with_labels(spark):
