@@ -66,6 +66,11 @@ def strip_whitespace(c: str | Column) -> Column:
     return F.regexp_replace(col_of(c), r"^" + WHITESPACE_RUN + r"|" + WHITESPACE_RUN + r"$", "")
 
 
+def collapse_whitespace(c: str | Column) -> Column:
+    """Whitespace runs to one space, outer ones removed, empty to NULL."""
+    return F.nullif(F.btrim(F.regexp_replace(col_of(c), WHITESPACE_RUN, " ")), F.lit(""))
+
+
 def language_order(language: str = "en") -> list[str]:
     order = [language] + [k for k in DEFAULT_LANGUAGES if k != language]
     return order

@@ -17,6 +17,7 @@ from opendata_spark.functions import text as T
 from opendata_spark.functions import urls as U
 from opendata_spark.functions.columns import col_of
 from opendata_spark.operators.scalars import attach
+from opendata_spark.session import materialize
 
 TITLE_MAX = 300
 DESCRIPTION_MAX = 1200
@@ -86,7 +87,7 @@ def normalize_packages(current: DataFrame, language: str = "en") -> DataFrame:
         description.alias("description"),
         organization.alias("organization"),
         F.nullif(F.col("url"), F.lit("")).alias("url"),
-        T.clean_text("license_id").alias("license"),
+        T.collapse_whitespace("license_id").alias("license"),
         T.clean_text_array("language").alias("language"),
         T.label_list("keywords").alias("keywords"),
         T.label_list("tags").alias("tags"),
@@ -208,7 +209,7 @@ def search(
         cond = cond & (_qualifying_resources(required_format) > 0)
     if license_keyword is not None:
         cond = cond & F.coalesce(F.lower(F.col("license_id")).contains(license_keyword.lower()), F.lit(False))
-    matches = current.filter(cond).select("id", "name")
+    matches = materialize(current.filter(cond).select("id", "name"))  # read twice: as rows and for their number
     total = matches.agg(F.count(F.lit(1)).alias("count"))
     return attach(matches, total).orderBy("name", "id")
 

@@ -84,3 +84,9 @@ def citation_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Citation rows for the datasets behind the registered tables."""
     latest = REG.latest_tables(registry_log(spark, tables_dir))
     return REG.citations(latest, read_table(spark, tables_dir, "packages"), "en")
+
+
+def data_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identifier and readable label of every column of the registered tables, with the dataset's title."""
+    latest = REG.latest_tables(registry_log(spark, tables_dir))
+    return REG.data_dictionary(latest, read_table(spark, tables_dir, "packages"), "en")

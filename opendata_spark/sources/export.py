@@ -99,7 +99,8 @@ def export_rows(
 
 
 def export_tables(tables: dict[str, DataFrame], path: str, max_rows: int | None = None) -> DataFrame:
-    """Each table as CSV with a header, at most ``max_rows`` rows each; one manifest
+    """Each table as CSV with a header, at most ``max_rows`` rows each and then in
+    one file; spaces and quotes are written as they are. Returns one manifest
     row per table: table_name, total_rows, row_count, truncated, path."""
     spark = next(iter(tables.values())).sparkSession
     manifest = []
@@ -107,6 +108,6 @@ def export_tables(tables: dict[str, DataFrame], path: str, max_rows: int | None
         total = df.count()
         rows = df.limit(max_rows) if max_rows is not None and total > max_rows else df
         target = f"{path}/{name}.csv"
-        rows.write.mode("errorifexists").option("header", True).csv(target)
+        _write(rows if max_rows is None else rows.coalesce(1), "csv", target)
         manifest.append((name, total, min(total, max_rows) if max_rows is not None else total, max_rows is not None and total > max_rows, target))
     return spark.createDataFrame(manifest, "table_name string, total_rows bigint, row_count bigint, truncated boolean, path string")

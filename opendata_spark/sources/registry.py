@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from opendata_spark.functions import names as N
 from opendata_spark.functions import text as T
+from opendata_spark.functions.labels import column_labels
 from opendata_spark.operators.catalogue import latest_rows
 
 REGISTRY_SCHEMA = StructType(
@@ -29,9 +30,13 @@ REGISTRY_SCHEMA = StructType(
 
 
 def parse_metadata(c: str = "metadata"):
-    """JSON object text to map<string,string>; non-string values keep their JSON
-    text, JSON null is NULL; NULL, invalid or non-object text gives an empty map."""
-    parsed = F.from_json(F.col(c), "map<string,string>", {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    """JSON object text to map<string,string>; non-string values become their JSON
+    text (1.50 is printed as 1.5), JSON null is NULL; NULL, invalid or non-object
+    text gives an empty map."""
+    # Inside an array, text after the object makes the whole invalid or a second element.
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    whole = F.from_json(F.concat(F.lit("["), F.col(c), F.lit("]")), "array<map<string,string>>", options)
+    parsed = F.when(F.size(whole) == 1, whole[0])
     is_object = F.btrim(F.col(c), F.lit(" \t\r\n")).startswith("{")
     return F.coalesce(F.when(is_object, parsed), F.create_map().cast("map<string,string>"))
 
@@ -84,6 +89,29 @@ def column_identifiers(log: DataFrame) -> DataFrame:
     )
 
 
+def data_dictionary(latest: DataFrame, packages: DataFrame, language: str = "en") -> DataFrame:
+    """Every column of every registered table: table_name, position, dataset_title,
+    column_name, a safe identifier and a readable label."""
+    needed = packages.select("name", "metadata_modified", "id", "title")
+    titles = latest_rows(needed, "name", ["metadata_modified", "id"]).select(
+        F.col("name").alias("dataset_id"), T.localized("title", language).alias("dataset_title")
+    )
+    described = latest.select(
+        "table_name",
+        "dataset_id",
+        F.arrays_zip(
+            F.col("columns").alias("column_name"),
+            N.column_identifiers("columns").alias("identifier"),
+            column_labels("columns").alias("label"),
+        ).alias("described"),
+    )
+    return (
+        described.join(titles, "dataset_id", "left")
+        .select("table_name", "dataset_title", F.posexplode("described").alias("at", "c"))
+        .select("table_name", (F.col("at") + 1).alias("position"), "dataset_title", "c.column_name", "c.identifier", "c.label")
+    )
+
+
 def citations(
     latest: DataFrame,
     packages: DataFrame,
@@ -100,8 +128,8 @@ def citations(
     for registered tables a chart draws from, 'dataset' for datasets cited
     directly by name. Tables whose dataset has no package keep null package fields.
     """
-    current = latest_rows(packages, "name", ["metadata_modified", "id"])
-    info = current.select(
+    needed = packages.select("name", "metadata_modified", "id", "title", "organization", "license_id", "url")
+    info = latest_rows(needed, "name", ["metadata_modified", "id"]).select(
         F.col("name").alias("_dataset"),
         T.localized("title", language).alias("dataset_title"),
         F.coalesce(
