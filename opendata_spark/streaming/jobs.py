@@ -3,25 +3,30 @@
 Each ``start_*`` function takes a streaming DataFrame and a root folder (the
 query checkpoint and all outputs live below it) and returns the running
 query; calling it again with the same root resumes from the checkpoint.
-``read_*`` functions return the current result from what was committed. The
+``read_*`` functions return the current result from what was written. The
 ``(spark, tables_dir)`` functions run a job over a table read as a stream to
 completion (``availableNow``) and return its final result.
+
+Rows that only need appending go through Spark's file sink, which writes each
+micro-batch exactly once. Other jobs append rows that hold the whole state of
+their key, numbered by batch, and readers take the newest row per key; a batch
+that is repeated after a failure then adds copies, which change nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
-
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from opendata_spark.functions import cantons as C
 from opendata_spark.functions.columns import descending_text_key, number_or_null
+from opendata_spark.operators.catalogue import latest_rows
 from opendata_spark.operators.ordered import running_total
 from opendata_spark.session import run_folder
 from opendata_spark.sources import files as FS
 from opendata_spark.sources.tables import read_table, table_path
-from opendata_spark.streaming.batches import CommitLog, append_sink, read_appended, read_snapshot, snapshot_sink
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 64) -> DataFrame:
@@ -50,44 +55,48 @@ def _run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _foreach(stream: DataFrame, root: str, sink, mode: str = "append", available_now: bool = True) -> StreamingQuery:
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(sink)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def _start(writer: DataStreamWriter, root: str, available_now: bool) -> StreamingQuery:
+    trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+    return writer.option("checkpointLocation", f"{root}/_checkpoint").trigger(**trigger).start()
 
 
-# Observations per event day -------------------------------------------------
+def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a stream has written below ``path``; nothing before its first batch."""
+    return spark.read.schema(schema).parquet(path) if FS.path_exists(spark, path) else spark.createDataFrame([], schema)
 
-DAILY_PARTIAL_SCHEMA = StructType.fromJson(
-    {
-        "type": "struct",
-        "fields": [
-            {"name": "day", "type": "date", "nullable": True, "metadata": {}},
-            {"name": "obs_id", "type": "long", "nullable": True, "metadata": {}},
-            {"name": "rows", "type": "long", "nullable": True, "metadata": {}},
-            {"name": "value_sum", "type": "double", "nullable": True, "metadata": {}},
-        ],
-    }
-)
 
+def _start_changes(changes: DataFrame, root: str, available_now: bool) -> StreamingQuery:
+    """Append the keys that each micro-batch changed, with their whole state."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{root}/changes")
+
+    return _start(changes.writeStream.outputMode("update").foreachBatch(append), root, available_now)
 
-def _daily_partials(batch: DataFrame, batch_id: int) -> DataFrame:
-    return batch.groupBy(F.to_date("recorded_at").alias("day"), "obs_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(number_or_null("value")).alias("value_sum")
-    )
+
+def _current(spark: SparkSession, root: str, key: list[str], schema: str) -> DataFrame:
+    """The newest state of every key."""
+    changes = _written(spark, f"{root}/changes", f"{schema}, _batch bigint")
+    return latest_rows(changes, key, ["_batch"]).drop("_batch")
+
+
+# Observations per event day -------------------------------------------------
+
+DAILY_DDL = "day date, obs_id bigint, value double"
 
 
 def start_daily_counts(stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
-    """Per micro-batch, (day, obs_id) partial counts and sums are appended once.
-    A late row lands in its event day's partials whenever it arrives."""
-    log = CommitLog(stream.sparkSession, f"{root}/partials")
-    return _foreach(stream, root, append_sink(log, _daily_partials), available_now=available_now)
+    """Append day, id and value of every observation. A late row lands in its event
+    day whenever it arrives."""
+    rows = stream.select(F.to_date("recorded_at").alias("day"), "obs_id", number_or_null("value").alias("value"))
+    return _start(rows.writeStream.format("parquet").option("path", f"{root}/days"), root, available_now)
 
 
 def read_daily_counts(spark: SparkSession, root: str) -> DataFrame:
-    """day, rows, distinct_obs, value_sum over everything committed so far."""
-    partials = read_appended(spark, CommitLog(spark, f"{root}/partials"), DAILY_PARTIAL_SCHEMA)
-    per_id = partials.groupBy("day", "obs_id").agg(F.sum("rows").alias("rows"), F.sum("value_sum").alias("value_sum"))
+    """day, rows, distinct_obs, value_sum over everything written so far."""
+    per_id = _written(spark, f"{root}/days", DAILY_DDL).groupBy("day", "obs_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("value").alias("value_sum")
+    )
     return per_id.groupBy("day").agg(
         F.sum("rows").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinct_obs"),
@@ -138,14 +147,7 @@ def start_daily_counts_windowed(
             "value_sum",
         )
     )
-    writer = (
-        days.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .option("path", f"{root}/days")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(days.writeStream.format("parquet").option("path", f"{root}/days"), root, available_now)
 
 
 # Deduplicated observations ---------------------------------------------------
@@ -158,15 +160,8 @@ def start_dedupe(stream: DataFrame, root: str, available_now: bool = True) -> St
 
     The seen ids live in the streaming state store, so a repeat arriving any time later is
     still dropped. Use the RocksDB state store provider when the id set is large."""
-    rows = stream
-    writer = (
-        rows.dropDuplicates(["obs_id"])
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .option("path", f"{root}/table")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    rows = stream.dropDuplicates(["obs_id"])
+    return _start(rows.writeStream.format("parquet").option("path", f"{root}/table"), root, available_now)
 
 
 STREAM_DEDUPE_OBSERVATIONS_SQL = """
@@ -186,9 +181,9 @@ def stream_dedupe_observations(spark: SparkSession, tables_dir: str) -> DataFram
 # The stream keeps one aggregation state per key in the state store (the latest
 # row by an ordering struct, and the number of rows seen). In update mode each
 # micro-batch emits only the keys it changed, with their full current state;
-# those rows are appended once per batch id. The current table is the row of
-# each key from the latest batch that emitted it: no batch ever rewrites the
-# whole table, and an older row arriving late never wins over a newer one.
+# those rows are appended. The current table is the row of each key from the
+# latest batch that emitted it: no batch ever rewrites the whole table, and an
+# older row arriving late never wins over a newer one.
 
 BIRTH_KEY = ["dataset_id", "canton", "time_period", "age_mother", "sex_child"]
 BIRTH_VALUES = ["obs_value", "obs_status", "published_at"]
@@ -200,30 +195,12 @@ def _upsert_stream(stream: DataFrame, key: list[str], values: list[str], orderin
     ).select(*key, *[F.col("_row").getField(v).alias(v) for v in values], count_name)
 
 
-def _start_upsert(changes: DataFrame, root: str, available_now: bool) -> StreamingQuery:
-    log = CommitLog(changes.sparkSession, f"{root}/changes")
-    def stamp(batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-
-    return _foreach(changes, root, append_sink(log, stamp), mode="update", available_now=available_now)
-
-
-def _read_upserted(spark: SparkSession, root: str, key: list[str], empty: str) -> DataFrame:
-    folders = CommitLog(spark, f"{root}/changes").folders()
-    if not folders:
-        return spark.createDataFrame([], empty)
-    changes = spark.read.parquet(*folders)
-    columns = [c for c in changes.columns if c != "_batch"]
-    latest = changes.groupBy(*key).agg(F.max_by(F.struct(*columns), F.col("_batch")).alias("_r"))
-    return latest.select(*[F.col("_r").getField(c).alias(c) for c in columns])
-
-
 def start_births_upsert(stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
     """Merge coded births revisions by observation key: the latest publication
     wins (then the smallest status, then the largest value); revisions count."""
     ordering = F.struct(F.col("published_at"), descending_text_key("obs_status"), F.col("obs_value"))
     changes = _upsert_stream(stream, BIRTH_KEY, BIRTH_VALUES, ordering, "revisions")
-    return _start_upsert(changes, root, available_now)
+    return _start_changes(changes, root, available_now)
 
 
 BIRTHS_CURRENT_DDL = (
@@ -233,7 +210,7 @@ BIRTHS_CURRENT_DDL = (
 
 
 def read_births_current(spark: SparkSession, root: str) -> DataFrame:
-    return _read_upserted(spark, root, BIRTH_KEY, BIRTHS_CURRENT_DDL)
+    return _current(spark, root, BIRTH_KEY, BIRTHS_CURRENT_DDL)
 
 
 STREAM_BIRTHS_UPSERT_SQL = """
@@ -261,7 +238,7 @@ def start_registry_upsert(stream: DataFrame, root: str, available_now: bool = Tr
     count, then local path) wins; loads count every entry seen."""
     ordering = F.struct("loaded_at", "row_count", "local_path")
     changes = _upsert_stream(stream, ["table_name"], REGISTRY_COLUMNS[1:], ordering, "loads")
-    return _start_upsert(changes, root, available_now)
+    return _start_changes(changes, root, available_now)
 
 
 REGISTRY_CURRENT_DDL = (
@@ -270,7 +247,7 @@ REGISTRY_CURRENT_DDL = (
 
 
 def read_registry_current(spark: SparkSession, root: str) -> DataFrame:
-    return _read_upserted(spark, root, ["table_name"], REGISTRY_CURRENT_DDL).select(*REGISTRY_COLUMNS, "loads")
+    return _current(spark, root, ["table_name"], REGISTRY_CURRENT_DDL)
 
 
 STREAM_REGISTRY_UPSERT_SQL = """
@@ -290,28 +267,18 @@ def stream_registry_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Canton totals --------------------------------------------------------------------
 
-CANTON_TOTALS_SCHEMA = StructType.fromJson(
-    {
-        "type": "struct",
-        "fields": [
-            {"name": "abbreviation", "type": "string", "nullable": True, "metadata": {}},
-            {"name": "rows", "type": "long", "nullable": False, "metadata": {}},
-            {"name": "value_sum", "type": "double", "nullable": True, "metadata": {}},
-        ],
-    }
-)
+CANTON_TOTALS_DDL = "abbreviation string, rows bigint, value_sum double"
 
 
 def start_canton_totals(stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
     """Running rows and value sums per strictly normalised canton, as a stateful
-    streaming aggregation; each batch's complete result becomes the snapshot."""
+    streaming aggregation."""
     totals = (
         stream.select(C.strict_abbreviation("canton").alias("abbreviation"), number_or_null("value").alias("v"))
         .groupBy("abbreviation")
         .agg(F.count(F.lit(1)).alias("rows"), F.sum("v").alias("value_sum"))
     )
-    log = CommitLog(stream.sparkSession, f"{root}/current")
-    return _foreach(totals, root, snapshot_sink(log, lambda current, batch: batch), mode="complete", available_now=available_now)
+    return _start_changes(totals, root, available_now)
 
 
 STREAM_CANTON_TOTALS_SQL = f"""
@@ -329,50 +296,39 @@ def stream_canton_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_canton_totals(spark: SparkSession, root: str) -> DataFrame:
-    """The latest committed totals per canton."""
-    return read_snapshot(spark, CommitLog(spark, f"{root}/current"), CANTON_TOTALS_SCHEMA)
+    """The latest totals per canton."""
+    return _current(spark, root, ["abbreviation"], CANTON_TOTALS_DDL)
 
 
 # Incremental file ingest -----------------------------------------------------------
 
 
-def start_file_ingest(stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
-    """Load each micro-batch of fetched files into table versions and a manifest,
-    once per batch id; failed and unsupported files go to the manifest too and
-    form the quarantine list."""
-    spark = stream.sparkSession
-    log = CommitLog(spark, f"{root}/batches")
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        if log.committed(batch_id):
-            return
-        folder = log.new_folder(batch_id)
-        manifest = FS.load_fetched_files(batch, folder)
-        manifest.filter(F.col("status") != "loaded").write.mode("errorifexists").parquet(f"{folder}/quarantine")
-        log.commit(batch_id, folder)
-
-    return _foreach(stream, root, run, available_now=available_now)
-
-
 INGEST_MANIFEST_DDL = (
     "file_id bigint, path string, dataset_id string, fetched_at timestamp_ntz, format string, sha256 string, "
     "table_name string, status string, row_count bigint, columns array<string>, local_path string"
 )
 
 
+def start_file_ingest(stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+    """Load each micro-batch of fetched files into table versions and list them in
+    a manifest, failed and unsupported files too. A batch repeated after a failure
+    loads its files into a new folder, and the manifest entry made last counts."""
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        manifest = FS.load_fetched_files(batch, f"{root}/loads/{batch_id}-{uuid.uuid4().hex}")
+        manifest.withColumn("_written", F.current_timestamp()).write.mode("append").parquet(f"{root}/manifest")
+
+    return _start(stream.writeStream.foreachBatch(load), root, available_now)
+
+
 def read_ingest_manifest(spark: SparkSession, root: str) -> DataFrame:
-    folders = CommitLog(spark, f"{root}/batches").folders()
-    if not folders:
-        return spark.createDataFrame([], INGEST_MANIFEST_DDL)
-    return spark.read.parquet(*[f"{f}/manifest" for f in folders])
+    entries = _written(spark, f"{root}/manifest", f"{INGEST_MANIFEST_DDL}, _written timestamp")
+    return latest_rows(entries, "file_id", ["_written", "local_path"]).drop("_written")
 
 
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Files that failed to parse or have an unsupported format, as listed per batch."""
-    folders = CommitLog(spark, f"{root}/batches").folders()
-    if not folders:
-        return spark.createDataFrame([], INGEST_MANIFEST_DDL)
-    return spark.read.parquet(*[f"{f}/quarantine" for f in folders])
+    """Files that failed to parse or have an unsupported format."""
+    return read_ingest_manifest(spark, root).filter(F.col("status") != "loaded")
 
 
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:

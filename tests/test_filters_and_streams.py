@@ -229,3 +229,19 @@ def test_stream_readers_before_any_batch(spark, tmp_path):
     assert S.read_ingested(spark, root).count() == 0
     assert S.quarantine(spark, root).count() == 0
     assert S.read_daily_counts(spark, root).count() == 0
+
+
+def test_a_repeated_batch_changes_nothing(spark, tmp_path):
+    """A stop after a batch was written but before Spark noted it makes Spark run it again."""
+    src, root = tmp_path / "src", tmp_path / "job"
+    schema = "canton string, value double"
+    stream = lambda: spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(str(src))
+    spark.createDataFrame([("ZH", 1.0), ("ZH", 2.0), ("?", None)], schema).coalesce(1).write.parquet(str(src / "a"))
+    S.start_canton_totals(stream(), str(root)).awaitTermination()
+    for noted in (root / "_checkpoint" / "commits").glob("*0*"):
+        noted.unlink()
+    spark.createDataFrame([("BE", 5.0), ("ZH", 4.0)], schema).coalesce(1).write.parquet(str(src / "b"))
+    S.start_canton_totals(stream(), str(root)).awaitTermination()
+    assert spark.read.parquet(str(root / "changes")).where("_batch = 0").count() == 4  # written twice
+    got = {r["abbreviation"]: (r["rows"], r["value_sum"]) for r in S.read_canton_totals(spark, str(root)).collect()}
+    assert got == {"ZH": (3, 7.0), "BE": (1, 5.0), None: (1, None)}
