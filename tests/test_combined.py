@@ -5,7 +5,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 from opendata_spark.operators import combine as C
-from opendata_spark.plans import combined
+from opendata_spark.plans import combined, files
 
 
 def test_gaps_are_filled_from_both_sides(spark):
@@ -35,3 +35,31 @@ def test_every_pair_of_tables_is_judged(spark, tables_dir):
         assert r["joined_rows"] == sum(n * right[k] for k, n in left.items())
         assert r["can_correlate"] == (r["joined_rows"] >= 2)
     assert found["observations", "population"]["ranges_overlap"] and found["municipalities", "population"]["ranges_overlap"] is None
+
+
+def test_every_dataset_is_traced_to_its_rows(spark, tables_dir):
+    def rows(name):
+        return pq.read_table(f"{tables_dir}/{name}.parquet").to_pylist()
+
+    current = {}
+    for p in rows("packages"):
+        current[p["id"]] = max(current.get(p["id"], p), p, key=lambda x: x["metadata_modified"])
+    offered, resources = Counter(), Counter()
+    for p in current.values():
+        offered[p["name"]] += 1
+        resources[p["name"]] += len(p["resources"])
+    landed = rows("landing_files")
+    loaded = {r["file_id"] for r in files.load_resource_file(spark, tables_dir).collect() if r["status"] == "loaded"}
+    sound = {r["path"] for r in files.verify_file_manifest(spark, tables_dir).collect() if r["status"] == "ok"}
+    data = Counter(d for d, _ in {(r["dataset_id"], r["obs_id"]) for r in rows("observations")})
+    data.update(r["dataset_id"] for r in rows("coded_births"))
+    counts = [resources, Counter(f["dataset_id"] for f in landed), Counter(f["dataset_id"] for f in landed if f["path"] in sound),
+              Counter(f["dataset_id"] for f in landed if f["file_id"] in loaded),
+              Counter(d for d, _ in {(r["dataset_id"], r["table_name"]) for r in rows("registry_log")}), data]
+    gaps = ["no_resource", "not_fetched", "not_verified", "not_loaded", "not_registered", "no_data", "none"]
+    got = {r["dataset_id"]: tuple(r)[1:] for r in combined.delivery_reconciliation(spark, tables_dir).collect()}
+    assert set(got) == set(offered).union(*counts)
+    for dataset, found in got.items():
+        expected = [c[dataset] for c in counts]
+        first = gaps[([n == 0 for n in expected] + [True]).index(True)] if offered[dataset] else "not_in_catalogue"
+        assert found == (*expected, first), dataset
