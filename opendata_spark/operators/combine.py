@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opendata_spark.functions.columns import col_of
+from opendata_spark.functions.columns import col_of, number_or_null
 from opendata_spark.operators import joins as J
+from opendata_spark.operators import profile as P
 from opendata_spark.operators import roles as R
 from opendata_spark.operators.scalars import attach
 
@@ -158,3 +160,31 @@ def harvest_changes(packages: DataFrame) -> DataFrame:
         (~F.col("now.license_id").eqNullSafe(F.col("before.license_id"))).alias("license_changed"),
         (F.col("now.score") - F.col("before.score")).alias("score_change"),
     )
+
+
+GRAIN_ROLES = ("time", "canton", "municipality", "category")
+
+
+def table_overview(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per table, its columns chosen by their roles: size, whether time, place
+    and category identify a row, and the measures, with those that vary at all."""
+    parts = []
+    for name, df in tables.items():
+        primary = R.primary(df.schema)
+        grain = list(dict.fromkeys(primary[role] for role in GRAIN_ROLES if primary[role]))
+        measures = [c for _, c, held in R.roles(df.schema) if "metric" in held and "time" not in held]
+        varying = [F.when(F.min(number_or_null(c)) < F.max(number_or_null(c)), F.lit(c)) for c in measures]
+        usable = df.agg(F.array_compact(F.array(*varying).cast("array<string>")).alias("usable_measures"))
+        parts.append(
+            attach(P.grain(df, grain), usable).select(
+                F.lit(name).alias("table_name"),
+                "rows",
+                F.array(*map(F.lit, grain)).cast("array<string>").alias("grain_columns"),
+                "distinct_keys",
+                "duplicate_groups",
+                "key_unique",
+                F.array(*map(F.lit, measures)).cast("array<string>").alias("measure_columns"),
+                "usable_measures",
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)

@@ -63,3 +63,16 @@ def test_every_dataset_is_traced_to_its_rows(spark, tables_dir):
         expected = [c[dataset] for c in counts]
         first = gaps[([n == 0 for n in expected] + [True]).index(True)] if offered[dataset] else "not_in_catalogue"
         assert found == (*expected, first), dataset
+
+
+def test_overview_of_all_tables(spark, tables_dir):
+    found = {r["table_name"]: r for r in combined.table_overview(spark, tables_dir).collect()}
+    assert set(found) == set(combined.STATISTICAL_TABLES)
+    assert found["observations"]["grain_columns"] == ["year", "canton", "gemeinde"]
+    for name, r in found.items():
+        rows = pq.read_table(f"{tables_dir}/{name}.parquet").to_pylist()
+        keys = Counter(tuple(x[c] for c in r["grain_columns"]) for x in rows)
+        repeated = sum(n > 1 for n in keys.values())
+        assert (r["rows"], r["distinct_keys"], r["duplicate_groups"], r["key_unique"]) == (len(rows), len(keys), repeated, not repeated)
+        varying = [c for c in r["measure_columns"] if len({x[c] for x in rows if x[c] is not None and x[c] == x[c]}) > 1]
+        assert r["usable_measures"] == varying
