@@ -54,8 +54,8 @@ def most_shared(a: bytes, b: bytes) -> float:
     return np.minimum(short, long.reshape(-1, len(short)).sum(axis=0)).sum()
 
 
-def common_shingles(texts: DataFrame, n: int, most: int) -> pd.DataFrame:
-    """The n-grams that many documents share, with their counts: at most ``most`` of them.
+def common_shingles(texts: DataFrame, n: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that many documents share, in order, and their counts: about ``most`` of them at most.
 
     They only decide the order of n-grams, which must be the same for all sets but
     may be any. A task adds up its batches, keeps the ``most`` frequent n-grams
@@ -81,14 +81,32 @@ def common_shingles(texts: DataFrame, n: int, most: int) -> pd.DataFrame:
         return names[top], times[top]
 
     counts = texts.select("text").mapInPandas(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    return counts.orderBy(F.desc("n"), "shingle").limit(most).toPandas()
+    return most_frequent(written(counts, "shingle-counts"), most)
+
+
+def most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``shingle`` and ``n`` of the rows with the highest ``n``, in order of ``shingle``.
+
+    Tasks filter by the lowest count that still fits, so the driver never merges
+    their rows. Of the next lower count, a share of the hashes fills the room left."""
+    room, least, share = most, 1, 0
+    for n, rows in counts.groupBy("n").agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("n")).collect():
+        if rows > room:
+            least, share = n + 1, 1000 * room // rows
+            break
+        room -= rows
+    chosen = (F.col("n") >= least) | ((F.col("n") == least - 1) & (F.pmod("shingle", F.lit(1000)) < share))
+    # Arrow keeps the rows as plain numbers on their way to the driver.
+    found = counts.where(chosen).toArrow()
+    names, times = (found[c].to_numpy() for c in ("shingle", "n"))
+    order = np.argsort(names)
+    return names[order], times[order]
 
 
 def prefix_sets(texts: DataFrame, n: int, percent: int, most_common: int) -> DataFrame:
     """For each row: ``n_shingles``, the ``set_id``, and for sets that can resemble others
     their ``prefix``, ``sketch`` and ``outline``, a sketch of the same length for all."""
-    common = common_shingles(texts, n, most_common).sort_values("shingle")
-    known = texts.sparkSession.sparkContext.broadcast((common["shingle"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
+    known = texts.sparkSession.sparkContext.broadcast(common_shingles(texts, n, most_common))
 
     def sets(rows: Iterator[tuple]) -> Iterator[tuple]:
         shingles, counts = known.value

@@ -226,6 +226,15 @@ def test_empty_tables(spark):
         assert found.collect() == []
 
 
+def test_most_frequent_shingles_fill_the_room_and_no_more(spark):
+    counts = spark.range(-5000, 5000).selectExpr("id AS shingle", "CASE WHEN id < -4900 THEN 9 WHEN id % 5 = 0 THEN 3 ELSE 2 END AS n")
+    names, times = similarity_join.most_frequent(counts, 1100)
+    assert (np.diff(names) > 0).all() and sorted(np.unique(times)) == [3, 9]
+    assert (times == 9).sum() == 100 and 900 <= (times == 3).sum() <= 1000
+    assert len(similarity_join.most_frequent(counts, 20_000)[0]) == 10_000
+    assert len(similarity_join.most_frequent(counts.limit(0), 5)[0]) == 0
+
+
 def test_linked_sets_connect_what_all_pairs_connect():
     rng = np.random.default_rng(3)
     base = [rng.integers(-(2**62), 2**62, 60) for _ in range(4)]
