@@ -2,7 +2,8 @@
 
 A column gets the narrowest type that all of its values fit, whatever file
 format they came in. The types are found by one aggregation over all fields of
-all files; files of the same columns and types are then written together.
+all files; files of the same columns and types are then written together, and
+the registry says which rows of such a table are a file's.
 """
 
 from __future__ import annotations
@@ -114,34 +115,36 @@ def load_typed(files: DataFrame, root: str) -> DataFrame:
     Every loaded file becomes a new version of its dataset's table and is entered
     in the registry under ``root`` after it is written. A file that fails adds
     nothing, so the version before it stays the current one. There is one write
-    job for each different list of column names and types, not for each file.
+    job and one folder for each different list of column names and types, not for
+    each file: its rows are in the order of their file, so that one file is read
+    without the others.
     """
     spark = files.sparkSession
-    manifest = FS.load_fetched_files(files, root)
+    manifest = FS.load_fetched_files(files, root, versions=False)
     parsed = f"{root}/tables/kind=row"
     if FS.path_exists(spark, parsed):
-        rows = spark.read.parquet(parsed).select("version", "file_id", "row_index", "fields", "strings")
+        rows = spark.read.parquet(parsed).select("file_id", "row_index", "fields", "strings")
     else:
-        rows = spark.createDataFrame([], "version long, file_id long, row_index long, fields array<string>, strings array<boolean>")
+        rows = spark.createDataFrame([], "file_id long, row_index long, fields array<string>, strings array<boolean>")
     report = materialize(column_report(manifest, rows))
     shape = F.sort_array(F.collect_list(F.struct("position", "column_name", "column_type")))
     shapes = materialize(
         report.groupBy("file_id", "row_count").agg(shape.alias("shape")).withColumn("layout", F.sha2(F.to_json("shape"), 256))
     )
-    for layout in shapes.filter("row_count > 0").select("layout", "shape").distinct().collect():
-        chosen = shapes.filter(F.col("layout") == layout["layout"]).select(F.col("file_id").alias("version"))
+    layouts = shapes.filter("row_count > 0").select("layout", "shape").distinct().collect()
+    if layouts:
+        order = ("layout", "file_id", "row_index")
+        sorted_rows = rows.join(shapes.select("file_id", "layout"), "file_id").repartitionByRange(*order).sortWithinPartitions(*order)
+        sorted_rows.write.mode("errorifexists").partitionBy("layout").parquet(f"{root}/sorted")
+    for layout in layouts:
         names = _distinct_names([c["column_name"] for c in layout["shape"]])
         fields = [
             _present(F.col("fields")[i], F.col("strings")[i]).try_cast(STORED_AS[c["column_type"]]).alias(name)
             for i, (name, c) in enumerate(zip(names, layout["shape"]))
         ]
-        # Joined on the partition column, so only the folders of these files are read.
-        rows.join(chosen, "version").select(*fields, F.col("file_id").alias(VERSION)).write.mode("errorifexists").partitionBy(
-            VERSION
-        ).parquet(f"{root}/typed/{layout['layout']}")
-    place = F.when(
-        F.col("row_count") > 0, F.concat(F.lit(f"{root}/typed/"), "layout", F.lit(f"/{VERSION}="), F.col("file_id").cast("string"))
-    )
+        own = spark.read.schema(rows.schema).parquet(f"{root}/sorted/layout={layout['layout']}")
+        own.select(*fields, F.col("file_id").alias(VERSION)).write.mode("errorifexists").parquet(f"{root}/typed/{layout['layout']}")
+    place = F.when(F.col("row_count") > 0, F.concat(F.lit(f"{root}/typed/"), "layout"))
     placed = manifest.drop("local_path").join(shapes.select("file_id", "layout"), "file_id").withColumn("local_path", place)
     REG.append(spark, f"{root}/registry", FS.registry_rows(placed))
     return report
@@ -156,4 +159,4 @@ def open_table(spark: SparkSession, root: str, table_name: str) -> DataFrame:
         raise KeyError(f"No loaded table {table_name!r}")
     if current["local_path"] is None:
         return spark.createDataFrame([], ", ".join(f"`{n.replace('`', '``')}` string" for n in _distinct_names(current["columns"])))
-    return spark.read.parquet(current["local_path"])
+    return spark.read.parquet(current["local_path"]).where(F.col(VERSION) == int(current["resource_id"])).drop(VERSION)

@@ -77,3 +77,10 @@ def test_given_files(spark, tables_dir):
             assert (r["min_value"], r["max_value"]) == (min(numbers), max(numbers)) if kind != "text" else r["min_value"] is None
             expected += 1
     assert expected
+
+
+def test_files_of_the_same_columns_share_a_folder(spark, tmp_path):
+    root = tmp_path / "t"
+    TY.load_typed(fetched(spark, *[(f"{i}.csv", f"lake{i}", f"lake,depth\nL{i},{i}\n") for i in range(30)]), str(root))
+    assert sum(p.is_dir() for p in root.rglob("*")) < 15
+    assert [tuple(r) for r in TY.open_table(spark, str(root), "lake7").collect()] == [("L7", 7)]
