@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 from opendata_spark.functions.columns import col_of, is_blank, is_float_type, is_numeric_type, number_or_null
 from opendata_spark.operators import roles as R
 from opendata_spark.operators.scalars import attach
-from opendata_spark.session import materialize
+from opendata_spark.session import materialize, small_shuffles
 
 
 def rounded_percent(part: Column, whole: Column, digits: int = 2) -> Column:
@@ -83,6 +83,16 @@ def value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     return out
 
 
+def _counted(df: DataFrame, columns: Sequence[str] | None = None, per_column: bool = False) -> DataFrame:
+    """``value_counts`` computed once, in tasks that do not grow with the table; with
+    ``per_column`` only the number of values of each column, as ``distinct_count``."""
+    with small_shuffles(df.sparkSession, df.count() * len(columns or df.columns)):
+        counts = value_counts(df, columns)
+        if per_column:
+            counts = counts.groupBy("position").agg(F.count(F.lit(1)).alias("distinct_count"))
+        return materialize(counts)
+
+
 def _schema_frame(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     rows = [
         (df.columns.index(f.name) + 1, f.name, f.dataType.simpleString(), f.nullable, is_numeric_type(f.dataType))
@@ -111,7 +121,7 @@ def inspect(df: DataFrame, sample_rows: int = 10) -> tuple[DataFrame, DataFrame]
 
 def distinct_counts(df: DataFrame) -> DataFrame:
     """Exact distinct non-null values per column: position, column_name, distinct_count, rows."""
-    counts = value_counts(df).groupBy("position").agg(F.count(F.lit(1)).alias("distinct_count"))
+    counts = _counted(df, per_column=True)
     total = df.agg(F.count(F.lit(1)).alias("rows"))
     return (
         attach(_schema_frame(df, df.columns).join(counts, "position", "left"), total)
@@ -233,7 +243,7 @@ def top_values(df: DataFrame, k: int = 10) -> DataFrame:
         text_columns = [r["column_name"] for r in near.collect()]
     if not text_columns:
         return df.sparkSession.createDataFrame([], "column_name string, rank int, value string, count bigint")
-    counts = materialize(value_counts(df, text_columns))
+    counts = _counted(df, text_columns)
     top = _top_values(df, counts, k)
     names = _schema_frame(df, df.columns).select("position", "column_name")
     return (
@@ -267,7 +277,7 @@ def profile(df: DataFrame, max_columns: int = 80, k: int = 10, approx: bool = Fa
             if not r["numeric"] and r["approx_distinct"] > 0
             and (r["approx_distinct"] <= 100 or r["approx_distinct"] <= max(10.0, r["rows"] * 0.5))
         ]
-        counts = materialize(value_counts(scoped, chosen)) if chosen else None
+        counts = _counted(scoped, chosen) if chosen else None
         distinct = stats.select("position", F.col("approx_distinct").alias("distinct_count"))
         candidates = schema.filter(F.col("column_name").isin(chosen)).select("position")
         top_rows = _top_k(counts, candidates, k) if counts is not None else None

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from opendata_spark import session
 from opendata_spark.functions.columns import descending_text_key
 from opendata_spark.functions.names import identifier, is_valid_table_name, safe_name, unique_identifiers
 from opendata_spark.sources.files import format_of, sniff_separator
@@ -67,3 +68,13 @@ def test_json_records_round_trip(spark):
         assert rec["name"] == src[1]
         assert rec["v"] == (None if src[2] is None or not math.isfinite(src[2]) else src[2])
         assert rec["ts"] == src[3].strftime("%Y-%m-%dT%H:%M:%S.%f")
+
+
+def test_shuffles_of_many_rows_get_more_partitions(spark):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    with session.small_shuffles(spark, 1_000_000 * int(before) + 1):
+        assert int(spark.conf.get(key)) == int(before) + 1
+    with session.small_shuffles(spark, 10):
+        assert spark.conf.get(key) == before
+    assert spark.conf.get(key) == before
