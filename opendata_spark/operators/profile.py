@@ -284,7 +284,7 @@ def profile(df: DataFrame, max_columns: int = 80, k: int = 10, approx: bool = Fa
     else:
         # The counts feed the distinct counts, the candidate test and the top-k:
         # computed once into the checkpoint folder.
-        counts = materialize(value_counts(scoped))
+        counts = _counted(scoped)
         distinct = counts.groupBy("position").agg(F.count(F.lit(1)).alias("distinct_count"))
         top_rows = _top_values(scoped, counts, k)
     out = schema.join(stats.drop("approx_distinct"), "position").join(distinct, "position", "left")
