@@ -9,6 +9,7 @@ aggregate each side per key before joining, so fan-out never materialises.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,21 +93,19 @@ def join_row_count(
     )
 
 
-def _value_sets(df: DataFrame, columns: Sequence[str], cap: int | None) -> DataFrame:
-    """(column, value) distinct normalised text values of several columns, in one scan."""
-    unpivot = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column"), F.trim(col_of(c).cast("string")).alias("value")) for c in columns])
-        ).alias("e")
-    ).select("e.column", "e.value")
-    values = unpivot.filter(F.col("value").isNotNull()).distinct()
+def _values(df: DataFrame, columns: dict[str, int], cap: int | None) -> DataFrame:
+    """(column, value): the normalised text values of several columns, in one scan. ``columns`` gives each its number.
+
+    With ``cap``, only the ``cap`` smallest trimmed values of each column."""
+    trimmed = [F.struct(F.lit(i).alias("column"), F.trim(col_of(c).cast("string")).alias("value")) for c, i in columns.items()]
+    values = df.select(F.inline(F.array(*trimmed))).filter(F.col("value").isNotNull())
     if cap is not None:
         from pyspark.sql import Window
 
         w = Window.partitionBy("column").orderBy(F.col("value").asc())
         # row_number + filter plans a partial top-k per partition before the shuffle.
-        values = values.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= cap).drop("_rn")
-    return values.select("column", F.upper("value").alias("value")).filter(F.col("value") != F.lit("")).distinct()
+        values = values.distinct().withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= cap).drop("_rn")
+    return values.select("column", F.upper("value").alias("value")).filter(F.col("value") != F.lit(""))
 
 
 def key_overlap(
@@ -120,46 +119,36 @@ def key_overlap(
     Columns are named ``table.column``; ``tables`` maps table names to DataFrames.
     Value sets are distinct trimmed, upper-cased text, blanks dropped. With
     ``cap`` each set is built from the ``cap`` smallest trimmed values. One job for
-    all pairs: each table is unpivoted once, and left values meet right values
-    in one join on (pair, value).
+    all pairs: each table is unpivoted once, every value is shuffled once with marks
+    for the columns that hold it, and values with the same marks are counted together.
     """
     spark = next(iter(tables.values())).sparkSession
-    wanted: dict[str, set[str]] = {}
-    for qualified in {c for p in pairs for c in p}:
+    numbers = {c: i for i, c in enumerate(sorted({c for p in pairs for c in p}))}
+    wanted: dict[str, dict[str, int]] = {}
+    for qualified, i in numbers.items():
         table, column = qualified.split(".", 1)
-        wanted.setdefault(table, set()).add(column)
-    sets = None
-    for table, columns in sorted(wanted.items()):
-        values = _value_sets(tables[table], sorted(columns), cap).select(
-            F.concat(F.lit(table + "."), F.col("column")).alias("column"), "value"
-        )
-        sets = values if sets is None else sets.unionByName(values)
-    pair_df = spark.createDataFrame([(a, b) for a, b in pairs], "left_column string, right_column string")
-    sizes = sets.groupBy("column").agg(F.count(F.lit(1)).alias("values"))
-    # The pair list is tiny and fixed by the caller.
-    lp = sets.join(F.broadcast(pair_df), sets["column"] == pair_df["left_column"]).select(
-        "left_column", "right_column", "value"
-    )
-    rv = sets.select(F.col("column").alias("_rcol"), F.col("value").alias("_rvalue"))
-    shared = (
-        lp.join(rv, (lp["right_column"] == rv["_rcol"]) & (lp["value"] == rv["_rvalue"]))
-        .groupBy("left_column", "right_column")
-        .agg(F.count(F.lit(1)).alias("overlap"))
+        wanted.setdefault(table, {})[column] = i
+    values = reduce(DataFrame.unionByName, [_values(tables[table], columns, cap) for table, columns in wanted.items()])
+    # One bit for each column, 63 columns to a number.
+    marks = [f"marks{i}" for i in range(len(numbers) // 63 + 1)]
+    bit = F.expr("shiftleft(1L, column % 63)")
+    held = [F.bit_or(F.when(F.floor(F.col("column") / 63) == i, bit).otherwise(F.lit(0).cast("long"))).alias(m) for i, m in enumerate(marks)]
+    alike = values.groupBy("value").agg(*held).groupBy(*marks).agg(F.count(F.lit(1)).alias("n"))
+    pair_df = spark.createDataFrame(
+        [(a, b, numbers[a], numbers[b]) for a, b in pairs], "left_column string, right_column string, left_number int, right_number int"
     )
-    lsize = sizes.select(F.col("column").alias("left_column"), F.col("values").alias("left_values"))
-    rsize = sizes.select(F.col("column").alias("right_column"), F.col("values").alias("right_values"))
-    out = (
-        pair_df.join(lsize, "left_column", "left")
-        .join(rsize, "right_column", "left")
-        .join(shared, ["left_column", "right_column"], "left")
-        .select(
-            "left_column",
-            "right_column",
-            F.coalesce("left_values", F.lit(0)).alias("left_values"),
-            F.coalesce("right_values", F.lit(0)).alias("right_values"),
-            F.coalesce("overlap", F.lit(0)).alias("overlap"),
-        )
+
+    def holds(number: str) -> Column:
+        word = F.get(F.array(*marks), F.floor(F.col(number) / 63).cast("int"))
+        return F.expr(f"shiftleft(1L, {number} % 63)").bitwiseAND(word) != 0
+
+    # The pair list is tiny and fixed by the caller.
+    left, right = holds("left_number"), holds("right_number")
+    counted = alike.crossJoin(F.broadcast(pair_df)).groupBy("left_column", "right_column").agg(
+        *[F.sum(F.when(test, F.col("n"))).alias(name) for name, test in (("left_values", left), ("right_values", right), ("overlap", left & right))]
     )
+    out = pair_df.select("left_column", "right_column").join(counted, ["left_column", "right_column"], "left")
+    out = out.na.fill(0, ["left_values", "right_values", "overlap"])
     union = F.col("left_values") + F.col("right_values") - F.col("overlap")
     return out.withColumn("jaccard", F.when(union == 0, F.lit(0.0)).otherwise(F.col("overlap") / union))
 

@@ -7,6 +7,7 @@ import random
 from opendata_spark import session
 from opendata_spark.functions.columns import descending_text_key
 from opendata_spark.functions.names import identifier, is_valid_table_name, safe_name, unique_identifiers
+from opendata_spark.operators import joins
 from opendata_spark.sources.files import format_of, sniff_separator
 
 
@@ -78,3 +79,12 @@ def test_shuffles_of_many_rows_get_more_partitions(spark):
     with session.small_shuffles(spark, 10):
         assert spark.conf.get(key) == before
     assert spark.conf.get(key) == before
+
+
+def test_key_overlap_reads_each_table_once_and_takes_many_columns(spark):
+    left = spark.range(10).selectExpr(*[f"id + {i} AS l{i}" for i in range(40)])
+    right = spark.range(10).selectExpr(*[f"id + {i} AS r{i}" for i in range(40)])
+    found = joins.key_overlap({"a": left, "b": right}, [(f"a.l{i}", f"b.r{39 - i}") for i in range(40)])
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 2
+    rows = {r["left_column"]: (r["left_values"], r["right_values"], r["overlap"]) for r in found.collect()}
+    assert rows == {f"a.l{i}": (10, 10, max(0, 10 - abs(39 - 2 * i))) for i in range(40)}
