@@ -3,8 +3,8 @@
 Catalogue texts arrive with HTML markup, character references and all kinds of
 Unicode spaces. Tags and whitespace are handled by JVM regular expressions;
 only character references need Python (``html.unescape`` knows every named
-HTML5 entity), through an Arrow-batched pandas UDF that leaves values without
-``&`` untouched.
+HTML5 entity), through an Arrow-batched pandas UDF. Values without ``&`` stay in
+the JVM, so a batch holds little text.
 """
 
 from __future__ import annotations
@@ -52,12 +52,15 @@ def _tidy(c: Column) -> Column:
 
 def clean_text(c: str | Column) -> Column:
     """Decode entities, tags to one space, whitespace runs to one space, trim, empty to NULL."""
-    return _tidy(unescape_html(col_of(c)))
+    c = col_of(c)
+    return _tidy(F.coalesce(unescape_html(F.when(c.contains("&"), c)), c))
 
 
 def clean_text_array(c: str | Column) -> Column:
     """``clean_text`` on every element; elements that clean to nothing are dropped."""
-    cleaned = F.transform(unescape_html_array(col_of(c)), _tidy)
+    c = col_of(c)
+    encoded = F.when(F.exists(c, lambda v: v.contains("&")), c)
+    cleaned = F.transform(F.coalesce(unescape_html_array(encoded), c), _tidy)
     return F.filter(cleaned, lambda v: v.isNotNull())
 
 
