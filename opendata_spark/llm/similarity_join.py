@@ -1,33 +1,37 @@
 """Near copies: documents whose sets of word n-grams have a high Jaccard similarity.
 
-A grouped prefix join. Similar sets share one of their first few n-grams when all
-sets are in one order, rare n-grams first. Equal sets count once, and sets with
-the same prefix and size form one group. Groups that meet in an n-gram are paired
-twice: first each with the most typical group it meets, which connects most
-families of copies; then all that are still apart. Pairs are filtered by size, by
-place in the order and by sketches whose bound never drops a similar pair; the
-members of the remaining ones are compared in full.
+The n-grams of a set are cut into more parts than two similar sets can differ in,
+so similar sets have a whole part in common. A part holds several n-grams, so other
+texts hardly ever share one, however many there are and however often single
+n-grams occur. Equal sets count once. Sets that meet in a part are paired twice:
+first each with the most typical set it meets, which connects most families of
+copies; then all that are still apart. Pairs are filtered by size and by sketches
+whose bound never drops a similar pair; the remaining ones are compared in full.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opendata_spark.llm.columns import texts_of, written
 from opendata_spark.llm.components import connected_components, in_blocks, whole_tasks
-from opendata_spark.llm.words import gram_hashes, map_rows, utf8, word_hashes
+from opendata_spark.llm.words import gram_hashes, map_rows, mixed, utf8, word_hashes
 from opendata_spark.session import ship_package
 from opendata_spark.sources.tables import read_table
 
-SLICE = 1000  # texts whose n-grams are held at once
-OUTLINE = 64  # parts of the short sketch that travels with every shingle
+OUTLINE = 64  # parts of the short sketch that travels with every meeting
+LEVEL = 1.4  # sets whose sizes differ by less than about this factor are cut into equally many parts
+HELD = 1 << 20  # n-grams of sets that are compared at once
 
 
 def shingle_set(text: str | None, n: int) -> np.ndarray:
@@ -54,34 +58,27 @@ def most_shared(a: bytes, b: bytes) -> float:
     return np.minimum(short, long.reshape(-1, len(short)).sum(axis=0)).sum()
 
 
-def common_shingles(texts: DataFrame, n: int, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that many documents share, in order, and their counts: about ``most`` of them at most.
-
-    They only decide the order of n-grams, which must be the same for all sets but
-    may be any. A task adds up its batches, keeps the ``most`` frequent n-grams
-    between them, and reports those it saw twice or more."""
-
-    def repeated(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for frame in frames:
-            for i in range(0, len(frame), SLICE):
-                found = [shingle_set(t, n) for t in frame["text"].iloc[i : i + SLICE]]
-                names, times = np.concatenate([names, *found]), np.append(times, np.ones(sum(map(len, found)), np.int64))
-                if len(names) > 4 * most:
-                    names, times = frequent(names, times)
-        names, times = frequent(names, times)
-        yield pd.DataFrame({"shingle": names[times > 1], "n": times[times > 1]})
-
-    def frequent(names: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(names)
-        names, times = names[order], times[order]
-        first = np.flatnonzero(np.diff(names, prepend=names[:1] - 1))
-        names, times = names[first], np.add.reduceat(times, first) if len(first) else times
-        top = np.argpartition(-times, most)[:most] if len(names) > most else slice(None)
-        return names[top], times[top]
-
-    counts = texts.select("text").mapInPandas(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    return most_frequent(written(counts, "shingle-counts"), most)
+def set_parts(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Names of parts of a set, as ``shingle_set`` gives it: two sets that are similar have at least one in common.
+
+    The range of hashes is cut into parts, each named by the sum of its n-grams. How
+    many there are depends on the size of the smaller set of a pair, so a set is cut
+    once for each level of sizes that its smaller partners, or itself, may have."""
+    hashes, found = shingles.view(np.uint64), []
+    sums = np.append(np.uint64(0), np.cumsum(hashes, dtype=np.uint64))
+    smallest = -(-percent * len(hashes) // 100)
+    for level in range(int(math.log(smallest, LEVEL)), int(math.log(len(hashes), LEVEL)) + 1):
+        largest = int(LEVEL ** (level + 1)) + 1
+        differing = largest * (100 - percent) // percent  # n-grams that only one of two similar sets has, at most
+        spare = 1 + differing // 10
+        parts = differing + 1 + spare
+        number = np.arange(parts, dtype=np.uint64)
+        at = np.append(np.searchsorted(hashes, number * np.uint64(2**64 // parts)), len(hashes))
+        names = mixed(sums[at[1:]] - sums[at[:-1]] + mixed(number + np.uint64(level << 32)))
+        # Similar sets agree in more than ``spare`` parts, so empty ones count only where a set has more of them.
+        filled = np.diff(at) > 0
+        found.append(names[filled] if parts - filled.sum() <= spare else names)
+    return np.concatenate(found).view(np.int64)
 
 
 def most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,90 +100,73 @@ def most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]
     return names[order], times[order]
 
 
-def prefix_sets(texts: DataFrame, n: int, percent: int, most_common: int) -> DataFrame:
+def shingle_sets(texts: DataFrame, n: int, percent: int) -> DataFrame:
     """For each row: ``n_shingles``, the ``set_id``, and for sets that can resemble others
-    their ``prefix``, ``sketch`` and ``outline``, a sketch of the same length for all."""
-    known = texts.sparkSession.sparkContext.broadcast(common_shingles(texts, n, most_common))
+    their ``parts``, ``sketch`` and ``outline``, a sketch of the same length for all."""
 
     def sets(rows: Iterator[tuple]) -> Iterator[tuple]:
-        shingles, counts = known.value
         for doc_id, text_hash, text in rows:
             own = shingle_set(text, n)
             size = len(own)
             # Smaller sets that differ at all are less similar than asked for.
             if size < percent / (100 - percent):
                 yield doc_id, text_hash, size, set_id(own) if size else None, None, None, None
-                continue
-            rank = np.zeros(size, np.int64)
-            if len(shingles):
-                at = np.minimum(np.searchsorted(shingles, own), len(shingles) - 1)
-                rank = np.where(shingles[at] == own, counts[at], 0)
-            prefix = own[np.lexsort((own, rank))[: size + (-percent * size // 100) + 1]]
-            yield doc_id, text_hash, size, set_id(own), prefix, sketch(own), sketch(own, OUTLINE)
+            else:
+                yield doc_id, text_hash, size, set_id(own), set_parts(own, percent), sketch(own), sketch(own, OUTLINE)
 
     flat = texts.select(F.col("doc_id").cast("string"), "key.text_hash", "text")
-    schema = "doc_id string, text_hash long, n_shingles long, set_id binary, prefix array<long>, sketch binary, outline binary"
+    schema = "doc_id string, text_hash long, n_shingles long, set_id binary, parts array<long>, sketch binary, outline binary"
     found = map_rows(flat, sets, schema).withColumn("doc_id", F.col("doc_id").cast(texts.schema["doc_id"].dataType))
     return found.withColumn("key", F.struct("doc_id", "text_hash"))
 
 
 def meetings(sets: DataFrame) -> DataFrame:
-    """Where groups of sets meet: ``shingle``, ``group``, its ``n_shingles`` and the ``place`` of the shingle in its prefix.
+    """Where different sets meet: ``part``, the ``name`` of the set and its ``n_shingles``.
 
-    Most shingles belong to one group and are dropped after one shuffle. Rows are
-    dealt out in the order of shingle and group, so a very common shingle is spread
-    over tasks; the first and last row of a batch may stay without need."""
-    own = sets.select("group", F.col("n_shingles").cast("int"), F.posexplode("prefix").alias("place", "shingle"))
+    Most parts belong to one set and are dropped after one shuffle. Rows are dealt out
+    in the order of part and name, so a very common part is spread over tasks; the
+    first and last row of a batch may stay without need."""
+    own = sets.select(F.explode("parts").alias("part"), "name", F.col("n_shingles").cast("int"))
 
     def shared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            frame = frame.drop_duplicates(["shingle", "group"])
-            same = np.diff(frame["shingle"].to_numpy()) == 0
+            part, name = frame["part"].to_numpy(), frame["name"].to_numpy()
+            frame = frame[np.append(True, (part[1:] != part[:-1]) | (name[1:] != name[:-1]))[: len(frame)]]
+            same = np.diff(frame["part"].to_numpy()) == 0
             yield frame[np.append(True, same) | np.append(same, True)] if len(frame) else frame
 
-    dealt = own.repartitionByRange("shingle", "group").sortWithinPartitions("shingle", "group")
+    dealt = own.repartitionByRange("part", "name").sortWithinPartitions("part", "name")
     return written(dealt.mapInPandas(shared, dealt.schema), "meetings")
 
 
-def may_match(a: Column, b: Column, percent: int) -> Column:
-    """Whether sizes and places allow two sets that share a shingle to be similar; both are structs."""
-    rest = F.least(a["n_shingles"] - a["place"], b["n_shingles"] - b["place"])
-    shared = F.least(a["n_shingles"], b["n_shingles"], F.least(a["place"], b["place"]) + rest)
-    return (100 + percent) * shared >= percent * (a["n_shingles"] + b["n_shingles"])
-
-
 def typical_pairs(met: DataFrame, percent: int) -> DataFrame:
-    """One pair of groups ``a``, ``b`` for each ``b`` that may have a more typical partner.
-
-    The more of its shingles a group shares, the more typical it is: an original
-    shares more with its copies than they do with each other. Of the most typical
-    groups for its shingles, each group takes the one that it meets most often."""
-    shared = met.groupBy("group").agg(F.count(F.lit(1)).alias("shared"), F.first("n_shingles").alias("n"))
-    shared = shared.select("group", (F.col("shared") / F.col("n")).alias("share"))
-    own = F.struct("share", "group", "n_shingles", "place")
-    met = written(met.join(shared, "group").select("shingle", own.alias("own")), "typical")
-    pairs = met.join(met.groupBy("shingle").agg(F.max("own").alias("top")), "shingle")
-    pairs = pairs.where((F.col("own.group") != F.col("top.group")) & may_match(F.col("own"), F.col("top"), percent))
-    counted = pairs.groupBy(F.col("own.group").alias("b"), F.col("top.group").alias("a")).agg(F.count(F.lit(1)).alias("times"), F.max("top.share").alias("share"))
+    """One pair of sets ``a``, ``b``, by name, for each ``b`` that may have a more typical partner.
+
+    The more of its parts a set shares, the more typical it is: an original shares
+    more with its copies than they do with each other. Of the most typical sets for
+    its parts, each set takes the one that it meets most often."""
+    shared = met.groupBy("name").agg(F.count(F.lit(1)).alias("shared"), F.first("n_shingles").alias("n"))
+    shared = shared.select("name", (F.col("shared") / F.col("n")).alias("share"))
+    met = written(met.join(shared, "name").select("part", F.struct("share", "name", "n_shingles").alias("own")), "typical")
+    pairs = met.join(met.groupBy("part").agg(F.max("own").alias("top")), "part")
+    sizes = F.col("own.n_shingles"), F.col("top.n_shingles")
+    pairs = pairs.where((F.col("own.name") != F.col("top.name")) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes)))
+    counted = pairs.groupBy(F.col("own.name").alias("b"), F.col("top.name").alias("a")).agg(F.count(F.lit(1)).alias("times"), F.max("top.share").alias("share"))
     return counted.groupBy("b").agg(F.max_by("a", F.struct("times", "share", "a")).alias("a")).select("a", "b")
 
 
-def pairs_apart(met: DataFrame, classes: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+def pairs_apart(met: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets ``a``, ``b`` that meet and are in different components.
 
-    ``members`` has the ``set_id``, ``group``, ``outline`` and ``component`` of each set. Where
+    ``members`` has the ``set_id``, ``name``, ``outline`` and ``component`` of each set. Where
     all sets that meet are in one component, there is nothing left to compare."""
-    several = members.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("sets"))
-    # Members of one group meet as well, as if in a shingle of their own.
-    own = several.where("low != high").join(classes.groupBy("group").agg(F.first("n_shingles").cast("int").alias("n_shingles")), "group")
-    met = met.union(own.select("group", "n_shingles", F.lit(0).alias("place"), F.xxhash64(F.lit("group"), "group").alias("shingle")))
-    spread = met.join(several, "group").groupBy("shingle")
-    spread = spread.agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("sets").alias("size"))
-    open_ones = written(spread.where("low != high").select("shingle", "size"), "open-shingles")
-    rows = met.join(open_ones, "shingle").join(members, "group")
+    spread = met.join(members.select("name", "component"), "name").groupBy("part")
+    spread = spread.agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"))
+    open_ones = written(spread.where("low != high").select("part", "size"), "open-parts")
+    rows = met.join(open_ones, "part").join(members, "name")
 
     def apart(rows: pd.DataFrame, starts: np.ndarray) -> Iterator[pd.DataFrame]:
-        size, place, names = rows["n_shingles"].to_numpy(), rows["place"].to_numpy(), rows["set_id"].to_numpy()
+        size, names = rows["n_shingles"].to_numpy(np.int64), rows["set_id"].to_numpy()
         component = pd.factorize(rows["component"])[0]
         outline = np.frombuffer(b"".join(rows["outline"]), np.uint8).reshape(-1, OUTLINE)
         ends = np.repeat(np.append(starts[1:], len(rows)), np.diff(starts, append=len(rows)))
@@ -194,13 +174,11 @@ def pairs_apart(met: DataFrame, classes: DataFrame, members: DataFrame, percent:
         row, ahead, found = np.arange(len(rows)), 1, []
         while len(row := row[row + ahead < ends[row]]):
             near = row[component[row] != component[row + ahead]]
+            near = near[100 * np.minimum(size[near], size[near + ahead]) >= percent * np.maximum(size[near], size[near + ahead])]
             a, b = near, near + ahead
-            shared = np.minimum(np.minimum(place[a], place[b]) + np.minimum(size[a] - place[a], size[b] - place[b]), np.minimum(size[a], size[b]))
-            needed = percent * (size[a] + size[b])
-            a, b, needed = (x[(100 + percent) * shared >= needed] for x in (a, b, needed))
             shared = np.minimum(outline[a], outline[b]).sum(axis=1, dtype=np.int64)
             full = np.maximum(outline[a], outline[b]).max(axis=1, initial=0) == 255  # such a part may hold any number
-            fits = full | ((100 + percent) * shared >= needed)
+            fits = full | ((100 + percent) * shared >= percent * (size[a] + size[b]))
             found.append(np.stack([a[fits], b[fits]]))
             ahead += 1
             if sum(map(np.size, found)) > 1_000_000:
@@ -213,7 +191,27 @@ def pairs_apart(met: DataFrame, classes: DataFrame, members: DataFrame, percent:
         swap = names[a] > names[b]
         return pd.DataFrame({"a": names[np.where(swap, b, a)], "b": names[np.where(swap, a, b)]}).drop_duplicates()
 
-    return whole_tasks(in_blocks(rows, "shingle", "set_id"), apart, "a binary, b binary").distinct()
+    return whole_tasks(in_blocks(rows, "part", "set_id"), apart, "a binary, b binary").distinct()
+
+
+def linked_sets(sets: Iterable[bytes | np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of similar sets, by number, that connect all sets which similar pairs connect.
+
+    Goes from set to set: each is compared only with those that no earlier one has
+    reached, so a large family of near copies takes few comparisons for each member."""
+    hashes = [np.frombuffer(s, np.int64) for s in sets]
+    size = np.array([len(s) for s in hashes])
+    unreached, reached = np.arange(len(size)), []
+    while len(unreached):
+        if not reached:
+            reached, unreached = [unreached[0]], unreached[1:]
+        i = reached.pop()
+        overlap = np.array([len(np.intersect1d(hashes[i], hashes[j], assume_unique=True)) for j in unreached], np.int64)
+        similar = (100 + percent) * overlap >= percent * (size[i] + size[unreached])
+        if similar.any():
+            yield np.full(similar.sum(), i), unreached[similar]
+            reached.extend(unreached[similar])
+            unreached = unreached[~similar]
 
 
 def similar_pairs(pairs: DataFrame, classes: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
@@ -245,19 +243,29 @@ def similar_pairs(pairs: DataFrame, classes: DataFrame, texts: DataFrame, n: int
     packed = written(packed.groupBy("set_id").agg(F.first("packed").alias("packed")), "packed-texts")
 
     def similar(rows: Iterator[tuple]) -> Iterator[tuple]:
-        last, left = None, None
-        for a, b, of_a, of_b in rows:
-            # Neighbouring pairs often have the same first set.
-            if a != last:
-                last, left = a, shingle_set(zlib.decompress(of_a).decode("utf-8", "surrogatepass"), n)
-            right = shingle_set(zlib.decompress(of_b).decode("utf-8", "surrogatepass"), n)
-            if (100 + percent) * len(np.intersect1d(left, right, assume_unique=True)) >= percent * (len(left) + len(right)):
-                yield a, b
+        # Neighbouring pairs often have the same first set.
+        for a, partners in groupby(rows, itemgetter(0)):
+            names, sets = [a], []
+            for _, b, of_a, of_b in partners:
+                sets = sets or [unpacked(of_a)]
+                names.append(b)
+                sets.append(unpacked(of_b))
+                if sum(map(len, sets)) > HELD:
+                    yield from links(names, sets)
+                    names, sets = names[:1], sets[:1]
+            yield from links(names, sets)
+
+    def unpacked(text: bytes) -> np.ndarray:
+        return shingle_set(zlib.decompress(text).decode("utf-8", "surrogatepass"), n)
+
+    def links(names: list[bytes], sets: list[np.ndarray]) -> Iterator[tuple]:
+        for one, other in linked_sets(sets, percent):
+            yield from ((names[i], names[j]) for i, j in zip(one, other, strict=True))
 
     return map_rows(with_both(near, packed, "packed"), similar, "a binary, b binary")
 
 
-def similar_documents(documents: DataFrame, n: int = 3, percent: int = 90, most_common: int = 1_000_000) -> DataFrame:
+def similar_documents(documents: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
     """Components of documents linked by a Jaccard similarity of at least ``percent`` / 100.
 
     Compares the sets of ``n`` words in a row of ``documents`` (``doc_id``, ``text``),
@@ -267,26 +275,21 @@ def similar_documents(documents: DataFrame, n: int = 3, percent: int = 90, most_
     repeat a text are linked like any others."""
     ship_package(documents.sparkSession)
     texts = texts_of(documents)
-    sets = prefix_sets(texts, n, percent, most_common)
-    sets = written(sets.withColumn("group", F.when(F.col("prefix").isNotNull(), F.xxhash64("prefix", "n_shingles"))), "shingle-sets")
-    grouped = sets.where(F.col("group").isNotNull())
-    facts = F.min_by(F.struct("key", "group", "n_shingles", "sketch", "outline"), F.struct("key"))
-    classes = written(grouped.groupBy("set_id").agg(facts.alias("facts")).select("set_id", "facts.*"), "set-classes")
-    met = meetings(grouped)
-
-    # One member stands for its group: the others are compared with it.
-    first = classes.groupBy("group").agg(F.min("set_id").alias("first"))
-    inside = classes.join(first, "group").where(F.col("set_id") != F.col("first")).select(F.col("first").alias("a"), F.col("set_id").alias("b"))
-    between = typical_pairs(met, percent)
+    sets = written(shingle_sets(texts, n, percent).withColumn("name", F.xxhash64("set_id")), "shingle-sets")
+    comparable = sets.where(F.col("parts").isNotNull())
+    facts = F.min_by(F.struct("key", "name", "n_shingles", "sketch", "outline"), F.struct("key"))
+    classes = written(comparable.groupBy("set_id").agg(facts.alias("facts")).select("set_id", "facts.*"), "set-classes")
+    met = meetings(comparable)
+
+    pairs = typical_pairs(met, percent)
     for side in ("a", "b"):
-        between = between.join(first.select(F.col("group").alias(side), F.col("first").alias(f"first_{side}")), side)
-    between = between.select(F.col("first_a").alias("a"), F.col("first_b").alias("b"))
-    links = written(similar_pairs(written(inside.union(between), "typical-pairs"), classes, texts, n, percent), "links")
+        pairs = pairs.withColumnRenamed(side, "name").join(classes.select("name", F.col("set_id").alias(side)), "name").drop("name")
+    links = written(similar_pairs(written(pairs, "typical-pairs"), classes, texts, n, percent), "links")
 
     linked = connected_components(links).withColumnRenamed("vertex", "set_id")
-    members = classes.select("set_id", "group", "outline").join(linked, "set_id", "left")
+    members = classes.select("set_id", "name", "outline").join(linked, "set_id", "left")
     members = written(members.withColumn("component", F.coalesce("component", "set_id")), "members")
-    apart = written(pairs_apart(met, classes, members, percent), "pairs-apart")
+    apart = written(pairs_apart(met, members, percent), "pairs-apart")
     links = links.union(similar_pairs(apart, classes, texts, n, percent))
 
     found = connected_components(links).withColumnRenamed("vertex", "set_id")

@@ -22,6 +22,8 @@ from opendata_spark.llm import (
     similarity_join,
     toxicity,
 )
+from opendata_spark.llm.columns import texts_of
+from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, key string, n_words string"
 
@@ -226,6 +228,30 @@ def test_empty_tables(spark):
         assert found.collect() == []
 
 
+def test_similar_sets_share_a_part():
+    rng = np.random.default_rng(5)
+    for percent in (90, 80):
+        for size in (9, 10, 11, 19, 40, 100, 333, 1000) * 20:
+            own = np.unique(rng.integers(0, 2**64, size, np.uint64))
+            # As many other n-grams as two sets of this similarity can have: more in one of them, or in both.
+            more = size * (100 - percent) // percent
+            swapped = size * (100 - percent) // (100 + percent)
+            larger = np.append(own, rng.integers(0, 2**64, more, np.uint64))
+            changed = np.append(own[rng.permutation(size)[swapped:]], rng.integers(0, 2**64, swapped, np.uint64))
+            parts = [similarity_join.set_parts(np.unique(s).view(np.int64), percent) for s in (own, larger, changed)]
+            assert len(np.intersect1d(parts[0], parts[1])) and len(np.intersect1d(parts[0], parts[2]))
+
+
+def test_texts_of_common_word_runs_hardly_meet(spark):
+    rng = random.Random(7)
+    # Six words make 216 runs of three, so every run occurs in most of these made-up texts, but no two are alike.
+    rows = [(i, " ".join(rng.choices("abcdef", k=150))) for i in range(300)]
+    texts = texts_of(spark.createDataFrame(rows, "doc_id long, text string"))
+    sets = similarity_join.shingle_sets(texts, 3, 90).withColumn("name", F.xxhash64("set_id"))
+    parts = sets.selectExpr("sum(size(parts))").first()[0]
+    assert similarity_join.meetings(sets).count() < parts / 10
+
+
 def test_most_frequent_shingles_fill_the_room_and_no_more(spark):
     counts = spark.range(-5000, 5000).selectExpr("id AS shingle", "CASE WHEN id < -4900 THEN 9 WHEN id % 5 = 0 THEN 3 ELSE 2 END AS n")
     names, times = similarity_join.most_frequent(counts, 1100)
